@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverset.functions.random import keyed_uniform
 from coverset.operators.order_stats import (
-    conformal_rank, group_counts, one_minus, select_ranks, value_at_position,
+    conformal_rank, fill_groups, in_range, interpolated, level_position, one_minus, order_statistics,
 )
 
 INF = float("inf")
@@ -30,17 +30,16 @@ def min_calibration_size(alpha: float) -> int:
     return n
 
 
-def _rank_request(counts: DataFrame, alpha: float) -> DataFrame:
-    r = conformal_rank(F.col("n"), alpha)
-    return counts.withColumn("r", r).withColumn("rank", F.when((F.col("n") > 0) & (F.col("r") <= F.col("n")), F.col("r")))
+def _inf_if_null(c: Column) -> Column:
+    return F.coalesce(c, F.lit(INF))
 
 
 def qhat_standard(cal: DataFrame, keys: list[str], score: str = "true_score", alpha: float = 0.1,
                   groups: DataFrame | None = None) -> DataFrame:
     """(keys..., n_cal, qhat): r-th smallest score, r = ceil((n+1)(1-alpha)); +inf if r > n."""
-    counts = group_counts(cal, keys, score, groups)
-    got = select_ranks(cal, keys, score, _rank_request(counts, alpha))
-    return got.select(*keys, F.col("n").alias("n_cal"), F.coalesce(F.col("value_at"), F.lit(INF)).alias("qhat"))
+    st = order_statistics(cal, keys, score, {"_q": lambda n: in_range(conformal_rank(n, alpha), n)})
+    st = fill_groups(st, keys, groups)
+    return st.select(*keys, F.col("n").alias("n_cal"), _inf_if_null(F.col("_q")).alias("qhat"))
 
 
 def qhat_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, label: str = "label",
@@ -54,41 +53,43 @@ def qhat_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, label: str
     """
     ck = keys + ["class_id"]
     rows = cal.withColumnRenamed(label, "class_id")
-    counts = group_counts(rows, ck, score, grid)
-    got = select_ranks(rows, ck, score, _rank_request(counts, alpha))
-    used = F.col("value_at").isNull()
+    ranks = {"_q": lambda n: in_range(conformal_rank(n, alpha), n)}
+    if fallback == "max":
+        ranks["_fb"] = lambda n: n
+    got = fill_groups(order_statistics(rows, ck, score, ranks), ck, grid)
+    used = F.col("_q").isNull()
     if fallback == "inf":
         fb = F.lit(INF)
     elif fallback == "standard":
         pooled = pooled if pooled is not None else qhat_standard(cal, keys, score, alpha, grid.select(*keys).distinct())
-        got = got.join(pooled.select(*keys, F.col("qhat").alias("_fb")), keys, "left")
-        fb = F.coalesce(F.col("_fb"), F.lit(INF))
+        got = got.join(F.broadcast(pooled.select(*keys, F.col("qhat").alias("_fb"))), keys, "left")
+        fb = _inf_if_null(F.col("_fb"))
     elif fallback == "max":
-        mx = rows.groupBy(*ck).agg(F.max(score).alias("_fb"))
-        got = got.join(mx, ck, "left")
-        fb = F.coalesce(F.col("_fb"), F.lit(INF))
+        fb = _inf_if_null(F.col("_fb"))
     else:
         fb = F.lit(float(fallback))
     return got.select(
-        *ck, F.col("n").alias("n_cal"), F.when(used, fb).otherwise(F.col("value_at")).alias("qhat"), used.alias("used_fallback")
+        *ck, F.col("n").alias("n_cal"), F.when(used, fb).otherwise(F.col("_q")).alias("qhat"), used.alias("used_fallback")
     )
 
 
-def _exact_from_counts(cal: DataFrame, keys: list[str], score: str, counts: DataFrame, alpha: float) -> DataFrame:
-    lv = F.lit(one_minus(alpha))
-    level = (F.col("n") + 1).cast("decimal(20,0)") * lv
-    req = counts.withColumn("r", F.ceil(level).cast("bigint")).withColumn("_lvl", level)
-    a = req.withColumn("rank", F.when((F.col("n") > 0) & (F.col("r") <= F.col("n")), F.col("r")))
-    a = select_ranks(cal, keys, score, a).withColumnRenamed("value_at", "_qa")
-    a = a.withColumn("rank", F.when((F.col("n") > 0) & (F.col("r") >= 2), F.col("r") - 1))
-    b = select_ranks(cal, keys, score, a).withColumnRenamed("value_at", "_qb")
-    return b.select(
+def _exact_ranks(alpha: float) -> dict:
+    return {
+        "_qa": lambda n: in_range(conformal_rank(n, alpha), n),
+        "_qb": lambda n: in_range(conformal_rank(n, alpha) - 1, n),
+    }
+
+
+def _exact_columns(keys: list[str], alpha: float) -> list[Column]:
+    level = (F.col("n") + 1).cast("decimal(20,0)") * F.lit(one_minus(alpha))
+    r = F.ceil(level)
+    return [
         *keys,
         F.col("n").alias("n_cal"),
-        F.coalesce(F.col("_qa"), F.lit(INF)).alias("q_a"),
-        F.coalesce(F.col("_qb"), F.lit(INF)).alias("q_b"),
-        F.when(F.col("n") == 0, F.lit(1.0)).otherwise((F.col("_lvl") - (F.col("r") - 1)).cast("double")).alias("gamma"),
-    )
+        _inf_if_null(F.col("_qa")).alias("q_a"),
+        _inf_if_null(F.col("_qb")).alias("q_b"),
+        F.when(F.col("n") == 0, F.lit(1.0)).otherwise((level - (r - 1)).cast("double")).alias("gamma"),
+    ]
 
 
 def exact_params(cal: DataFrame, keys: list[str], score: str = "true_score", alpha: float = 0.1,
@@ -98,7 +99,8 @@ def exact_params(cal: DataFrame, keys: list[str], score: str = "true_score", alp
     q_a = s(r) (+inf if r > n), q_b = s(r-1), gamma = (n+1)(1-alpha) - (r-1); n = 0 gives
     (+inf, +inf, 1).
     """
-    return _exact_from_counts(cal, keys, score, group_counts(cal, keys, score, groups), alpha)
+    st = fill_groups(order_statistics(cal, keys, score, _exact_ranks(alpha)), keys, groups)
+    return st.select(*_exact_columns(keys, alpha))
 
 
 def exact_params_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, label: str = "label",
@@ -106,11 +108,12 @@ def exact_params_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, lab
     """Per (keys..., class_id); a class without rows takes the group's pooled parameters."""
     ck = keys + ["class_id"]
     rows = cal.withColumnRenamed(label, "class_id")
-    per_class = _exact_from_counts(rows, ck, score, group_counts(rows, ck, score, grid), alpha)
+    per_class = fill_groups(order_statistics(rows, ck, score, _exact_ranks(alpha)), ck, grid).select(
+        *_exact_columns(ck, alpha))
     pooled = exact_params(cal, keys, score, alpha, grid.select(*keys).distinct()).select(
         *keys, F.col("q_a").alias("_pa"), F.col("q_b").alias("_pb"), F.col("gamma").alias("_pg")
     )
-    out = per_class.join(pooled, keys, "left")
+    out = per_class.join(F.broadcast(pooled), keys, "left")
     empty = F.col("n_cal") == 0
     return out.select(
         *ck, "n_cal",
@@ -129,7 +132,8 @@ def qhat_cluster(cal: DataFrame, keys: list[str], assignments: DataFrame, label:
     classes take the pooled threshold over ``pooled_cal`` (default ``cal``).  With
     ``exact`` the result carries q_a, q_b and gamma instead of qhat.
     """
-    rows = cal.join(assignments.withColumnRenamed("class_id", label), keys + [label]).where(F.col("cluster_id") >= 0)
+    amap = F.broadcast(assignments.withColumnRenamed("class_id", label))
+    rows = cal.join(amap, keys + [label]).where(F.col("cluster_id") >= 0)
     ckeys = keys + ["cluster_id"]
     clusters = assignments.where(F.col("cluster_id") >= 0).select(*ckeys).distinct()
     pool_rows = pooled_cal if pooled_cal is not None else cal
@@ -142,8 +146,8 @@ def qhat_cluster(cal: DataFrame, keys: list[str], assignments: DataFrame, label:
         per = qhat_standard(rows, ckeys, score, alpha, clusters)
         pooled = qhat_standard(pool_rows, keys, score, alpha, groups)
         cols = ["qhat"]
-    mapped = assignments.join(per.drop("n_cal"), ckeys, "left")
-    mapped = mapped.join(pooled.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols]), keys, "left")
+    mapped = assignments.join(F.broadcast(per.drop("n_cal")), ckeys, "left")
+    mapped = mapped.join(F.broadcast(pooled.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols])), keys, "left")
     return mapped.select(
         *keys, "class_id", "cluster_id",
         *[F.when(F.col("cluster_id") < 0, F.col("_p_" + c)).otherwise(F.col(c)).alias(c) for c in cols],
@@ -155,44 +159,57 @@ def qhat_regularized(cal: DataFrame, keys: list[str], grid: DataFrame, label: st
                      seed: int = 0, reserve_cap: int = 1000, shrink: float = 0.03) -> DataFrame:
     """Classwise thresholds shrunk toward the pooled one, then shifted on a reserved sample.
 
-    d is the pooled threshold over all rows.  m = min(reserve_cap, floor(n/2)) rows chosen by
-    U('reserve:<seed>:<row_id>') are reserved; on the rest, class thresholds q_k (fallback d)
-    are shrunk: s_k = d + min(1, shrink * max(n_k, 1)) (q_k - d).  The shift delta is the
-    ceil(m(1-alpha))-th smallest residual score - s_label over reserved rows, clamped to
-    [-1, 1]; the result is s_k + delta.
+    d is the pooled threshold over all n rows.  m = min(reserve_cap, floor(n/2)) rows, those
+    with the smallest U('reserve:<seed>:<row_id>'), are reserved; on the rest, class
+    thresholds q_k (fallback d) are shrunk: s_k = d + min(1, shrink * max(n_k, 1)) (q_k - d).
+    The shift delta is the ceil(m(1-alpha))-th smallest residual score - s_label over reserved
+    rows, clamped to [-1, 1]; the result is s_k + delta.
     """
     groups = grid.select(*keys).distinct()
-    d = qhat_standard(cal, keys, score, alpha, groups).select(*keys, F.col("n_cal").alias("n"), F.col("qhat").alias("d"))
     u = cal.withColumn("_u", keyed_uniform("reserve", seed, F.col(row_id)))
-    m = d.withColumn("m", F.least(F.lit(reserve_cap), F.floor(F.col("n") / 2)).cast("bigint"))
-    cut = select_ranks(u, keys, "_u", m.withColumn("rank", F.when(F.col("m") > 0, F.col("m"))), out="_cut")
-    u = u.join(cut.select(*keys, "_cut"), keys).withColumn("_res", F.col("_u") <= F.col("_cut"))
-    rest = u.where(~F.coalesce(F.col("_res"), F.lit(False)))
-    reserved = u.where(F.coalesce(F.col("_res"), F.lit(False)))
-    qk = qhat_classwise(rest, keys, grid, label, score, alpha, "standard",
-                        pooled=d.select(*keys, F.col("d").alias("qhat")))
-    qk = qk.join(d, keys)
+    # d, n and the reservation cut (the m-th smallest draw) come out of one pass over the draws.
+    d = fill_groups(order_statistics(cal, keys, score, {"d": lambda n: in_range(conformal_rank(n, alpha), n)}),
+                    keys, groups).select(*keys, "n", _inf_if_null(F.col("d")).alias("d"))
+    cut = order_statistics(u, keys, "_u", {"_cut": lambda n: in_range(F.least(F.lit(reserve_cap), F.floor(n / 2)), n)})
+    u = u.join(F.broadcast(cut.select(*keys, "_cut")), keys, "left").withColumn(
+        "_res", F.coalesce(F.col("_u") <= F.col("_cut"), F.lit(False)))
+    rest = u.where(~F.col("_res"))
+    reserved = u.where(F.col("_res"))
+    qk = qhat_classwise(rest, keys, grid, label, score, alpha, "standard", pooled=d.select(*keys, F.col("d").alias("qhat")))
+    qk = qk.join(F.broadcast(d), keys)
     w = F.least(F.lit(1.0), F.lit(shrink) * F.greatest(F.col("n_cal"), F.lit(1)))
     s = F.when(F.col("qhat") == F.col("d"), F.col("d")).otherwise(F.col("d") + w * (F.col("qhat") - F.col("d")))
     shrunk = qk.select(*keys, "class_id", s.alias("s"))
-    resid = reserved.join(shrunk.withColumnRenamed("class_id", label), keys + [label]).withColumn(
-        "_e", F.col(score) - F.col("s")
-    )
+    resid = reserved.join(F.broadcast(shrunk.select(*keys, F.col("class_id").alias(label), "s")), keys + [label]).withColumn(
+        "_e", F.col(score) - F.col("s"))
     lv = F.lit(one_minus(alpha))
-    req = m.withColumn("rank", F.when(F.col("m") > 0, F.ceil(F.col("m").cast("decimal(20,0)") * lv).cast("bigint")))
-    delta = select_ranks(resid, keys, "_e", req, out="_delta").select(
-        *keys, F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_delta"))), F.lit(0.0)).alias("delta")
-    )
-    return shrunk.join(delta, keys).select(*keys, "class_id", (F.col("s") + F.col("delta")).alias("qhat"))
+    delta = order_statistics(resid, keys, "_e", {"_delta": lambda n: in_range(F.ceil(n.cast("decimal(20,0)") * lv), n)})
+    delta = delta.select(*keys, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_delta"))).alias("delta"))
+    out = shrunk.join(F.broadcast(delta), keys, "left")
+    return out.select(*keys, "class_id", (F.col("s") + F.coalesce(F.col("delta"), F.lit(0.0))).alias("qhat"))
 
 
-def higher_quantile_request(counts: DataFrame, eps: float) -> DataFrame:
-    """'higher' quantile at level v = min(1, r/n), r = ceil((n+1)(1-eps)): rank ceil(v(n-1)) + 1."""
-    r = conformal_rank(F.col("n"), eps)
-    n38 = F.col("n").cast("decimal(38,0)")
+def higher_position(n: Column, eps: float) -> Column:
+    """1-based rank of the 'higher' quantile at level v = min(1, r/n), r = ceil((n+1)(1-eps)):
+    position ceil(v(n-1)), computed as an exact fraction."""
+    r = conformal_rank(n, eps)
+    n38 = n.cast("decimal(38,0)")
     num = r.cast("decimal(38,0)") * (n38 - 1) + n38 - 1
-    pos = F.when(r >= F.col("n"), F.col("n") - 1).otherwise(((num - F.pmod(num, n38)) / n38).cast("bigint"))
-    return counts.withColumn("rank", F.when(F.col("n") > 0, pos + 1))
+    pos = F.when(r >= n, n - 1).otherwise(((num - F.pmod(num, n38)) / n38).cast("bigint"))
+    return F.when(n > 0, pos + 1)
+
+
+def _finite_sample_position(n: Column, lv: Decimal) -> tuple[Column, Column]:
+    """(lo, frac) of h = min(1, lv (n+1)/n) (n-1), exact: lv = p / q."""
+    p, q = lv.as_integer_ratio()
+    n38 = n.cast("decimal(38,0)")
+    num = F.lit(p).cast("decimal(38,0)") * (n38 + 1) * (n38 - 1)
+    den = F.lit(q).cast("decimal(38,0)") * n38
+    rem = F.pmod(num, den)
+    capped = F.lit(p) * (n38 + 1) >= F.lit(q) * n38
+    lo = F.when(capped, n - 1).otherwise(((num - rem) / den).cast("bigint"))
+    frac = F.when(capped, F.lit(0.0)).otherwise(rem.cast("double") / den.cast("double"))
+    return lo, frac
 
 
 def blended_thresholds(scores: DataFrame, keys: list[str], grid: DataFrame, label: str = "label",
@@ -208,34 +225,18 @@ def blended_thresholds(scores: DataFrame, keys: list[str], grid: DataFrame, labe
     groups = grid.select(*keys).distinct()
     ck = keys + ["class_id"]
     rows = scores.withColumnRenamed(label, "class_id")
-    gcount = group_counts(scores, keys, score, groups)
-    ccount = group_counts(rows, ck, score, grid)
     lv = one_minus(eps)
     if not linear:
-        g = select_ranks(scores, keys, score, higher_quantile_request(gcount, eps), out="g")
-        g = g.select(*keys, F.coalesce(F.col("g"), F.lit(0.5)).alias("g"))
-        c = select_ranks(rows, ck, score, higher_quantile_request(ccount, eps), out="cq")
+        g = order_statistics(scores, keys, score, {"g": lambda n: higher_position(n, eps)})
+        c = order_statistics(rows, ck, score, {"cq": lambda n: higher_position(n, eps)})
+        empty_g = 0.5
     else:
-        h = (F.col("n") - 1).cast("decimal(20,0)") * F.lit(lv)
-        greq = gcount.where(F.col("n") > 0).withColumn("lo", F.floor(h).cast("bigint")).withColumn(
-            "frac", (h - F.floor(h)).cast("double"))
-        g = value_at_position(scores, keys, score, greq, out="g").select(*keys, "g")
-        g = groups.join(g, keys, "left").select(*keys, F.coalesce(F.col("g"), F.lit(0.99)).alias("g"))
-        # h = min(1, lv (n+1)/n) (n-1) as an exact fraction num / den, lv = p / q
-        p, q = lv.as_integer_ratio()
-        n38 = F.col("n").cast("decimal(38,0)")
-        num = F.lit(p).cast("decimal(38,0)") * (n38 + 1) * (n38 - 1)
-        den = F.lit(q).cast("decimal(38,0)") * n38
-        rem = F.pmod(num, den)
-        capped = F.lit(p) * (n38 + 1) >= F.lit(q) * n38
-        creq = (
-            ccount.where(F.col("n") >= min_class)
-            .withColumn("lo", F.when(capped, F.col("n") - 1).otherwise(((num - rem) / den).cast("bigint")))
-            .withColumn("frac", F.when(capped, F.lit(0.0)).otherwise(rem.cast("double") / den.cast("double")))
-        )
-        c = value_at_position(rows, ck, score, creq, out="cq").select(*ck, "cq")
-        c = ccount.join(c, ck, "left")
+        g = interpolated(scores, keys, score, {"g": lambda n: level_position(n, lv)})
+        c = interpolated(rows, ck, score, {"cq": lambda n: _finite_sample_position(n, lv)})
+        empty_g = 0.99
+    g = fill_groups(g, keys, groups).select(*keys, F.coalesce(F.col("g"), F.lit(empty_g)).alias("g"))
+    c = fill_groups(c, ck, grid)
     w = F.least(F.lit(1.0), F.col("n") / F.lit(float(full_weight)))
-    out = c.join(g, keys, "left")
+    out = c.join(F.broadcast(g), keys, "left")
     thr = F.when(F.col("n") < min_class, F.col("g")).otherwise(w * F.col("cq") + (1 - w) * F.col("g"))
     return out.select(*ck, "n", thr.alias("threshold"))

@@ -9,15 +9,18 @@ Instead the values are mapped to order-preserving buckets (about 1024 per power
 
 1. count rows per (group, bucket) with a map-side combined aggregate;
 2. running totals over the buckets of each group (a window over at most a few thousand rows
-   per group) locate the bucket holding rank r and the rank inside it;
-3. only the rows of that bucket are re-read, collapsed to (value, count), and a running total
-   over those distinct values picks the exact value.
+   per group) give the group size n, so each requested rank r = f(n) is located in one bucket
+   together with the rank inside that bucket;
+3. only the rows of those buckets are re-read, collapsed to (value, count), and a running
+   total over the sorted distinct values picks the exact value.
 
-Every step is exact; the work held by one task is bounded by the population of one bucket.
+Every step is exact; the work held by one task is bounded by the distinct values of one
+bucket, never by the size of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,8 @@ BUCKETS_PER_OCTAVE = 1024
 _OFFSET = 1100 * BUCKETS_PER_OCTAVE
 _TOP = 10 ** 12
 
+RankFn = Callable[[Column], Column]
+
 
 def value_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
     """A bigint that never decreases as ``v`` grows (zero, signs and infinities included)."""
@@ -41,49 +46,56 @@ def value_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
     )
 
 
-def select_ranks(values: DataFrame, keys: list[str], value: str, requests: DataFrame,
-                 rank: str = "rank", out: str = "value_at") -> DataFrame:
-    """Attach to each request row the ``rank``-th smallest ``value`` (1-based) of its group.
+def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict[str, RankFn]) -> DataFrame:
+    """(keys..., n, <name>...) for every group with at least one non-null value.
+
+    ``ranks`` maps an output column name to a function of the group size ``n`` giving the
+    1-based rank wanted; the column holds the rank-th smallest value (repeated values count
+    each time), or null when the rank is null or outside 1..n.
 
-    ``values`` holds the (keys..., value) rows; ``requests`` holds keys, a ``rank`` column and
-    any other columns.  Repeated values count each time.  The result is null for a null rank
-    or a rank outside 1..n.  Null values are ignored.
+    The values are scanned once: (group, bucket, value) counts are combined map-side, each
+    bucket keeps its sorted (value, count) list, and a window over the per-bucket counts of a
+    group locates the bucket and in-bucket rank of every request.
     """
     vb = (
         values.select(*keys, F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull())
         .withColumn("_b", value_bucket(F.col("_v")))
     )
-    hist = vb.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-
-    wanted = requests.select(*keys, F.col(rank).cast("bigint").alias("_r")).where(F.col("_r").isNotNull()).distinct()
-    target = (
-        wanted.join(hist, keys)
-        .where((F.col("_lo") < F.col("_r")) & (F.col("_r") <= F.col("_hi")))
-        .select(*keys, "_r", "_b", (F.col("_r") - F.col("_lo")).alias("_rin"))
-    )
-    cand = (
-        vb.join(target.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi")
-        .groupBy(*keys, "_b", "_v")
+    buckets = (
+        vb.groupBy(*keys, "_b", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy(*keys, "_b")
+        .agg(F.sum("_c").alias("_c"), F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_vals"))
     )
-    w2 = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_chi", F.sum("_c").over(w2)).withColumn("_clo", F.col("_chi") - F.col("_c"))
-    picked = (
-        target.join(cand, keys + ["_b"])
-        .where((F.col("_clo") < F.col("_rin")) & (F.col("_rin") <= F.col("_chi")))
-        .select(*keys, "_r", F.col("_v").alias(out))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    hist = (
+        buckets.select(*keys, "_b", "_c")
+        .withColumn("_hi", F.sum("_c").over(running))
+        .withColumn("n", F.sum("_c").over(whole))
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
     )
-    req = requests.withColumn("_r", F.col(rank).cast("bigint"))
-    return req.join(picked, keys + ["_r"], "left").drop("_r")
-
-
-def exact_fraction(x: float | str | Decimal) -> Column:
-    """A decimal literal for a level such as 0.9, so rank arithmetic is exact."""
-    d = Decimal(str(x))
-    return F.lit(d)
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), fn(F.col("n")).cast("bigint").alias("r"))
+                       for name, fn in ranks.items()])
+    located = hist.select(*keys, "n", "_b", "_lo", "_hi", F.explode(wanted).alias("_q")).where(
+        (F.col("_lo") < F.col("_q.r")) & (F.col("_q.r") <= F.col("_hi"))
+    ).select(*keys, "_b", F.col("_q.name").alias("_name"), (F.col("_q.r") - F.col("_lo")).alias("_rin"))
+    counts = hist.where(F.col("_lo") == 0).select(*keys, "n")
+
+    pick = F.aggregate(
+        "_vals",
+        F.struct(F.lit(0).cast("bigint").alias("cum"), F.lit(None).cast("double").alias("v")),
+        lambda acc, s: F.struct(
+            (acc["cum"] + s["_c"]).alias("cum"),
+            F.when(acc["v"].isNull() & (acc["cum"] + s["_c"] >= F.col("_rin")), s["_v"]).otherwise(acc["v"]).alias("v"),
+        ),
+    )["v"]
+    # Requests are bounded by groups x ranks, so they are broadcast to the bucket lists.
+    picked = buckets.join(F.broadcast(located), keys + ["_b"]).select(*keys, "_name", pick.alias("_x"))
+    packed = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_name", "_x"))).alias("_m"))
+    out = counts.join(F.broadcast(packed), keys, "left")
+    return out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks])
 
 
 def one_minus(alpha: float) -> Decimal:
@@ -96,31 +108,8 @@ def conformal_rank(n: Column, alpha: float) -> Column:
     return F.ceil((n + 1).cast("decimal(20,0)") * level).cast("bigint")
 
 
-def group_counts(values: DataFrame, keys: list[str], value: str, groups: DataFrame | None = None) -> DataFrame:
-    """(keys..., n) for every group, zero for groups listed in ``groups`` without rows."""
-    counts = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    if groups is None:
-        return counts
-    return groups.select(*keys).distinct().join(counts, keys, "left").fillna(0, ["n"])
-
-
-def value_at_position(values: DataFrame, keys: list[str], value: str, requests: DataFrame,
-                      lo: str = "lo", frac: str = "frac", out: str = "value_at") -> DataFrame:
-    """Linear interpolation between the order statistics at 0-based positions lo and lo + 1.
-
-    ``requests`` has keys, ``n`` (group size), ``lo`` and ``frac`` (in [0, 1)) and any other
-    columns; the result is x(lo) + frac * (x(lo+1) - x(lo)), x(lo) itself when frac is 0.
-    """
-    req = requests.withColumn("_rlo", F.col(lo) + 1).withColumn("_rhi", F.least(F.col(lo) + 2, F.col("n")))
-    both = req.select(*keys, F.explode(F.array(F.col("_rlo"), F.col("_rhi"))).alias("_rank")).distinct()
-    got = select_ranks(values, keys, value, both, "_rank", "_x")
-    lo_v = got.withColumnRenamed("_rank", "_rlo").withColumnRenamed("_x", "_xlo")
-    hi_v = got.withColumnRenamed("_rank", "_rhi").withColumnRenamed("_x", "_xhi")
-    res = req.join(lo_v, keys + ["_rlo"], "left").join(hi_v, keys + ["_rhi"], "left")
-    val = F.when(F.col(frac) == 0, F.col("_xlo")).otherwise(
-        F.col("_xlo") + F.col(frac) * (F.col("_xhi") - F.col("_xlo"))
-    )
-    return res.withColumn(out, val).drop("_rlo", "_rhi", "_xlo", "_xhi")
+def in_range(r: Column, n: Column) -> Column:
+    return F.when((r >= 1) & (r <= n), r)
 
 
 def level_position(n: Column, level) -> tuple[Column, Column]:
@@ -130,16 +119,46 @@ def level_position(n: Column, level) -> tuple[Column, Column]:
     return F.floor(h).cast("bigint"), (h - F.floor(h)).cast("double")
 
 
+def interpolated(values: DataFrame, keys: list[str], value: str,
+                 positions: dict[str, Callable[[Column], tuple[Column, Column]]]) -> DataFrame:
+    """(keys..., n, <name>...) with x(lo) + frac (x(lo+1) - x(lo)) per named position.
+
+    ``positions`` maps a name to a function of n giving (lo, frac): the 0-based position and
+    the interpolation weight toward the next value (frac 0 reads x(lo) alone).
+    """
+    ranks: dict[str, RankFn] = {}
+    fracs: dict[str, RankFn] = {}
+    for name, fn in positions.items():
+        ranks[f"_{name}_lo"] = (lambda f: lambda n: f(n)[0] + 1)(fn)
+        ranks[f"_{name}_hi"] = (lambda f: lambda n: F.least(f(n)[0] + 2, n))(fn)
+        fracs[name] = (lambda f: lambda n: f(n)[1])(fn)
+    got = order_statistics(values, keys, value, ranks)
+    cols = []
+    for name in positions:
+        lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), fracs[name](F.col("n"))
+        cols.append(F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)).alias(name))
+    return got.select(*keys, "n", *cols)
+
+
 def linear_quantiles(values: DataFrame, keys: list[str], value: str, levels: list[float],
                      out: str = "quantiles") -> DataFrame:
     """(keys..., n, quantiles array) with linear interpolation at position q(n-1)."""
-    counts = group_counts(values, keys, value)
-    reqs = []
-    for i, q in enumerate(levels):
-        lo, frac = level_position(F.col("n"), q)
-        reqs.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), frac.alias("frac")))
-    req = counts.select(*keys, "n", F.explode(F.array(*reqs)).alias("q")).select(*keys, "n", "q.i", "q.lo", "q.frac")
-    res = value_at_position(values, keys, value, req, out="qv")
-    return res.groupBy(*keys, "n").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "qv"))), lambda s: s["qv"]).alias(out)
-    )
+    positions = {f"q{i}": (lambda q: lambda n: level_position(n, q))(q) for i, q in enumerate(levels)}
+    got = interpolated(values, keys, value, positions)
+    return got.select(*keys, "n", F.array(*[F.col(f"q{i}") for i in range(len(levels))]).alias(out))
+
+
+def group_counts(values: DataFrame, keys: list[str], value: str, groups: DataFrame | None = None) -> DataFrame:
+    """(keys..., n) for every group, zero for groups listed in ``groups`` without rows."""
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    if groups is None:
+        return counts
+    return groups.select(*keys).distinct().join(counts, keys, "left").fillna(0, ["n"])
+
+
+def fill_groups(stats: DataFrame, keys: list[str], groups: DataFrame | None) -> DataFrame:
+    """Add the groups listed in ``groups`` that have no values, with n = 0 and null statistics."""
+    if groups is None:
+        return stats
+    out = F.broadcast(groups.select(*keys).distinct()).join(stats, keys, "left")
+    return out.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))

@@ -211,3 +211,48 @@ def conformal_regularized_eval(spark: SparkSession, data_dir: str, alpha: float
     q = cal.qhat_regularized(rows, MODEL, grid, alpha=alpha)
     test = _test_rows(scored).where(F.col("label").isNotNull())
     return _evaluated(classwise_sets(test, q), "regularized_classwise", alpha=alpha)
+
+
+def score_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 - p for every class of every prediction."""
+    return scores(spark, data_dir, "softmax")
+
+
+def score_aps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomised adaptive prediction set scores, cum_k - u_k p_k."""
+    return scores(spark, data_dir, "APS")
+
+
+def score_raps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """APS plus a penalty for classes ranked beyond kreg = 2 (lambda 0.01)."""
+    return scores(spark, data_dir, "RAPS")
+
+
+def score_saps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top probability plus a rank penalty (lambda 0.2)."""
+    return scores(spark, data_dir, "SAPS")
+
+
+def score_tacp_aps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """APS with a rank penalty on head classes only."""
+    return scores(spark, data_dir, "TACP_APS")
+
+
+def score_stacp_aps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """APS with a rank penalty scaled by n_k / n_max."""
+    return scores(spark, data_dir, "sTACP_APS")
+
+
+def score_tacp_raps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAPS with a rank penalty on head classes only."""
+    return scores(spark, data_dir, "TACP_RAPS")
+
+
+def score_stacp_raps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAPS with a rank penalty scaled by n_k / n_max."""
+    return scores(spark, data_dir, "sTACP_RAPS")
+
+
+def score_fraps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAPS whose penalty weight per candidate class is lambda (n_k / n_max)^beta."""
+    return scores(spark, data_dir, "FRAPS")

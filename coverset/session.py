@@ -29,6 +29,7 @@ def local_session(cpus: int = 8, shuffle_partitions: int = 8, scratch: str | Non
         SparkSession.builder.master(f"local[{cpus}]")
         .appName("coverset")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
