@@ -8,7 +8,7 @@ broadcast (they are bounded by groups times classes, never by rows).
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def min_calibration_size(alpha: float) -> int:
     """Smallest n with a finite threshold: ceil((n+1)(1-alpha)) <= n (9 at alpha 0.1)."""
     lv = one_minus(alpha)
     n = 0
-    while -(-(Decimal(n + 1) * lv) // 1) > n:
+    while (Decimal(n + 1) * lv).to_integral_value(rounding=ROUND_CEILING) > n:
         n += 1
     return n
 
