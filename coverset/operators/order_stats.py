@@ -26,6 +26,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverset.session import materialize
+
 BUCKETS_PER_OCTAVE = 1024
 _OFFSET = 1100 * BUCKETS_PER_OCTAVE
 _TOP = 10 ** 12
@@ -95,7 +97,9 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict
     picked = buckets.join(F.broadcast(located), keys + ["_b"]).select(*keys, "_name", pick.alias("_x"))
     packed = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_name", "_x"))).alias("_m"))
     out = counts.join(F.broadcast(packed), keys, "left")
-    return out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks])
+    # The result is bounded by groups x ranks; writing it cuts the lineage, so plans that
+    # chain several order statistics stay small.
+    return materialize(out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks]))
 
 
 def one_minus(alpha: float) -> Decimal:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and skewed shuffles from
 # runtime sizes, and the group-limit threshold lets top-k windows trim rows before a shuffle.
@@ -52,7 +53,43 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint dir), so that
     staged tables and stream checkpoints survive the loss of any executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set on the context if only the setting names it.
+
+    A local session without one gets a fresh temporary folder; a cluster must name a shared
+    folder in ``spark.checkpoint.dir``, since machine-local folders do not survive the loss of
+    an executor.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="coverset-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    Later plans read the written rows instead of recomputing (and re-analysing) the whole
+    lineage, and a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def file_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(modification time, length) of a file or folder, to notice changed inputs."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return int(fs.getFileStatus(p).getModificationTime()), int(summary.getLength())

@@ -9,10 +9,13 @@ the choice is an aggregate, so it does not depend on arrival order and is combin
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverset.functions.arrays import array_sum
+from coverset.session import file_version, materialize
 from coverset.sources.tables import dimension, model_info, read_table
 
 PREDICTION_COLUMNS = ["row_id", "model_id", "image_key", "split", "label", "probs", "site", "exported_at"]
@@ -59,10 +62,25 @@ def quarantined(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["row_id"]).select(*PREDICTION_COLUMNS, "reason")
 
 
+_MATERIALIZED: dict[tuple, DataFrame] = {}
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current predictions table derived from ``softmax_exports`` and ``model_runs``."""
-    exports = read_table(spark, data_dir, "softmax_exports")
-    return latest_valid(flag_exports(exports, model_info(spark, data_dir)))
+    """The current predictions table derived from ``softmax_exports`` and ``model_runs``.
+
+    The table is computed once per session and input version and written to the checkpoint
+    folder; every query of the session then reads those rows, as downstream jobs read the
+    table the ingest job writes.
+    """
+    key = (id(spark.sparkContext), os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
+           file_version(spark, os.path.join(data_dir, "softmax_exports.parquet")),
+           file_version(spark, os.path.join(data_dir, "model_runs.parquet")))
+    cached = _MATERIALIZED.get(key)
+    if cached is None:
+        exports = read_table(spark, data_dir, "softmax_exports")
+        cached = materialize(latest_valid(flag_exports(exports, model_info(spark, data_dir))))
+        _MATERIALIZED[key] = cached
+    return cached
 
 
 def labelled(preds: DataFrame, split: str | None = None) -> DataFrame:
