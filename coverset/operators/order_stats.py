@@ -164,5 +164,5 @@ def fill_groups(stats: DataFrame, keys: list[str], groups: DataFrame | None) ->
     """Add the groups listed in ``groups`` that have no values, with n = 0 and null statistics."""
     if groups is None:
         return stats
-    out = F.broadcast(groups.select(*keys).distinct()).join(stats, keys, "left")
+    out = groups.select(*keys).distinct().join(stats, keys, "left")
     return out.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))

@@ -17,7 +17,7 @@ def class_counts(rows: DataFrame, keys: list[str], grid: DataFrame, label: str =
     per = rows.where(F.col(label).isNotNull()).groupBy(*keys, F.col(label).alias("class_id")).agg(
         F.count(F.lit(1)).alias("n"))
     ck = keys + ["class_id"]
-    return F.broadcast(grid.select(*ck)).join(per, ck, "left").withColumn(
+    return grid.select(*ck).join(per, ck, "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
 
 

@@ -13,7 +13,7 @@ predictions AS (
                                    ORDER BY e.exported_at DESC, e.row_id DESC) AS rn_
     FROM softmax_exports e JOIN model_runs m USING (model_id)
     WHERE e.probs IS NOT NULL AND len(e.probs) = m.num_classes
-      AND list_bool_and(list_transform(e.probs, lambda x: NOT isnan(x) AND NOT isinf(x) AND x >= 0 AND x <= 1))
+      AND list_bool_and(list_transform(e.probs, lambda x: isfinite(x) AND x >= 0 AND x <= 1))
       AND abs(list_reduce(e.probs, lambda a, b: a + b) - 1) <= 1e-3
       AND ((e.split = 'unlabeled' AND e.label IS NULL)
            OR (e.split <> 'unlabeled' AND e.label IS NOT NULL AND e.label BETWEEN 0 AND m.num_classes - 1))
