@@ -86,3 +86,14 @@ def assert_same_rows(df, sql: str, data_dir: str, key: list[str], tol: float = 1
             if not _close(_norm(gr[c]), _norm(wr[c]), tol):
                 bad.append((k, c, _norm(gr[c]), _norm(wr[c])))
     assert not bad, bad[:5]
+
+
+def assert_frames_equal(got_df, want_df, key: list[str], tol: float = 1e-12):
+    """Compare two Spark DataFrames row by row, matched by key."""
+    got, want = got_df.toPandas(), want_df.select(*got_df.columns).toPandas()
+    assert len(got) == len(want), (len(got), len(want))
+    g = {tuple(_norm(r[k]) for k in key): r for _, r in got.iterrows()}
+    w = {tuple(_norm(r[k]) for k in key): r for _, r in want.iterrows()}
+    assert g.keys() == w.keys(), "keys differ"
+    bad = [(k, c) for k, wr in w.items() for c in want.columns if not _close(_norm(g[k][c]), _norm(wr[c]), tol)]
+    assert not bad, bad[:5]
