@@ -50,6 +50,11 @@ def ranks_and_cums(probs: Column) -> Column:
     Both arrays are in class-id order.  The running total is summed in rank order.
     """
     order = rank_order(probs)
+    return ranks_and_cums_of_order(order)
+
+
+def ranks_and_cums_of_order(order: Column) -> Column:
+    """``ranks_and_cums`` from an already sorted ``rank_order`` array."""
     # running totals in rank order, carried as (total, list)
     running = F.aggregate(
         order,

@@ -81,16 +81,30 @@ def smooth_weights(counts: Column) -> Column:
     return F.transform(counts, lambda c: c.cast("double") / top)
 
 
+def score_inputs(name: str, probs: Column, row_id: Column, randomize: bool = True, seed: int = 0) -> dict[str, Column]:
+    """The shared per-row arrays a score reads many times: ranks and running sums, and draws.
+
+    Bind them to columns once (``withColumn``) and pass the column references to
+    ``score_array``: a higher-order function re-evaluates any expression it indexes inside its
+    lambda for every element, so unbound they would be recomputed once per class.
+    """
+    if name == "softmax":
+        return {}
+    return {"rc": ranks_and_cums(probs), "u": score_uniforms(row_id, probs, randomize, seed)}
+
+
 def score_array(name: str, probs: Column, row_id: Column, counts: Column | None = None,
-                randomize: bool = True, seed: int = 0, **params) -> Column:
+                randomize: bool = True, seed: int = 0, rc: Column | None = None, u: Column | None = None,
+                **params) -> Column:
     """Scores of every class for score function ``name`` (one of ``SCORE_NAMES``).
 
-    ``counts`` is the per-model class-count array (needed by the TACP, sTACP and FRAPS scores).
+    ``counts`` is the per-model class-count array (needed by the TACP, sTACP and FRAPS scores);
+    ``rc`` and ``u`` are the bound columns of ``score_inputs`` (computed inline when absent).
     """
     if name == "softmax":
         return softmax_scores(probs)
-    rc = ranks_and_cums(probs)
-    u = score_uniforms(row_id, probs, randomize, seed)
+    rc = rc if rc is not None else ranks_and_cums(probs)
+    u = u if u is not None else score_uniforms(row_id, probs, randomize, seed)
     lam = params.get("lmbda")
     kreg = params.get("kreg", RAPS_KREG)
     if name == "APS":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverset.functions.scores import score_array, true_class
+from coverset.functions.scores import score_array, score_inputs, true_class
 from coverset.sources.predictions import predictions
 from coverset.sources.tables import class_grid, dimension, model_info
 
@@ -30,9 +30,13 @@ def with_scores(preds: DataFrame, models: DataFrame, score: str = "softmax", ran
     if score in ("TACP_APS", "sTACP_APS", "TACP_RAPS", "sTACP_RAPS", "FRAPS"):
         preds = preds.join(dimension(class_counts(preds, models)), "model_id", "left")
         counts = F.col("counts")
-    scored = preds.withColumn("scores", score_array(score, F.col("probs"), F.col("row_id"), counts, randomize, seed, **params))
-    if counts is not None:
-        scored = scored.drop("counts")
+    bound = score_inputs(score, F.col("probs"), F.col("row_id"), randomize, seed)
+    for name, col in bound.items():
+        preds = preds.withColumn(f"_{name}", col)
+    refs = {name: F.col(f"_{name}") for name in bound}
+    scored = preds.withColumn("scores", score_array(score, F.col("probs"), F.col("row_id"), counts, randomize, seed,
+                                                    **refs, **params))
+    scored = scored.drop(*[f"_{name}" for name in bound], *(["counts"] if counts is not None else []))
     return scored.withColumn("true_score", true_class(F.col("scores"), F.col("label")))
 
 
