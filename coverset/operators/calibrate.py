@@ -103,14 +103,33 @@ def exact_params(cal: DataFrame, keys: list[str], score: str = "true_score", alp
     return st.select(*_exact_columns(keys, alpha))
 
 
+def classwise_fallbacks(cal: DataFrame, keys: list[str], grid: DataFrame, label: str = "label",
+                        score: str = "true_score", alpha: float = 0.1) -> DataFrame:
+    """(keys..., class_id, n_cal, qhat_inf, qhat_standard, qhat_max): classwise thresholds
+    under the three fallbacks of ``qhat_classwise``, from one pass over the class scores."""
+    ck = keys + ["class_id"]
+    rows = cal.withColumnRenamed(label, "class_id")
+    st = fill_groups(order_statistics(rows, ck, score, {"_q": lambda n: in_range(conformal_rank(n, alpha), n),
+                                                         "_max": lambda n: n}), ck, grid)
+    pooled = qhat_standard(cal, keys, score, alpha, grid.select(*keys).distinct())
+    st = st.join(F.broadcast(pooled.select(*keys, F.col("qhat").alias("_p"))), keys, "left")
+    q = F.col("_q")
+    return st.select(*ck, F.col("n").alias("n_cal"), _inf_if_null(q).alias("qhat_inf"),
+                     F.coalesce(q, F.col("_p"), F.lit(INF)).alias("qhat_standard"),
+                     F.coalesce(q, F.col("_max"), F.lit(INF)).alias("qhat_max"))
+
+
 def exact_params_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, label: str = "label",
-                           score: str = "true_score", alpha: float = 0.1) -> DataFrame:
-    """Per (keys..., class_id); a class without rows takes the group's pooled parameters."""
+                           score: str = "true_score", alpha: float = 0.1, pooled: DataFrame | None = None) -> DataFrame:
+    """Per (keys..., class_id); a class without rows takes the group's pooled parameters
+    (``pooled`` may pass ``exact_params`` already computed)."""
     ck = keys + ["class_id"]
     rows = cal.withColumnRenamed(label, "class_id")
     per_class = fill_groups(order_statistics(rows, ck, score, _exact_ranks(alpha)), ck, grid).select(
         *_exact_columns(ck, alpha))
-    pooled = exact_params(cal, keys, score, alpha, grid.select(*keys).distinct()).select(
+    if pooled is None:
+        pooled = exact_params(cal, keys, score, alpha, grid.select(*keys).distinct())
+    pooled = pooled.select(
         *keys, F.col("q_a").alias("_pa"), F.col("q_b").alias("_pb"), F.col("gamma").alias("_pg")
     )
     out = per_class.join(F.broadcast(pooled), keys, "left")

@@ -187,22 +187,46 @@ def conformal_standard_eval(spark: SparkSession, data_dir: str, alpha: float = A
 
 
 def conformal_classwise_eval(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    """'classwise', 'classwise_default_standard' and 'classwise_default_max' on 'test' rows."""
+    """'classwise', 'classwise_default_standard' and 'classwise_default_max' on 'test' rows.
+
+    The three fallbacks share one pass over the class scores; each test row is evaluated
+    under every method in one aggregate keyed by (model_id, method).
+    """
     _, grid = models_and_grid(spark, data_dir)
     scored, rows = _cal(spark, data_dir, "softmax")
     test = _test_rows(scored).where(F.col("label").isNotNull())
-    out = None
-    for method, fb in [("classwise", "inf"), ("classwise_default_standard", "standard"), ("classwise_default_max", "max")]:
-        q = cal.qhat_classwise(rows, MODEL, grid, alpha=alpha, fallback=fb)
-        ev = _evaluated(classwise_sets(test, q), method, alpha=alpha)
-        out = ev if out is None else out.unionByName(ev)
-    return out
+    q = cal.classwise_fallbacks(rows, MODEL, grid, alpha=alpha)
+    arr = threshold_arrays(q, MODEL, ["qhat_inf", "qhat_standard", "qhat_max"])
+    methods = F.array(
+        F.struct(F.lit("classwise").alias("method"), F.col("qhat_infs").alias("qhats")),
+        F.struct(F.lit("classwise_default_standard").alias("method"), F.col("qhat_standards").alias("qhats")),
+        F.struct(F.lit("classwise_default_max").alias("method"), F.col("qhat_maxs").alias("qhats")),
+    )
+    per = test.join(dimension(arr), MODEL).select("row_id", "model_id", "label", "scores", F.explode(methods).alias("_m"))
+    sets = per.select("row_id", "model_id", "label", F.col("_m.method").alias("method"),
+                      set_by_class_thresholds(F.col("scores"), F.col("_m.qhats")).alias("pred_set"))
+    keys = ["model_id", "method"]
+    return evaluate_sets(sets, keys, alpha=alpha).select(*keys, *METRIC_COLUMNS)
 
 
 def conformal_exact_eval(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    a = _evaluated(sets_exact_standard(spark, data_dir, alpha=alpha), "exact_coverage_standard")
-    b = _evaluated(sets_exact_classwise(spark, data_dir, alpha=alpha), "exact_coverage_classwise")
-    return a.unionByName(b)
+    """'exact_coverage_standard' (one coin per row) and 'exact_coverage_classwise' (one coin
+    per row and candidate class), sharing the pooled parameters and one evaluation."""
+    models, grid = models_and_grid(spark, data_dir)
+    scored, rows = _cal(spark, data_dir, "softmax")
+    pooled = cal.exact_params(rows, MODEL, alpha=alpha, groups=models)
+    per_class = threshold_arrays(cal.exact_params_classwise(rows, MODEL, grid, alpha=alpha, pooled=pooled),
+                                 MODEL, ["q_a", "q_b", "gamma"])
+    test = _test_rows(scored).where(F.col("label").isNotNull())
+    t = test.join(dimension(pooled.drop("n_cal")), MODEL).join(dimension(per_class), MODEL)
+    std = set_exact_standard(F.col("scores"), F.col("q_a"), F.col("q_b"), F.col("gamma"), F.col("row_id"))
+    cw = set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id"))
+    both = F.array(F.struct(F.lit("exact_coverage_standard").alias("method"), std.alias("pred_set")),
+                   F.struct(F.lit("exact_coverage_classwise").alias("method"), cw.alias("pred_set")))
+    sets = t.select("row_id", "model_id", "label", F.explode(both).alias("_m")).select(
+        "row_id", "model_id", "label", "_m.method", "_m.pred_set")
+    keys = ["model_id", "method"]
+    return evaluate_sets(sets, keys, alpha=alpha).select(*keys, *METRIC_COLUMNS)
 
 
 def conformal_regularized_eval(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
