@@ -1,0 +1,123 @@
+"""Image tensors: resize, crop, flip, jitter and normalise decoded pixels for a model.
+
+Input rows carry one decoded image each: ``path``, ``height``, ``width`` and ``pixels`` (the
+``height * width * 3`` RGB bytes, row-major).  The work is per image, so it runs in
+``mapInPandas`` over Arrow batches with NumPy; Spark distributes the images, and every random
+choice of augmentation is a keyed uniform of (seed, epoch, path), so an epoch's tensors do not
+depend on partitioning or retries.  Output tensors are float32 channel-first (3, size, size),
+stored as bytes.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+# Per-channel normalisation of the backbones (ImageNet mean and standard deviation, RGB).
+CHANNEL_MEAN = (0.485, 0.456, 0.406)
+CHANNEL_STD = (0.229, 0.224, 0.225)
+INPUT_SIZE = 224
+RESIZE_BEFORE_CROP = 256
+JITTER = 0.2
+
+TENSOR_SCHEMA = "path string, channels int, height int, width int, tensor binary"
+
+
+def keyed_uniform(key: str) -> float:
+    """U(key): the first 13 hex digits of md5(key) over 2**52 (the library's keyed draw)."""
+    return int(hashlib.md5(key.encode()).hexdigest()[:13], 16) / float(1 << 52)
+
+
+def resize_bilinear(img: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Bilinear resize of an (h, w, c) float image, sampling at pixel centres."""
+    h, w = img.shape[:2]
+    ys = np.clip((np.arange(height) + 0.5) * h / height - 0.5, 0, h - 1)
+    xs = np.clip((np.arange(width) + 0.5) * w / width - 0.5, 0, w - 1)
+    y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
+    y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
+    fy, fx = (ys - y0)[:, None, None], (xs - x0)[None, :, None]
+    top = img[y0][:, x0] * (1 - fx) + img[y0][:, x1] * fx
+    bottom = img[y1][:, x0] * (1 - fx) + img[y1][:, x1] * fx
+    return top * (1 - fy) + bottom * fy
+
+
+def resize_shorter(img: np.ndarray, shorter: int) -> np.ndarray:
+    """Resize so the shorter side is ``shorter``, keeping the aspect ratio."""
+    h, w = img.shape[:2]
+    if h <= w:
+        return resize_bilinear(img, shorter, max(1, round(w * shorter / h)))
+    return resize_bilinear(img, max(1, round(h * shorter / w)), shorter)
+
+
+def crop(img: np.ndarray, size: int, top: int, left: int) -> np.ndarray:
+    return img[top:top + size, left:left + size]
+
+
+def normalise(img: np.ndarray, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> np.ndarray:
+    """(h, w, 3) image in [0, 1] to a channel-first float32 tensor, normalised per channel."""
+    out = (img - np.asarray(mean)) / np.asarray(std)
+    return np.ascontiguousarray(out.transpose(2, 0, 1), dtype=np.float32)
+
+
+def _decode(row) -> np.ndarray:
+    arr = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(int(row["height"]), int(row["width"]), 3)
+    return arr.astype(np.float64) / 255.0
+
+
+def _emit(path: str, tensor: np.ndarray) -> tuple:
+    c, h, w = tensor.shape
+    return path, c, h, w, tensor.tobytes()
+
+
+def eval_tensor(img: np.ndarray, size: int, center_crop: bool) -> np.ndarray:
+    if center_crop:
+        r = resize_shorter(img, RESIZE_BEFORE_CROP * size // INPUT_SIZE)
+        top, left = (r.shape[0] - size) // 2, (r.shape[1] - size) // 2
+        return normalise(crop(r, size, top, left))
+    return normalise(resize_bilinear(img, size, size))
+
+
+def train_tensor(img: np.ndarray, size: int, random_crop: bool, key: str, jitter: float = JITTER) -> np.ndarray:
+    """Resize (or resize and randomly crop), random flips, brightness and contrast jitter."""
+    if random_crop:
+        r = resize_shorter(img, RESIZE_BEFORE_CROP * size // INPUT_SIZE)
+        top = int(keyed_uniform(key + ":top") * (r.shape[0] - size + 1))
+        left = int(keyed_uniform(key + ":left") * (r.shape[1] - size + 1))
+        x = crop(r, size, top, left)
+    else:
+        x = resize_bilinear(img, size, size)
+    if keyed_uniform(key + ":hflip") < 0.5:
+        x = x[:, ::-1]
+    if keyed_uniform(key + ":vflip") < 0.5:
+        x = x[::-1]
+    brightness = 1 - jitter + 2 * jitter * keyed_uniform(key + ":brightness")
+    x = np.clip(x * brightness, 0, 1)
+    contrast = 1 - jitter + 2 * jitter * keyed_uniform(key + ":contrast")
+    gray = (0.299 * x[..., 0] + 0.587 * x[..., 1] + 0.114 * x[..., 2]).mean()
+    x = np.clip((x - gray) * contrast + gray, 0, 1)
+    return normalise(x)
+
+
+def preprocess(images: DataFrame, size: int = INPUT_SIZE, center_crop: bool = False) -> DataFrame:
+    """Evaluation tensors: resize to size x size (or resize and centre-crop), scale, normalise."""
+    def run(batches):
+        for pdf in batches:
+            rows = [_emit(r["path"], eval_tensor(_decode(r), size, center_crop)) for _, r in pdf.iterrows()]
+            yield pd.DataFrame(rows, columns=["path", "channels", "height", "width", "tensor"])
+
+    return images.select("path", "height", "width", "pixels").mapInPandas(run, TENSOR_SCHEMA)
+
+
+def augment(images: DataFrame, epoch: int, seed: int = 0, size: int = INPUT_SIZE, random_crop: bool = False) -> DataFrame:
+    """Training tensors of one epoch: random crop (optional), flips and colour jitter, keyed
+    by (seed, epoch, path)."""
+    def run(batches):
+        for pdf in batches:
+            rows = [_emit(r["path"], train_tensor(_decode(r), size, random_crop, f"augment:{seed}:{epoch}:{r['path']}"))
+                    for _, r in pdf.iterrows()]
+            yield pd.DataFrame(rows, columns=["path", "channels", "height", "width", "tensor"])
+
+    return images.select("path", "height", "width", "pixels").mapInPandas(run, TENSOR_SCHEMA)

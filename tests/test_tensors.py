@@ -1,0 +1,46 @@
+"""Tensor preprocessing and augmentation on small images built here."""
+
+import numpy as np
+import pytest
+
+from coverset.operators import tensors as T
+
+
+def _images(spark, shapes):
+    rows = []
+    for i, (h, w) in enumerate(shapes):
+        img = (np.arange(h * w * 3) % 251).astype(np.uint8).reshape(h, w, 3)
+        rows.append((f"img/{i}.png", h, w, img.tobytes()))
+    rows.append(("img/flat.png", 3, 5, bytes([255, 0, 51] * 15)))
+    return spark.createDataFrame(rows, "path string, height int, width int, pixels binary")
+
+
+def _tensor(row):
+    return np.frombuffer(row["tensor"], dtype=np.float32).reshape(row["channels"], row["height"], row["width"])
+
+
+def test_preprocess_shapes_and_normalisation(spark):
+    got = {r["path"]: r for r in T.preprocess(_images(spark, [(31, 47), (300, 200)]), size=32).collect()}
+    assert all((r["channels"], r["height"], r["width"]) == (3, 32, 32) for r in got.values())
+    flat = _tensor(got["img/flat.png"])
+    want = (np.array([1.0, 0.0, 0.2]) - np.array(T.CHANNEL_MEAN)) / np.array(T.CHANNEL_STD)
+    assert flat[:, 5, 7] == pytest.approx(want, abs=1e-5)
+    crop = {r["path"]: r for r in T.preprocess(_images(spark, [(40, 60)]), size=32, center_crop=True).collect()}
+    assert crop["img/0.png"]["height"] == 32
+
+
+def test_resize_identity_and_flip_involution():
+    img = np.random.default_rng(0).random((9, 13, 3))
+    assert T.resize_bilinear(img, 9, 13) == pytest.approx(img)
+    assert img[:, ::-1][:, ::-1] == pytest.approx(img)
+
+
+def test_augment_is_keyed_by_seed_epoch_and_path(spark):
+    imgs = _images(spark, [(20, 30), (25, 25)])
+    a = {r["path"]: r["tensor"] for r in T.augment(imgs, epoch=1, size=16).collect()}
+    b = {r["path"]: r["tensor"] for r in T.augment(imgs.repartition(3), epoch=1, size=16).collect()}
+    c = {r["path"]: r["tensor"] for r in T.augment(imgs, epoch=2, size=16).collect()}
+    assert a == b
+    assert any(a[p] != c[p] for p in a)
+    rc = T.augment(imgs, epoch=1, size=16, random_crop=True).collect()
+    assert all(r["height"] == 16 and r["width"] == 16 for r in rc)
