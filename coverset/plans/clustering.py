@@ -29,22 +29,22 @@ STABILITY_TRIALS = 20
 FEASIBILITY_SIZES = [50, 100, 150, 200, 250, 300, 350, 400]
 
 
-def clusters_for(scores: DataFrame, keys: list[str], grid: DataFrame, num_clusters: Column | None = None,
+def clusters_for(scores: DataFrame, keys: list[str], grid: DataFrame, num_clusters: DataFrame | None = None,
                  alpha: float = ALPHA) -> DataFrame:
     """(keys..., class_id, cluster_id) for every class of ``grid`` from calibration scores
     (keys..., label, true_score).
 
-    The cluster count is the automatic heuristic over these rows unless ``num_clusters`` (an
-    expression over the keys) is given; rare classes (too few rows for a finite threshold) go
-    to the null cluster -1.
+    The cluster count is the automatic heuristic over these rows unless ``num_clusters``
+    (keys..., num_clusters) gives it.  Rare classes (too few of these rows for a finite
+    threshold) go to the null cluster -1, and nothing is clustered unless more classes than
+    clusters remain and there are at least two clusters.
     """
     t = cal.min_calibration_size(alpha)
     counts = profile.class_counts(scores, keys, grid)
-    params = clustering_params_from_counts(counts, keys, alpha)
-    k = F.when(F.col("clustering_skipped"), F.lit(0)).otherwise(F.col("num_clusters"))
-    if num_clusters is not None:
-        k = num_clusters
-    params = params.select(*keys, k.cast("int").alias("num_clusters"))
+    if num_clusters is None:
+        params = clustering_params_from_counts(counts, keys, alpha).select(*keys, "num_clusters")
+    else:
+        params = num_clusters.select(*keys, F.col("num_clusters").cast("int").alias("num_clusters"))
     emb = embed_classes(scores, keys)
     points = counts.join(emb.drop("n"), keys + ["class_id"], "left").join(dimension(params), keys)
     points = points.withColumn("clustered", (F.col("n") >= t) & F.col("embedding").isNotNull())
@@ -137,7 +137,7 @@ def _clustered_thresholds(spark: SparkSession, data_dir: str, methods: dict[str,
     val = calibration_scores(spark, data_dir)
     keys = ["model_id", "method"]
     counts = profile.class_counts(val, MODEL, grid)
-    params = dimension(clustering_params_from_counts(counts, MODEL, alpha).select("model_id", "frac"))
+    params = dimension(clustering_params_from_counts(counts, MODEL, alpha).select("model_id", "frac", "num_clusters"))
     mlist = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(mode).alias("mode")) for m, mode in methods.items()])
     rows = val.join(params, MODEL).withColumn("_m", F.explode(mlist)).select("*", "_m.method", "_m.mode").drop("_m")
     parts = None
@@ -147,7 +147,9 @@ def _clustered_thresholds(spark: SparkSession, data_dir: str, methods: dict[str,
     parts = materialize(parts)
     names = F.array(*[F.lit(m) for m in methods])
     mgrid = dimension(grid.withColumn("method", F.explode(names)))
-    assignments = clusters_for(parts.where("in_clustering"), keys, mgrid, alpha=alpha)
+    # The cluster count comes from all calibration rows; rare classes from the clustering part.
+    counts_per_method = params.withColumn("method", F.explode(names)).select(*keys, "num_clusters")
+    assignments = clusters_for(parts.where("in_clustering"), keys, mgrid, num_clusters=counts_per_method, alpha=alpha)
     calib = parts.where("in_calibration")
     pooled = val.withColumn("method", F.explode(names))
     thresholds = cal.qhat_cluster(calib, keys, assignments, alpha=alpha, pooled_cal=pooled, exact=exact)

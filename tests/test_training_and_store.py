@@ -113,3 +113,37 @@ def test_cluster_thresholds_pool_their_members(spark, sf001):
     pooled = conformal.qhat_standard(spark, sf001).select("model_id", F.col("qhat").alias("p"))
     null = q.where(F.col("cluster_id") == -1).join(pooled, "model_id")
     assert null.where(F.col("qhat") != F.col("p")).count() == 0
+
+
+def test_given_cluster_count_assigns_nearest_clusters(spark, sf001):
+    grid = clustering.models_and_grid(spark, sf001)[1]
+    scores = clustering.calibration_scores(spark, sf001)
+    k = scores.select("model_id").distinct().withColumn("num_clusters", F.lit(2))
+    a = clustering.clusters_for(scores, ["model_id"], grid, num_clusters=k)
+    emb = {(r["model_id"], r["class_id"]): r for r in clustering.embed_classes(scores, ["model_id"]).collect()}
+    by_model = {}
+    for r in a.collect():
+        by_model.setdefault(r["model_id"], []).append((r["class_id"], r["cluster_id"]))
+    clustered_models = 0
+    for m, rows in by_model.items():
+        ids = sorted({c for _, c in rows if c >= 0})
+        if not ids:
+            continue
+        clustered_models += 1
+        assert ids == [0, 1]
+        first = {}
+        for cls, c in sorted(rows):
+            if c >= 0:
+                first.setdefault(c, cls)
+        assert first[0] < first[1]
+        pts = {cls: (np.array(emb[(m, cls)]["embedding"]), np.sqrt(emb[(m, cls)]["n"])) for cls, c in rows if c >= 0}
+        means = {}
+        for c in ids:
+            members = [cls for cls, cc in rows if cc == c]
+            w = np.array([pts[x][1] for x in members])
+            means[c] = np.average(np.array([pts[x][0] for x in members]), axis=0, weights=w)
+        for cls, c in rows:
+            if c >= 0:
+                d = {cc: ((pts[cls][0] - mu) ** 2).sum() for cc, mu in means.items()}
+                assert d[c] <= min(d.values()) + 1e-12
+    assert clustered_models > 0
