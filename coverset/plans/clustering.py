@@ -129,30 +129,45 @@ def clustering_feasibility(spark: SparkSession, data_dir: str, sizes: list[int]
     return p.select("model_id", F.col("n_avg").cast("int").alias("n_avg"), "n_min", "num_clusters", "clustering_skipped")
 
 
-def _clustered_thresholds(spark: SparkSession, data_dir: str, methods: dict[str, str], exact: bool,
-                          alpha: float, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Thresholds per (model_id, method, class_id) for clustered calibration and the scored
-    test rows."""
-    _, grid = models_and_grid(spark, data_dir)
-    val = calibration_scores(spark, data_dir)
-    keys = ["model_id", "method"]
-    counts = profile.class_counts(val, MODEL, grid)
-    params = dimension(clustering_params_from_counts(counts, MODEL, alpha).select("model_id", "frac", "num_clusters"))
+def clustered_thresholds(val: DataFrame, keys: list[str], grid: DataFrame, methods: dict[str, str], exact: bool,
+                         alpha: float = ALPHA, seed=0) -> DataFrame:
+    """Clustered calibration thresholds per (keys..., method, class_id).
+
+    ``val`` holds the calibration rows (keys..., row_id, label, true_score) and ``grid`` the
+    classes (keys..., class_id); ``methods`` maps a method name to its clustering split mode.
+    Per group: the automatic heuristic over all calibration rows gives the cluster count and the
+    clustering share; the split (keyed by ``seed``, a number or a column) separates clustering
+    and calibration rows; classes are clustered on the clustering part (rare ones to the null
+    cluster); thresholds pool the calibration part by cluster, and the null cluster takes the
+    pooled threshold over all calibration rows.  ``exact`` gives q_a, q_b and gamma instead.
+    """
+    mkeys = keys + ["method"]
+    counts = profile.class_counts(val, keys, grid)
+    params = dimension(clustering_params_from_counts(counts, keys, alpha).select(*keys, "frac", "num_clusters"))
     mlist = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(mode).alias("mode")) for m, mode in methods.items()])
-    rows = val.join(params, MODEL).withColumn("_m", F.explode(mlist)).select("*", "_m.method", "_m.mode").drop("_m")
+    rows = val.select(*keys, "row_id", "label", "true_score").join(params, keys).withColumn(
+        "_m", F.explode(mlist)).select("*", "_m.method", "_m.mode").drop("_m")
     parts = None
     for mode in sorted(set(methods.values())):
-        sub = clustering_split_rows(rows.where(F.col("mode") == mode), keys, F.col("frac"), mode, seed)
+        sub = clustering_split_rows(rows.where(F.col("mode") == mode), mkeys, F.col("frac"), mode, seed)
         parts = sub if parts is None else parts.unionByName(sub)
     parts = materialize(parts)
     names = F.array(*[F.lit(m) for m in methods])
     mgrid = dimension(grid.withColumn("method", F.explode(names)))
     # The cluster count comes from all calibration rows; rare classes from the clustering part.
-    counts_per_method = params.withColumn("method", F.explode(names)).select(*keys, "num_clusters")
-    assignments = clusters_for(parts.where("in_clustering"), keys, mgrid, num_clusters=counts_per_method, alpha=alpha)
+    k = params.withColumn("method", F.explode(names)).select(*mkeys, "num_clusters")
+    assignments = clusters_for(parts.where("in_clustering"), mkeys, mgrid, num_clusters=k, alpha=alpha)
     calib = parts.where("in_calibration")
-    pooled = val.withColumn("method", F.explode(names))
-    thresholds = cal.qhat_cluster(calib, keys, assignments, alpha=alpha, pooled_cal=pooled, exact=exact)
+    pooled = val.select(*keys, "row_id", "label", "true_score").withColumn("method", F.explode(names))
+    return cal.qhat_cluster(calib, mkeys, assignments, alpha=alpha, pooled_cal=pooled, exact=exact)
+
+
+def _clustered_thresholds(spark: SparkSession, data_dir: str, methods: dict[str, str], exact: bool,
+                          alpha: float, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Thresholds per (model_id, method, class_id) for clustered calibration and the scored
+    test rows."""
+    _, grid = models_and_grid(spark, data_dir)
+    thresholds = clustered_thresholds(calibration_scores(spark, data_dir), MODEL, grid, methods, exact, alpha, seed)
     test = labelled(predictions(spark, data_dir), "test").select(
         "row_id", "model_id", "label", F.transform("probs", lambda p: 1.0 - p).alias("scores"))
     return thresholds, test

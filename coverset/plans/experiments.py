@@ -19,6 +19,7 @@ from coverset.operators.sampling import quota_split
 from coverset.operators.sets import (
     set_by_class_thresholds, set_by_threshold, set_exact_classwise, set_exact_standard, threshold_arrays,
 )
+from coverset.plans.clustering import CLUSTER_METHODS, clustered_thresholds
 from coverset.plans.common import ALPHA, MODEL, models_and_grid, with_scores
 from coverset.session import materialize
 from coverset.sources.predictions import labelled, predictions
@@ -27,7 +28,8 @@ from coverset.sources.tables import dimension
 GRID_SIZES = [10, 20, 30]
 GRID_SEEDS = [0, 1, 2]
 GRID_METHODS = ["standard", "classwise", "classwise_default_standard", "classwise_default_max",
-                "exact_coverage_standard", "exact_coverage_classwise"]
+                "cluster_proportional", "cluster_doubledip", "cluster_random", "regularized_classwise",
+                "exact_coverage_standard", "exact_coverage_classwise", "exact_coverage_cluster"]
 RUN_KEYS = ["model_id", "n_avg", "seed", "score"]
 
 
@@ -68,35 +70,52 @@ def run_grid(preds: DataFrame, models: DataFrame, grid: DataFrame, sizes: list[i
     val_rows = rows.where(~F.col("is_cal"))
     runs = samples.select("model_id", "n_avg", "seed").distinct().withColumn("score", F.explode(F.array(*[F.lit(s) for s in scores])))
     run_grid_classes = dimension(runs.join(grid, MODEL))
-    results = []
+    mkeys = RUN_KEYS + ["method"]
+    branches = []
 
-    def evaluated(sets: DataFrame, method: str) -> DataFrame:
-        ev = evaluate_sets(sets, RUN_KEYS, alpha=alpha)
-        return ev.select(*RUN_KEYS, F.lit(method).alias("method"), *METRIC_COLUMNS)
+    def sets_of(method: str, thresholds: DataFrame, pred_set, keys: list[str] = RUN_KEYS) -> None:
+        t = val_rows.join(dimension(thresholds), keys)
+        if "method" not in thresholds.columns:
+            t = t.withColumn("method", F.lit(method))
+        branches.append(t.select(*mkeys, "row_id", "label", pred_set.alias("pred_set")))
 
+    by_class = F.col("scores"), F.col("qhats")
     if "standard" in methods:
-        q = dimension(cal.qhat_standard(cal_rows, RUN_KEYS, alpha=alpha, groups=runs).select(*RUN_KEYS, "qhat"))
-        sets = val_rows.join(q, RUN_KEYS).withColumn("pred_set", set_by_threshold(F.col("scores"), F.col("qhat")))
-        results.append(evaluated(sets, "standard"))
-    fallbacks = {"classwise": "inf", "classwise_default_standard": "standard", "classwise_default_max": "max"}
-    for method, fb in fallbacks.items():
-        if method in methods:
-            q = cal.qhat_classwise(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha, fallback=fb)
-            arr = dimension(threshold_arrays(q, RUN_KEYS, ["qhat"]))
-            sets = val_rows.join(arr, RUN_KEYS).withColumn("pred_set", set_by_class_thresholds(F.col("scores"), F.col("qhats")))
-            results.append(evaluated(sets, method))
-    if "exact_coverage_standard" in methods:
-        q = dimension(cal.exact_params(cal_rows, RUN_KEYS, alpha=alpha, groups=runs).drop("n_cal"))
-        s = set_exact_standard(F.col("scores"), F.col("q_a"), F.col("q_b"), F.col("gamma"), F.col("row_id"), seed=0)
-        results.append(evaluated(val_rows.join(q, RUN_KEYS).withColumn("pred_set", s), "exact_coverage_standard"))
-    if "exact_coverage_classwise" in methods:
-        q = cal.exact_params_classwise(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha)
-        arr = dimension(threshold_arrays(q, RUN_KEYS, ["q_a", "q_b", "gamma"]))
+        q = cal.qhat_standard(cal_rows, RUN_KEYS, alpha=alpha, groups=runs).select(*RUN_KEYS, "qhat")
+        sets_of("standard", q, set_by_threshold(F.col("scores"), F.col("qhat")))
+    fallbacks = {"classwise": "qhat_inf", "classwise_default_standard": "qhat_standard", "classwise_default_max": "qhat_max"}
+    if any(m in methods for m in fallbacks):
+        arr = threshold_arrays(cal.classwise_fallbacks(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha),
+                               RUN_KEYS, list(fallbacks.values()))
+        for method, col in fallbacks.items():
+            if method in methods:
+                sets_of(method, arr.select(*RUN_KEYS, F.col(col + "s").alias("qhats")), set_by_class_thresholds(*by_class))
+    if "exact_coverage_standard" in methods or "exact_coverage_classwise" in methods:
+        pooled = cal.exact_params(cal_rows, RUN_KEYS, alpha=alpha, groups=runs)
+        if "exact_coverage_standard" in methods:
+            s = set_exact_standard(F.col("scores"), F.col("q_a"), F.col("q_b"), F.col("gamma"), F.col("row_id"), seed=0)
+            sets_of("exact_coverage_standard", pooled.drop("n_cal"), s)
+        if "exact_coverage_classwise" in methods:
+            q = cal.exact_params_classwise(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha, pooled=pooled)
+            s = set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id"), seed=0)
+            sets_of("exact_coverage_classwise", threshold_arrays(q, RUN_KEYS, ["q_a", "q_b", "gamma"]), s)
+    if "regularized_classwise" in methods:
+        q = cal.qhat_regularized(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha)
+        sets_of("regularized_classwise", threshold_arrays(q, RUN_KEYS, ["qhat"]), set_by_class_thresholds(*by_class))
+    clustered = {m: mode for m, mode in CLUSTER_METHODS.items() if m in methods}
+    if clustered:
+        q = clustered_thresholds(cal_rows, RUN_KEYS, run_grid_classes, clustered, False, alpha, seed=F.col("seed"))
+        sets_of("", threshold_arrays(q, mkeys, ["qhat"]), set_by_class_thresholds(*by_class))
+    if "exact_coverage_cluster" in methods:
+        q = clustered_thresholds(cal_rows, RUN_KEYS, run_grid_classes, {"exact_coverage_cluster": "random"}, True, alpha,
+                                 seed=F.col("seed"))
         s = set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id"), seed=0)
-        results.append(evaluated(val_rows.join(arr, RUN_KEYS).withColumn("pred_set", s), "exact_coverage_classwise"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+        sets_of("", threshold_arrays(q, mkeys, ["q_a", "q_b", "gamma"]), s)
+    sets = branches[0]
+    for b in branches[1:]:
+        sets = sets.unionByName(b)
+    # Every method's sets are evaluated by one aggregate keyed by (run keys, method).
+    out = evaluate_sets(sets, mkeys, alpha=alpha).select(*mkeys, *METRIC_COLUMNS)
     return out.select("model_id", F.lit("random").alias("sampling"), F.col("n_avg").cast("int").alias("n_avg"), "score",
                       F.col("seed").cast("int").alias("seed"), "method", F.lit(alpha).alias("alpha"), *METRIC_COLUMNS)
 
