@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
