@@ -152,13 +152,6 @@ def linear_quantiles(values: DataFrame, keys: list[str], value: str, levels: lis
     return got.select(*keys, "n", F.array(*[F.col(f"q{i}") for i in range(len(levels))]).alias(out))
 
 
-def group_counts(values: DataFrame, keys: list[str], value: str, groups: DataFrame | None = None) -> DataFrame:
-    """(keys..., n) for every group, zero for groups listed in ``groups`` without rows."""
-    counts = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    if groups is None:
-        return counts
-    return groups.select(*keys).distinct().join(counts, keys, "left").fillna(0, ["n"])
-
 
 def fill_groups(stats: DataFrame, keys: list[str], groups: DataFrame | None) -> DataFrame:
     """Add the groups listed in ``groups`` that have no values, with n = 0 and null statistics."""

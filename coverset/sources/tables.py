@@ -32,18 +32,6 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (model_id, class_id) for class ids 0..K-1, with the catalog class name."""
-    models = model_info(spark, data_dir)
-    catalog = read_table(spark, data_dir, "class_catalog").dropDuplicates(["dataset", "class_id"])
-    grid = models.select(
-        "model_id", "dataset", "num_classes",
-        F.explode(F.sequence(F.lit(0), F.col("num_classes") - 1)).alias("class_id"),
-    )
-    return grid.join(dimension(catalog), ["dataset", "class_id"], "left").select(
-        "model_id", "class_id", "class_name", "dataset", "num_classes"
-    )
-
 
 def class_grid(models: DataFrame) -> DataFrame:
     """(model_id, class_id) for every class of each model in a table with num_classes."""
