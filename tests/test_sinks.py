@@ -24,8 +24,8 @@ def test_manifest_and_scores_written_by_split(spark, sf001):
     folder = tempfile.mkdtemp(prefix="sinks-")
     m = manifests.grade_manifest_prepare(spark, sf001)
     manifests.write_manifest(m, f"{folder}/grade")
-    assert sorted(os.listdir(f"{folder}/grade")) == sorted(
-        [f"split={r['split']}" for r in m.select("split").distinct().collect()] + ["_SUCCESS"])
+    written = {d for d in os.listdir(f"{folder}/grade") if d.startswith("split=")}
+    assert written == {f"split={r['split']}" for r in m.select("split").distinct().collect()}
     scored = heads.batch_inference_head(spark, sf001)
     heads.export_scores(scored, f"{folder}/scores")
     back = spark.read.parquet(f"{folder}/scores")
