@@ -13,14 +13,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+# Largest estimated size of a table that is broadcast on the planner's word alone.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
 def dimension(df: DataFrame) -> DataFrame:
-    """Mark a table bounded by the model registry (one row per model, or per model and class).
+    """Mark a small table (one row per model, or per model and class) for broadcast.
 
-    Such tables grow with the number of models and classes, never with the data, so they are
-    always safe to broadcast.  Anything whose size depends on the data is left to adaptive
-    execution, which picks broadcast or shuffle joins from runtime sizes.
+    Such tables grow with the model registry, not with the data.  The mark is checked: the
+    optimizer's size estimate of the plan (no job runs) must be within
+    ``BROADCAST_LIMIT_BYTES``; otherwise the table is joined as Spark chooses, and adaptive
+    execution broadcasts it only if its materialized size turns out small, shuffling otherwise.
     """
-    return F.broadcast(df)
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return df
+    return F.broadcast(df) if estimate <= BROADCAST_LIMIT_BYTES else df
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
