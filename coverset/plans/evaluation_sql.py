@@ -31,3 +31,26 @@ g AS (SELECT grid.model_id, CASE WHEN np > 0 AND nn > 0 THEN wins / (np * nn) EN
       LEFT JOIN a ON a.model_id = grid.model_id AND a.k = grid.class_id)
 SELECT model_id, CASE WHEN count(*) FILTER (WHERE auc IS NULL) > 0 THEN NULL ELSE avg(auc) END AS macro_auc
 FROM g GROUP BY model_id"""
+
+CLASSIFICATION_REPORT_SQL = "WITH " + PREDICTIONS_CTE + _TEST + """,
+pm AS (SELECT DISTINCT model_id FROM t),
+names AS (SELECT grid.model_id, grid.class_id, c.class_name
+          FROM grid JOIN pm USING (model_id) JOIN model_runs m USING (model_id)
+          LEFT JOIN (SELECT DISTINCT dataset, class_id, class_name FROM class_catalog) c
+            ON c.dataset = m.dataset AND c.class_id = grid.class_id),
+cm AS (SELECT model_id, label, pred, count(*) AS c FROM t GROUP BY ALL),
+per AS (SELECT n.model_id, n.class_id, n.class_name,
+               coalesce(sum(c) FILTER (WHERE label = n.class_id AND pred = n.class_id), 0) AS tp,
+               coalesce(sum(c) FILTER (WHERE label = n.class_id), 0) AS sup,
+               coalesce(sum(c) FILTER (WHERE pred = n.class_id), 0) AS pr
+        FROM names n LEFT JOIN cm ON cm.model_id = n.model_id GROUP BY ALL),
+f AS (SELECT *, CASE WHEN pr = 0 THEN 0 ELSE tp / pr END AS p, CASE WHEN sup = 0 THEN 0 ELSE tp / sup END AS r FROM per),
+g AS (SELECT *, CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END AS f1 FROM f),
+tot AS (SELECT model_id, sum(sup) AS n, avg(p) AS mp, avg(r) AS mr, avg(f1) AS mf,
+               sum(p * sup) / sum(sup) AS wp, sum(r * sup) / sum(sup) AS wr, sum(f1 * sup) / sum(sup) AS wf,
+               sum(tp) / sum(sup) AS acc
+        FROM g GROUP BY model_id)
+SELECT model_id, class_name AS row_name, p AS precision, r AS recall, f1, sup::BIGINT AS support FROM g
+UNION ALL SELECT model_id, 'accuracy', NULL, NULL, acc, n::BIGINT FROM tot
+UNION ALL SELECT model_id, 'macro avg', mp, mr, mf, n::BIGINT FROM tot
+UNION ALL SELECT model_id, 'weighted avg', wp, wr, wf, n::BIGINT FROM tot"""

@@ -15,3 +15,28 @@ s AS (SELECT l.snap_id, l.run_id, l.epoch, l.label,
       FROM logit_snapshots l JOIN runs USING (run_id) JOIN model_runs m USING (model_id)),
 e AS (SELECT *, list_transform(sc, lambda z: exp(z - list_max(sc))) AS ex FROM s)
 SELECT snap_id, run_id, epoch, label, list_transform(ex, lambda v: v / list_sum(ex)) AS probs FROM e"""
+
+_HISTORY = """
+k AS (SELECT * EXCLUDE rn_ FROM (
+        SELECT run_id, model_id, epoch, train_loss, val_loss, train_acc, train_f1, train_auc, val_acc, val_f1, val_auc,
+               thresholds, logged_at,
+               row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) AS rn_
+        FROM epoch_log) WHERE rn_ = 1)"""
+
+TRAINING_HISTORY_SQL = "WITH " + _HISTORY + """
+SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_loss ASC NULLS LAST, epoch) = 1 AS is_best FROM k"""
+
+# Early stopping on val_loss with patience 10; NaN never improves.
+EARLY_STOPPING_SQL = "WITH " + _HISTORY + """,
+v AS (SELECT run_id, epoch, CASE WHEN isfinite(val_loss) OR isinf(val_loss) THEN val_loss END AS v FROM k),
+p AS (SELECT *, min(v) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM v),
+i AS (SELECT *, v IS NOT NULL AND (prior IS NULL OR v < prior) AS imp FROM p),
+l AS (SELECT *, max(CASE WHEN imp THEN epoch END) OVER (PARTITION BY run_id ORDER BY epoch
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last
+      FROM i),
+s AS (SELECT run_id, min(epoch) FILTER (WHERE last IS NOT NULL AND epoch - last >= 10) AS stop_epoch FROM l GROUP BY run_id),
+b AS (SELECT l.run_id, max(l.epoch) AS best_epoch FROM l JOIN s USING (run_id)
+      WHERE imp AND (s.stop_epoch IS NULL OR l.epoch <= s.stop_epoch) GROUP BY l.run_id)
+SELECT s.run_id, b.best_epoch::INTEGER AS best_epoch, v.v AS best_value, s.stop_epoch::INTEGER AS stop_epoch
+FROM s LEFT JOIN b USING (run_id) LEFT JOIN v ON v.run_id = b.run_id AND v.epoch = b.best_epoch"""
