@@ -40,3 +40,47 @@ b AS (SELECT l.run_id, max(l.epoch) AS best_epoch FROM l JOIN s USING (run_id)
       WHERE imp AND (s.stop_epoch IS NULL OR l.epoch <= s.stop_epoch) GROUP BY l.run_id)
 SELECT s.run_id, b.best_epoch::INTEGER AS best_epoch, v.v AS best_value, s.stop_epoch::INTEGER AS stop_epoch
 FROM s LEFT JOIN b USING (run_id) LEFT JOIN v ON v.run_id = b.run_id AND v.epoch = b.best_epoch"""
+
+_VAL_SCORES = """
+runs AS (SELECT DISTINCT run_id, model_id FROM epoch_log),
+snap AS (SELECT * EXCLUDE rn_ FROM (
+           SELECT *, row_number() OVER (PARTITION BY run_id, epoch, image_key ORDER BY logged_at DESC) AS rn_
+           FROM logit_snapshots WHERE split = 'val') WHERE rn_ = 1),
+sc AS (SELECT s.run_id, s.epoch, s.label, m.num_classes,
+              list_transform(s.logits, lambda z: z::DOUBLE / coalesce(m.temperature, 1.5)) AS zs
+       FROM snap s JOIN runs USING (run_id) JOIN model_runs m USING (model_id)),
+val AS (SELECT run_id, epoch, label, num_classes,
+               1 - list_transform(zs, lambda z: exp(z - list_max(zs)))[label + 1]
+                   / list_sum(list_transform(zs, lambda z: exp(z - list_max(zs)))) AS s
+        FROM sc),
+g AS (SELECT run_id, epoch, count(*) AS n, list_sort(list(s)) AS xs, max(num_classes) AS k FROM val GROUP BY ALL),
+c AS (SELECT run_id, epoch, label AS class_id, count(*) AS n, list_sort(list(s)) AS xs FROM val GROUP BY ALL),
+grid AS (SELECT run_id, epoch, unnest(range(k)) AS class_id FROM g)"""
+
+# 'higher' quantile at level min(1, ceil((n+1)(1-eps))/n): the value at 0-based position
+# ceil(v (n-1)), here (r (n-1) + n - 1) // n in integers.
+BLENDED_THRESHOLDS_SQL = "WITH " + _VAL_SCORES + """,
+gq AS (SELECT run_id, epoch, xs[CASE WHEN r >= n THEN n - 1 ELSE (r * (n - 1) + n - 1) // n END + 1] AS gv
+       FROM (SELECT *, ceil((n + 1) * 0.9::DECIMAL(18, 6))::BIGINT AS r FROM g)),
+cq AS (SELECT run_id, epoch, class_id, n,
+              xs[CASE WHEN r >= n THEN n - 1 ELSE (r * (n - 1) + n - 1) // n END + 1] AS cv
+       FROM (SELECT *, ceil((n + 1) * 0.9::DECIMAL(18, 6))::BIGINT AS r FROM c))
+SELECT grid.run_id, grid.epoch, grid.class_id::INTEGER AS class_id, coalesce(cq.n, 0)::BIGINT AS n,
+       CASE WHEN coalesce(cq.n, 0) < 10 THEN coalesce(gq.gv, 0.5)
+            ELSE least(1.0, cq.n / 200.0) * cq.cv + (1 - least(1.0, cq.n / 200.0)) * coalesce(gq.gv, 0.5) END AS threshold
+FROM grid LEFT JOIN cq USING (run_id, epoch, class_id) LEFT JOIN gq USING (run_id, epoch)"""
+
+# Linear quantiles: global at 0.9, class at min(1, 0.9 (1 + 1/n)) with position h = num / den,
+# num = 9 (n+1)(n-1), den = 10 n, capped at n - 1.
+BLENDED_THRESHOLDS_LINEAR_SQL = "WITH " + _VAL_SCORES + """,
+gq AS (SELECT run_id, epoch, quantile_cont(s, 0.9) AS gv FROM val GROUP BY ALL),
+cp AS (SELECT *, 9 * (n + 1) >= 10 * n AS capped, 9 * (n + 1) * (n - 1) AS num, 10 * n AS den FROM c),
+cq AS (SELECT run_id, epoch, class_id, n,
+              CASE WHEN capped THEN xs[n]
+                   ELSE xs[num // den + 1] + ((num % den)::DOUBLE / den) * (xs[least(num // den + 2, n)] - xs[num // den + 1])
+              END AS cv
+       FROM cp)
+SELECT grid.run_id, grid.epoch, grid.class_id::INTEGER AS class_id, coalesce(cq.n, 0)::BIGINT AS n,
+       CASE WHEN coalesce(cq.n, 0) < 10 THEN coalesce(gq.gv, 0.99)
+            ELSE least(1.0, cq.n / 200.0) * cq.cv + (1 - least(1.0, cq.n / 200.0)) * coalesce(gq.gv, 0.99) END AS threshold
+FROM grid LEFT JOIN cq USING (run_id, epoch, class_id) LEFT JOIN gq USING (run_id, epoch)"""
