@@ -84,3 +84,40 @@ SELECT grid.run_id, grid.epoch, grid.class_id::INTEGER AS class_id, coalesce(cq.
        CASE WHEN coalesce(cq.n, 0) < 10 THEN coalesce(gq.gv, 0.99)
             ELSE least(1.0, cq.n / 200.0) * cq.cv + (1 - least(1.0, cq.n / 200.0)) * coalesce(gq.gv, 0.99) END AS threshold
 FROM grid LEFT JOIN cq USING (run_id, epoch, class_id) LEFT JOIN gq USING (run_id, epoch)"""
+
+EPOCH_METRICS_SQL = """
+WITH snap AS (SELECT * EXCLUDE rn_ FROM (
+                SELECT *, row_number() OVER (PARTITION BY run_id, epoch, image_key, split ORDER BY logged_at DESC) AS rn_
+                FROM logit_snapshots) WHERE rn_ = 1),
+lg AS (SELECT *, list_transform(logits, lambda z: z::DOUBLE) AS zl FROM snap),
+e AS (SELECT run_id, epoch, split, label, zl,
+             list_max(zl) + ln(list_sum(list_transform(zl, lambda z: exp(z - list_max(zl))))) - zl[label + 1] AS ce,
+             list_position(zl, list_max(zl)) - 1 AS pred,
+             list_transform(zl, lambda z: exp(z - list_max(zl))) AS ex FROM lg),
+p AS (SELECT *, list_transform(ex, lambda v: v / list_sum(ex)) AS probs FROM e),
+base AS (SELECT run_id, epoch, split, count(*) AS n, avg(ce) AS loss, max(len(zl)) AS k FROM p GROUP BY ALL),
+cm AS (SELECT run_id, epoch, split, label, pred, count(*) AS c FROM p GROUP BY ALL),
+cls AS (SELECT run_id, epoch, split, label AS k FROM cm UNION SELECT run_id, epoch, split, pred FROM cm),
+per AS (SELECT cls.run_id, cls.epoch, cls.split, cls.k,
+               coalesce(sum(c) FILTER (WHERE label = k AND pred = k), 0) AS tp,
+               coalesce(sum(c) FILTER (WHERE label = k), 0) AS sup,
+               coalesce(sum(c) FILTER (WHERE pred = k), 0) AS pr
+        FROM cls JOIN cm USING (run_id, epoch, split) GROUP BY ALL),
+f AS (SELECT *, CASE WHEN pr = 0 THEN 0 ELSE tp / pr END AS pp, CASE WHEN sup = 0 THEN 0 ELSE tp / sup END AS rr FROM per),
+acc AS (SELECT run_id, epoch, split, sum(tp) / sum(sup) AS accuracy,
+               avg(CASE WHEN pp + rr = 0 THEN 0 ELSE 2 * pp * rr / (pp + rr) END) AS macro_f1
+        FROM f GROUP BY ALL),
+ex2 AS (SELECT run_id, epoch, split, label, unnest(probs) AS pv, unnest(range(len(probs))) AS kk FROM p),
+v AS (SELECT run_id, epoch, split, kk, pv, count(*) FILTER (WHERE label = kk) AS pos, count(*) FILTER (WHERE label <> kk) AS neg
+      FROM ex2 GROUP BY ALL),
+w AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY run_id, epoch, split, kk ORDER BY pv
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM v),
+a AS (SELECT run_id, epoch, split, kk, sum(pos * below + 0.5 * pos * neg) AS wins, sum(pos) AS np, sum(neg) AS nn
+      FROM w GROUP BY ALL),
+gk AS (SELECT run_id, epoch, split, unnest(range(k)) AS kk FROM base),
+au AS (SELECT gk.run_id, gk.epoch, gk.split, CASE WHEN np > 0 AND nn > 0 THEN wins / (np * nn) END AS auc
+       FROM gk LEFT JOIN a USING (run_id, epoch, split, kk)),
+m AS (SELECT run_id, epoch, split, CASE WHEN count(*) FILTER (WHERE auc IS NULL) > 0 THEN NULL ELSE avg(auc) END AS macro_auc
+      FROM au GROUP BY ALL)
+SELECT base.run_id, base.epoch, base.split, base.n, base.loss, acc.accuracy, acc.macro_f1, m.macro_auc
+FROM base LEFT JOIN acc USING (run_id, epoch, split) LEFT JOIN m USING (run_id, epoch, split)"""
