@@ -181,3 +181,49 @@ SCORE_FRAPS_SQL = "WITH " + PREDICTIONS_CTE + _FREQ_CTE + """,
 sc AS (SELECT row_id, model_id, label,
               list(cum + greatest(0, 0.01 * pow(n / n_max, 1.0) * (rank - 2)) - u * p ORDER BY k) AS scores
        FROM rk GROUP BY ALL)""" + _SCORE_TAIL
+
+_U = "('0x' || substr(md5({key}), 1, 13))::BIGINT / 4503599627370496.0"
+
+SETS_STANDARD_SQL = "WITH " + PREDICTIONS_CTE + ", q AS (" + QHAT_STANDARD_SQL + """)
+SELECT p.row_id, p.model_id, p.label,
+       list_filter(range(len(p.probs)), lambda k: 1 - p.probs[k + 1] <= q.qhat)::INTEGER[] AS pred_set
+FROM predictions p JOIN q USING (model_id) WHERE p.split = 'test'"""
+
+SETS_EXACT_STANDARD_SQL = "WITH " + PREDICTIONS_CTE + ", e AS (" + EXACT_PARAMS_SQL + """),
+t AS (SELECT p.row_id, p.model_id, p.label, p.probs,
+             CASE WHEN """ + _U.format(key="'coin:0:' || p.row_id") + """ < e.gamma THEN e.q_a ELSE e.q_b END AS thr
+      FROM predictions p JOIN e USING (model_id) WHERE p.split = 'test')
+SELECT row_id, model_id, label, list_filter(range(len(probs)), lambda k: 1 - probs[k + 1] <= thr)::INTEGER[] AS pred_set
+FROM t"""
+
+SETS_EXACT_CLASSWISE_SQL = "WITH " + PREDICTIONS_CTE + ", e AS (" + EXACT_PARAMS_CLASSWISE_SQL + """),
+ea AS (SELECT model_id, list(q_a ORDER BY class_id) AS qa, list(q_b ORDER BY class_id) AS qb,
+              list(gamma ORDER BY class_id) AS gm FROM e GROUP BY model_id)
+SELECT p.row_id, p.model_id, p.label,
+       list_filter(range(len(p.probs)), lambda k: 1 - p.probs[k + 1] <=
+           CASE WHEN """ + _U.format(key="'coin:0:' || p.row_id || ':' || k") + """ < ea.gm[k + 1]
+                THEN ea.qa[k + 1] ELSE ea.qb[k + 1] END)::INTEGER[] AS pred_set
+FROM predictions p JOIN ea USING (model_id) WHERE p.split = 'test'"""
+
+# Classwise sets of labelled test rows, shared by the coverage and set-size statements.
+_LABELLED_TEST_SETS = "WITH " + PREDICTIONS_CTE + ", s AS (" + PREDICTION_SETS_SQL + """),
+lab AS (SELECT s.model_id, s.pred_set, p.label FROM s JOIN predictions p USING (row_id)
+        WHERE p.split = 'test' AND p.label IS NOT NULL)"""
+
+COVERAGE_METRICS_SQL = _LABELLED_TEST_SETS + """,
+pc AS (SELECT model_id, label, count(*) AS n, sum(CASE WHEN list_contains(pred_set, label) THEN 1 ELSE 0 END) AS cov
+       FROM lab GROUP BY ALL),
+c AS (SELECT model_id, n, cov, cov / n AS cv FROM pc)
+SELECT model_id, sum(cov) / sum(n) AS marginal_cov,
+       avg(abs(cv - 0.9::DOUBLE)) AS mean_class_cov_gap,
+       avg(CASE WHEN cv < 0.9::DOUBLE THEN 0.9::DOUBLE - cv END) AS undercov_gap,
+       avg(CASE WHEN cv > 0.9::DOUBLE THEN cv - 0.9::DOUBLE END) AS overcov_gap,
+       max(abs(cv - 0.9::DOUBLE)) AS max_gap,
+       avg(CASE WHEN cv < 0.9::DOUBLE - 0.1::DOUBLE THEN 1.0 ELSE 0.0 END) AS very_undercovered
+FROM c GROUP BY model_id"""
+
+SET_SIZE_STATS_SQL = _LABELLED_TEST_SETS + """
+SELECT model_id, avg(len(pred_set)) AS mean_setsize, quantile_cont(len(pred_set), 0.25) AS setsize_q25,
+       quantile_cont(len(pred_set), 0.5) AS setsize_q50, quantile_cont(len(pred_set), 0.75) AS setsize_q75,
+       quantile_cont(len(pred_set), 0.9) AS setsize_q90
+FROM lab GROUP BY model_id"""

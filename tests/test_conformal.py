@@ -16,6 +16,11 @@ CASES = [
     (C.prediction_sets, S.PREDICTION_SETS_SQL, ["row_id"]),
     (C.argmax_predict, S.ARGMAX_PREDICT_SQL, ["row_id"]),
     (C.rank_cumsum, S.RANK_CUMSUM_SQL, ["row_id"]),
+    (C.sets_standard, S.SETS_STANDARD_SQL, ["row_id"]),
+    (C.sets_exact_standard, S.SETS_EXACT_STANDARD_SQL, ["row_id"]),
+    (C.sets_exact_classwise, S.SETS_EXACT_CLASSWISE_SQL, ["row_id"]),
+    (C.coverage_metrics_query, S.COVERAGE_METRICS_SQL, ["model_id"]),
+    (C.set_size_stats_query, S.SET_SIZE_STATS_SQL, ["model_id"]),
 ]
 
 
