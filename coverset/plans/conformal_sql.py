@@ -227,3 +227,52 @@ SELECT model_id, avg(len(pred_set)) AS mean_setsize, quantile_cont(len(pred_set)
        quantile_cont(len(pred_set), 0.5) AS setsize_q50, quantile_cont(len(pred_set), 0.75) AS setsize_q75,
        quantile_cont(len(pred_set), 0.9) AS setsize_q90
 FROM lab GROUP BY model_id"""
+
+
+def _classwise_test_sets(fallback: str) -> str:
+    """Classwise sets of labelled test rows with the given fallback for small classes:
+    'inf', 'standard' (the pooled threshold) or 'max' (the class's largest score)."""
+    fb = {"inf": "'inf'::DOUBLE", "standard": "coalesce(pq.qhat, 'inf'::DOUBLE)",
+          "max": "coalesce(xs[n], 'inf'::DOUBLE)"}[fallback]
+    return "WITH " + PREDICTIONS_CTE + ", pq AS (" + QHAT_STANDARD_SQL + """),
+g AS (SELECT model_id, label AS class_id, count(*) AS n, list_sort(list(s)) AS xs FROM cal GROUP BY ALL),
+r AS (SELECT grid.model_id, grid.class_id, coalesce(n, 0) AS n, xs,
+             ceil((coalesce(n, 0) + 1) * 0.9::DECIMAL(18,6))::BIGINT AS r FROM grid LEFT JOIN g USING (model_id, class_id)),
+q AS (SELECT r.model_id, r.class_id, CASE WHEN n = 0 OR r > n THEN """ + fb + """ ELSE xs[r] END AS qhat
+      FROM r LEFT JOIN pq USING (model_id)),
+qa AS (SELECT model_id, list(qhat ORDER BY class_id) AS qs FROM q GROUP BY model_id)
+SELECT p.row_id, p.model_id, p.label,
+       list_filter(range(len(p.probs)), lambda k: 1 - p.probs[k + 1] <= qa.qs[k + 1])::INTEGER[] AS pred_set
+FROM predictions p JOIN qa USING (model_id) WHERE p.split = 'test' AND p.label IS NOT NULL"""
+
+
+def _evaluation(sets_sql: str, method: str) -> str:
+    """Coverage and set-size metrics of the labelled rows of a sets statement."""
+    return "WITH s AS (" + sets_sql + """),
+lab AS (SELECT * FROM s WHERE label IS NOT NULL),
+pc AS (SELECT model_id, label, count(*) AS n, sum(CASE WHEN list_contains(pred_set, label) THEN 1 ELSE 0 END) AS cov
+       FROM lab GROUP BY ALL),
+c AS (SELECT model_id, n, cov, cov / n AS cv FROM pc),
+m AS (SELECT model_id, sum(cov) / sum(n) AS marginal_cov, avg(abs(cv - 0.9::DOUBLE)) AS mean_class_cov_gap,
+             avg(CASE WHEN cv < 0.9::DOUBLE THEN 0.9::DOUBLE - cv END) AS undercov_gap,
+             avg(CASE WHEN cv > 0.9::DOUBLE THEN cv - 0.9::DOUBLE END) AS overcov_gap,
+             max(abs(cv - 0.9::DOUBLE)) AS max_gap,
+             avg(CASE WHEN cv < 0.9::DOUBLE - 0.1::DOUBLE THEN 1.0 ELSE 0.0 END) AS very_undercovered
+      FROM c GROUP BY model_id),
+z AS (SELECT model_id, avg(len(pred_set)) AS mean_setsize, quantile_cont(len(pred_set), 0.25) AS setsize_q25,
+             quantile_cont(len(pred_set), 0.5) AS setsize_q50, quantile_cont(len(pred_set), 0.75) AS setsize_q75,
+             quantile_cont(len(pred_set), 0.9) AS setsize_q90
+      FROM lab GROUP BY model_id)
+SELECT model_id, '""" + method + """' AS method, marginal_cov, mean_class_cov_gap, undercov_gap, overcov_gap, max_gap,
+       very_undercovered, mean_setsize, setsize_q25, setsize_q50, setsize_q75, setsize_q90
+FROM m JOIN z USING (model_id)"""
+
+
+CONFORMAL_STANDARD_EVAL_SQL = _evaluation(SETS_STANDARD_SQL, "standard")
+
+CONFORMAL_CLASSWISE_EVAL_SQL = "\nUNION ALL\n".join(
+    "(" + _evaluation(_classwise_test_sets(fb), method) + ")"
+    for method, fb in [("classwise", "inf"), ("classwise_default_standard", "standard"), ("classwise_default_max", "max")])
+
+CONFORMAL_EXACT_EVAL_SQL = "(" + _evaluation(SETS_EXACT_STANDARD_SQL, "exact_coverage_standard") + ")\nUNION ALL\n(" + \
+    _evaluation(SETS_EXACT_CLASSWISE_SQL, "exact_coverage_classwise") + ")"

@@ -21,6 +21,9 @@ CASES = [
     (C.sets_exact_classwise, S.SETS_EXACT_CLASSWISE_SQL, ["row_id"]),
     (C.coverage_metrics_query, S.COVERAGE_METRICS_SQL, ["model_id"]),
     (C.set_size_stats_query, S.SET_SIZE_STATS_SQL, ["model_id"]),
+    (C.conformal_standard_eval, S.CONFORMAL_STANDARD_EVAL_SQL, ["model_id", "method"]),
+    (C.conformal_classwise_eval, S.CONFORMAL_CLASSWISE_EVAL_SQL, ["model_id", "method"]),
+    (C.conformal_exact_eval, S.CONFORMAL_EXACT_EVAL_SQL, ["model_id", "method"]),
 ]
 
 
