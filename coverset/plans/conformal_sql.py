@@ -276,3 +276,7 @@ CONFORMAL_CLASSWISE_EVAL_SQL = "\nUNION ALL\n".join(
 
 CONFORMAL_EXACT_EVAL_SQL = "(" + _evaluation(SETS_EXACT_STANDARD_SQL, "exact_coverage_standard") + ")\nUNION ALL\n(" + \
     _evaluation(SETS_EXACT_CLASSWISE_SQL, "exact_coverage_classwise") + ")"
+
+SITE_CLASS_DISTRIBUTION_SQL = "WITH " + PREDICTIONS_CTE + """
+SELECT site, model_id, label AS class_id, count(*) AS n, max(exported_at) AS last_export
+FROM predictions WHERE label IS NOT NULL GROUP BY ALL"""

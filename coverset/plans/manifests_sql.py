@@ -34,3 +34,6 @@ FROM m LEFT JOIN byname ON byname.fn = m.image
 LEFT JOIN bystem ON bystem.st = regexp_replace(m.image, '\.[^.]*$', '')
 LEFT JOIN cat ON cat.class_id = m.label
 WHERE coalesce(byname.p, bystem.p) IS NOT NULL"""
+
+CLASS_DICTIONARY_SQL = "WITH m AS (" + LESION_MANIFEST_PREPARE_SQL + """)
+SELECT label AS class_id, arg_min(label_name, image) AS class_name, count(*) AS n FROM m GROUP BY label"""

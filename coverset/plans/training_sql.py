@@ -121,3 +121,16 @@ m AS (SELECT run_id, epoch, split, CASE WHEN count(*) FILTER (WHERE auc IS NULL)
       FROM au GROUP BY ALL)
 SELECT base.run_id, base.epoch, base.split, base.n, base.loss, acc.accuracy, acc.macro_f1, m.macro_auc
 FROM base LEFT JOIN acc USING (run_id, epoch, split) LEFT JOIN m USING (run_id, epoch, split)"""
+
+LOSS_FOCAL_WEIGHTED_SQL = """
+WITH t AS (SELECT DISTINCT ON (feat_id) * FROM image_features WHERE split = 'train' AND label IS NOT NULL),
+pm AS (SELECT DISTINCT t.model_id, m.num_classes FROM t JOIN model_runs m USING (model_id)),
+g AS (SELECT model_id, unnest(range(num_classes)) AS class_id FROM pm),
+c AS (SELECT g.model_id, g.class_id, count(t.feat_id) AS n
+      FROM g LEFT JOIN t ON t.model_id = g.model_id AND t.label = g.class_id GROUP BY ALL),
+r AS (SELECT *, 1.0 / greatest(n, 1) AS raw FROM c),
+w AS (SELECT model_id, class_id, count(*) OVER (PARTITION BY model_id) * raw / sum(raw) OVER (PARTITION BY model_id) AS weight
+      FROM r),
+runs AS (SELECT DISTINCT run_id, model_id FROM epoch_log),""" + _LOGITS + """
+SELECT ce.snap_id, ce.run_id, ce.epoch, ce.split, w.weight * pow(1 - exp(-ce.ce), 2) * -ln(exp(-ce.ce) + 1e-8) AS loss
+FROM ce JOIN runs USING (run_id) LEFT JOIN w ON w.model_id = runs.model_id AND w.class_id = ce.label"""

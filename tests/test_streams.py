@@ -6,9 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coverset.plans import conformal, streams
+from coverset.plans.conformal_sql import SITE_CLASS_DISTRIBUTION_SQL
 from coverset.sources.predictions import predictions
 from coverset.streaming import exports
-from tests.conftest import assert_frames_equal
+from tests.conftest import assert_frames_equal, assert_same_rows
 
 
 def test_prediction_sets_stream_equals_batch(spark, sf001):
@@ -28,6 +29,11 @@ def test_ingest_restart_adds_no_duplicates(spark, sf001):
     assert q.where(F.col("reason").isNull()).count() == 0 and q.count() > 0
 
 
+def test_site_counts_match_reference_sql(spark, sf001):
+    assert_same_rows(streams.site_class_distribution_stream(spark, sf001), SITE_CLASS_DISTRIBUTION_SQL, sf001,
+                     ["site", "model_id", "class_id"])
+
+
 def test_site_counts_stream_equals_batch(spark, sf001):
     batch = exports.site_class_distribution(predictions(spark, sf001))
     assert_frames_equal(streams.site_class_distribution_stream(spark, sf001), batch, ["site", "model_id", "class_id"])
