@@ -134,3 +134,26 @@ w AS (SELECT model_id, class_id, count(*) OVER (PARTITION BY model_id) * raw / s
 runs AS (SELECT DISTINCT run_id, model_id FROM epoch_log),""" + _LOGITS + """
 SELECT ce.snap_id, ce.run_id, ce.epoch, ce.split, w.weight * pow(1 - exp(-ce.ce), 2) * -ln(exp(-ce.ce) + 1e-8) AS loss
 FROM ce JOIN runs USING (run_id) LEFT JOIN w ON w.model_id = runs.model_id AND w.class_id = ce.label"""
+
+# Conformal-aware loss settings per collection (margin weight a, set-size weight g, temperature T).
+CONFORMAL_AWARE_LOSS_SQL = "WITH " + _HISTORY + """,
+runs AS (SELECT DISTINCT run_id, model_id FROM epoch_log),
+names AS (SELECT dataset, list(class_name ORDER BY class_id) AS names
+          FROM (SELECT DISTINCT dataset, class_id, class_name FROM class_catalog) GROUP BY dataset),
+st AS (SELECT * FROM (VALUES ('foot4', 1.5, 0.15, 1.5), ('eye5', 0.6, 0.6, 1.2), ('skin8', 0.4, 0.15, 1.1))
+       AS v(dataset, a, g, t)),
+base AS (SELECT l.snap_id, l.run_id, l.epoch, l.split, l.label, list_transform(l.logits, lambda z: z::DOUBLE) AS zl,
+                st.a::DOUBLE AS a, st.g::DOUBLE AS g, st.t::DOUBLE AS t,
+                list_transform(names.names, lambda n: map_extract_value(k.thresholds, n)) AS th
+         FROM logit_snapshots l JOIN runs USING (run_id) JOIN model_runs m USING (model_id)
+         LEFT JOIN st ON st.dataset = m.dataset LEFT JOIN names ON names.dataset = m.dataset
+         LEFT JOIN k ON k.run_id = l.run_id AND k.epoch = l.epoch),
+ce AS (SELECT *, list_max(zl) + ln(list_sum(list_transform(zl, lambda z: exp(z - list_max(zl))))) - zl[label + 1] AS ce,
+              list_transform(zl, lambda z: z / t) AS zs FROM base),
+pr AS (SELECT *, list_transform(zs, lambda z: exp(z - list_max(zs))) AS ex FROM ce),
+pp AS (SELECT *, list_transform(ex, lambda v: v / list_sum(ex)) AS p FROM pr),
+lo AS (SELECT *, a * greatest(0, 1 - p[label + 1] - th[label + 1]) AS margin,
+              list_sum(list_transform(range(len(p)), lambda i: 1 / (1 + exp(-50 * (th[i + 1] - (1 - p[i + 1])))))) AS size,
+              least(1, greatest(0, (epoch - 3) / 7)) AS w
+       FROM pp)
+SELECT snap_id, run_id, epoch, split, ce + w * (margin + g * greatest(0, size - len(zl) / 2)) AS loss FROM lo"""
