@@ -70,3 +70,27 @@ c AS (SELECT {_GROUP},
 SELECT {_GROUP}, bin::INTEGER AS bin, 0.6::DOUBLE + (bin - 1) * ((1.0::DOUBLE - 0.6::DOUBLE) / 30) AS bin_low,
        coalesce(c.c, 0) / s AS avg_classes
 FROM bins LEFT JOIN c USING ({_GROUP}, bin)"""
+
+METRIC_CURVE_SQL = """
+WITH ss AS (""" + SEED_SUMMARY_SQL + """),
+j AS (SELECT ss.*, m.dataset, m.loss, m.trained_at FROM ss JOIN model_runs m USING (model_id)
+      WHERE sampling = 'random' AND score = 'RAPS'),
+n AS (SELECT *, max(trained_at) OVER (PARTITION BY dataset, loss) AS newest FROM j)
+SELECT dataset, loss, method, n_avg, mean_class_cov_gap_mean AS value, mean_class_cov_gap_se AS se,
+       mean_class_cov_gap_mean - 1.96 * mean_class_cov_gap_se AS lower,
+       mean_class_cov_gap_mean + 1.96 * mean_class_cov_gap_se AS upper
+FROM n WHERE trained_at = newest"""
+
+
+def _cell(metric: str, n: int) -> str:
+    return (f"max(CASE WHEN n_avg = {n} AND {metric}_mean IS NOT NULL THEN printf('%.1f (%.1f)', "
+            f"round_even({metric}_mean, 1), round_even({metric}_se, 1)) END)")
+
+
+RESULTS_PIVOT_SQL = """
+WITH ss AS (""" + SEED_SUMMARY_SQL + """),
+j AS (SELECT ss.*, m.dataset, m.loss FROM ss JOIN model_runs m USING (model_id)
+      WHERE sampling = 'random' AND n_avg IN (50, 100, 150))
+SELECT dataset, loss, score, method, """ + ", ".join(
+    f"{_cell('mean_class_cov_gap', n)} AS covgap_{n}, {_cell('mean_setsize', n)} AS avgsize_{n}" for n in (50, 100, 150)) + """
+FROM j GROUP BY ALL"""
