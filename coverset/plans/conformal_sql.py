@@ -280,3 +280,31 @@ CONFORMAL_EXACT_EVAL_SQL = "(" + _evaluation(SETS_EXACT_STANDARD_SQL, "exact_cov
 SITE_CLASS_DISTRIBUTION_SQL = "WITH " + PREDICTIONS_CTE + """
 SELECT site, model_id, label AS class_id, count(*) AS n, max(exported_at) AS last_export
 FROM predictions WHERE label IS NOT NULL GROUP BY ALL"""
+
+# Regularised classwise thresholds: reserve the m = min(1000, n // 2) rows with the smallest
+# U('reserve:0:<row_id>'), shrink classwise thresholds of the other rows toward the pooled one,
+# shift by the ceil(0.9 m)-th smallest reserved residual clamped to [-1, 1].
+QHAT_REGULARIZED_SQL = "WITH " + PREDICTIONS_CTE + ", d AS (" + QHAT_STANDARD_SQL + """),
+c AS (SELECT row_id, model_id, label, 1 - probs[label + 1] AS s FROM predictions WHERE split = 'val' AND label IS NOT NULL),
+o AS (SELECT c.*, row_number() OVER (PARTITION BY model_id ORDER BY """ + _U.format(key="'reserve:0:' || row_id") + """, row_id) AS rk,
+             count(*) OVER (PARTITION BY model_id) AS n FROM c),
+r AS (SELECT *, rk <= least(1000, n // 2) AS reserved FROM o),
+g AS (SELECT model_id, label AS class_id, count(*) AS nk, list_sort(list(s)) AS xs FROM r WHERE NOT reserved GROUP BY ALL),
+qk AS (SELECT grid.model_id, grid.class_id, coalesce(nk, 0) AS nk, d.qhat AS dd,
+              CASE WHEN coalesce(nk, 0) = 0 OR ceil((coalesce(nk, 0) + 1) * 0.9::DECIMAL(18,6)) > nk THEN d.qhat
+                   ELSE xs[ceil((nk + 1) * 0.9::DECIMAL(18,6))::BIGINT] END AS q
+       FROM grid LEFT JOIN g USING (model_id, class_id) JOIN d USING (model_id)),
+sh AS (SELECT model_id, class_id,
+              CASE WHEN q = dd THEN dd ELSE dd + least(1.0, 0.03::DOUBLE * greatest(nk, 1)) * (q - dd) END AS sk FROM qk),
+res AS (SELECT r.model_id, r.s - sh.sk AS e FROM r JOIN sh ON sh.model_id = r.model_id AND sh.class_id = r.label
+        WHERE r.reserved),
+m AS (SELECT model_id, count(*) AS mm, list_sort(list(e)) AS es FROM res GROUP BY model_id),
+dl AS (SELECT model_id, greatest(-1.0, least(1.0, es[ceil(mm * 0.9::DECIMAL(18,6))::BIGINT])) AS delta FROM m)
+SELECT sh.model_id, sh.class_id::INTEGER AS class_id, sh.sk + coalesce(dl.delta, 0.0) AS qhat
+FROM sh LEFT JOIN dl USING (model_id)"""
+
+CONFORMAL_REGULARIZED_EVAL_SQL = _evaluation("WITH " + PREDICTIONS_CTE + ", q AS (" + QHAT_REGULARIZED_SQL + """),
+qa AS (SELECT model_id, list(qhat ORDER BY class_id) AS qs FROM q GROUP BY model_id)
+SELECT p.row_id, p.model_id, p.label,
+       list_filter(range(len(p.probs)), lambda k: 1 - p.probs[k + 1] <= qa.qs[k + 1])::INTEGER[] AS pred_set
+FROM predictions p JOIN qa USING (model_id) WHERE p.split = 'test' AND p.label IS NOT NULL""", "regularized_classwise")

@@ -24,6 +24,8 @@ CASES = [
     (C.conformal_standard_eval, S.CONFORMAL_STANDARD_EVAL_SQL, ["model_id", "method"]),
     (C.conformal_classwise_eval, S.CONFORMAL_CLASSWISE_EVAL_SQL, ["model_id", "method"]),
     (C.conformal_exact_eval, S.CONFORMAL_EXACT_EVAL_SQL, ["model_id", "method"]),
+    (C.qhat_regularized, S.QHAT_REGULARIZED_SQL, ["model_id", "class_id"]),
+    (C.conformal_regularized_eval, S.CONFORMAL_REGULARIZED_EVAL_SQL, ["model_id", "method"]),
 ]
 
 
