@@ -94,3 +94,18 @@ j AS (SELECT ss.*, m.dataset, m.loss FROM ss JOIN model_runs m USING (model_id)
 SELECT dataset, loss, score, method, """ + ", ".join(
     f"{_cell('mean_class_cov_gap', n)} AS covgap_{n}, {_cell('mean_setsize', n)} AS avgsize_{n}" for n in (50, 100, 150)) + """
 FROM j GROUP BY ALL"""
+
+PER_SEED_REPORT_SQL = "WITH " + RELOAD_CTE + """,
+sizes AS (SELECT model_id, sampling, n_avg, score, count(*) AS rows_ FROM rr GROUP BY ALL),
+conf AS (SELECT * FROM sizes ORDER BY rows_ DESC, model_id, sampling, n_avg, score LIMIT 1),
+res AS (SELECT cur.* FROM cur JOIN conf USING (model_id, sampling, n_avg, score)),
+cls AS (SELECT method, seed, list(round_even(coverage * 100, 2) ORDER BY class_id) AS class_cov
+        FROM rr JOIN conf USING (model_id, sampling, n_avg, score) GROUP BY ALL),
+per AS (SELECT res.method, res.seed, round_even(mean_class_cov_gap * 100, 2) AS cov_gap,
+               round_even(mean_setsize, 2) AS avg_size, cls.class_cov
+        FROM res LEFT JOIN cls USING (method, seed)),
+fin AS (SELECT *, CASE WHEN isfinite(cov_gap) OR isinf(cov_gap) THEN cov_gap END AS g FROM per)
+SELECT method, seed, cov_gap, avg_size, class_cov, NULL::DOUBLE AS se_cov_gap, NULL::DOUBLE AS se_avg_size FROM per
+UNION ALL
+SELECT method, NULL, avg(g), avg(avg_size), NULL, stddev_pop(g) / sqrt(count(g)), stddev_pop(avg_size) / sqrt(count(avg_size))
+FROM fin GROUP BY method"""
