@@ -41,3 +41,22 @@ d AS (SELECT model_id, label, n, unnest(range(200)) AS draw FROM g),
 dp AS (SELECT model_id, label, draw,
               floor(""" + _u("'edraw:0:' || model_id || ':' || label || ':' || draw") + """ * n)::BIGINT AS pos FROM d)
 SELECT dp.model_id, dp.label, dp.draw::INTEGER AS draw, o.score FROM dp JOIN o USING (model_id, label, pos)"""
+
+# Each draw d of a model picks a class uniformly among the classes present (in label order),
+# then a row uniformly within it; rows of a class are indexed in U('wpos:0:<feat_id>') order,
+# draw numbers are the rows' positions in U('wdraw:0:<feat_id>') order.
+WEIGHTED_RESAMPLE_SQL = """
+WITH t AS (SELECT DISTINCT ON (feat_id) feat_id, model_id, label FROM image_features
+           WHERE split = 'train' AND label IS NOT NULL),
+ic AS (SELECT *, row_number() OVER (PARTITION BY model_id, label ORDER BY """ + _u("'wpos:0:' || feat_id") + """, feat_id) - 1
+              AS pos, count(*) OVER (PARTITION BY model_id, label) AS n FROM t),
+cl AS (SELECT model_id, list({'label': label, 'n': n} ORDER BY label) AS classes
+       FROM (SELECT DISTINCT model_id, label, n FROM ic) GROUP BY model_id),
+dr AS (SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY """ + _u("'wdraw:0:' || feat_id") + """, feat_id) - 1
+              AS draw FROM t),
+pk AS (SELECT dr.model_id, dr.draw,
+              cl.classes[floor(""" + _u("'wclass:0:' || dr.model_id || ':' || dr.draw") + """ * len(cl.classes))::BIGINT + 1] AS c,
+              """ + _u("'widx:0:' || dr.model_id || ':' || dr.draw") + """ AS u
+       FROM dr JOIN cl USING (model_id)),
+j AS (SELECT model_id, draw, c.label AS label, floor(u * c.n)::BIGINT AS pos FROM pk)
+SELECT j.model_id, j.draw::BIGINT AS draw, ic.feat_id, j.label FROM j JOIN ic USING (model_id, label, pos)"""
