@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverset.functions.arrays import ranks_and_cums
+from coverset.functions.arrays import rank_order, ranks_and_cums, ranks_and_cums_of_order
 from coverset.functions.random import keyed_uniform
 
 # The nine score names, as stored in experiment results.
@@ -84,13 +84,15 @@ def smooth_weights(counts: Column) -> Column:
 def score_inputs(name: str, probs: Column, row_id: Column, randomize: bool = True, seed: int = 0) -> dict[str, Column]:
     """The shared per-row arrays a score reads many times: ranks and running sums, and draws.
 
-    Bind them to columns once (``withColumn``) and pass the column references to
-    ``score_array``: a higher-order function re-evaluates any expression it indexes inside its
-    lambda for every element, so unbound they would be recomputed once per class.
+    Bind them to columns once, in order (``withColumn("_<name>", ...)``; ``rc`` reads the bound
+    ``_order``), and pass the column references to ``score_array``: a higher-order function
+    re-evaluates any expression it indexes inside its lambda for every element, so unbound
+    they would be recomputed once per class.
     """
     if name == "softmax":
         return {}
-    return {"rc": ranks_and_cums(probs), "u": score_uniforms(row_id, probs, randomize, seed)}
+    return {"order": rank_order(probs), "rc": ranks_and_cums_of_order(F.col("_order")),
+            "u": score_uniforms(row_id, probs, randomize, seed)}
 
 
 def score_array(name: str, probs: Column, row_id: Column, counts: Column | None = None,

@@ -33,7 +33,7 @@ def with_scores(preds: DataFrame, models: DataFrame, score: str = "softmax", ran
     bound = score_inputs(score, F.col("probs"), F.col("row_id"), randomize, seed)
     for name, col in bound.items():
         preds = preds.withColumn(f"_{name}", col)
-    refs = {name: F.col(f"_{name}") for name in bound}
+    refs = {name: F.col(f"_{name}") for name in bound if name in ("rc", "u")}
     scored = preds.withColumn("scores", score_array(score, F.col("probs"), F.col("row_id"), counts, randomize, seed,
                                                     **refs, **params))
     scored = scored.drop(*[f"_{name}" for name in bound], *(["counts"] if counts is not None else []))
