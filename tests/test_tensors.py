@@ -7,6 +7,7 @@ from coverset.operators import tensors as T
 
 
 def _images(spark, shapes):
+    # made-up images for the test: a repeating byte ramp per shape and one flat-colour image
     rows = []
     for i, (h, w) in enumerate(shapes):
         img = (np.arange(h * w * 3) % 251).astype(np.uint8).reshape(h, w, 3)
