@@ -147,3 +147,23 @@ def test_given_cluster_count_assigns_nearest_clusters(spark, sf001):
                 d = {cc: ((pts[cls][0] - mu) ** 2).sum() for cc, mu in means.items()}
                 assert d[c] <= min(d.values()) + 1e-12
     assert clustered_models > 0
+
+
+def test_approximate_embeddings_are_scores_near_the_exact_rank(spark, sf001):
+    approx = {(r["model_id"], r["class_id"]): r for r in profiling.class_embeddings_approx(spark, sf001).collect()}
+    lab = profiling.labelled(profiling.predictions(spark, sf001)).select(
+        "model_id", "label", (1.0 - F.get("probs", F.col("label"))).alias("s")).collect()
+    groups = {}
+    for r in lab:
+        groups.setdefault((r["model_id"], r["label"]), []).append(r["s"])
+    assert approx.keys() == groups.keys()
+    for key, vals in groups.items():
+        xs = sorted(vals)
+        n = len(xs)
+        assert approx[key]["n"] == n
+        for q, v in zip(profiling.EMBEDDING_LEVELS, approx[key]["embedding"]):
+            ranks = [i for i, x in enumerate(xs) if x == v]
+            assert ranks, (key, v)
+            # an actual score sits at an integer rank, so a fractional position q(n-1) of a small
+            # group is at least a fraction of a rank away from every score: allow that one rank
+            assert min(abs(i - q * (n - 1)) for i in ranks) <= 0.01 * n + 1
