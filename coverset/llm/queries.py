@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverset.llm.languages import learn_profiles, predicted_language
+from coverset.llm.near_duplicates import near_duplicates
 from coverset.llm.packing import packed
 from coverset.llm.quality import base_failed, passes, quality_figures
 from coverset.llm.sharding import rendezvous_shard, sharded
@@ -57,3 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), profiles).alias("found"))
     return found.select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by shingles of four words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text", size=4)
