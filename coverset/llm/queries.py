@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverset.llm.fingerprints import edit_fingerprints
 from coverset.llm.languages import learn_profiles, predicted_language
 from coverset.llm.near_duplicates import near_duplicates
 from coverset.llm.packing import packed
+from coverset.llm.pieces import decoded, encoded, shared_model
 from coverset.llm.quality import base_failed, passes, quality_figures
 from coverset.llm.sharding import rendezvous_shard, sharded
 from coverset.llm.token_counts import length_histogram, with_suffix_sums
 from coverset.llm.tokens import tokenizer_file
+from coverset.llm.url_filters import Rule, filter_cascade, host_of, judged, path_of
 from coverset.sources.tables import read_table
 
 SHARDS = 8
+URL_RULES = [
+    Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"),
+]
+# A page with a larger share of these characters counts as junk.
+JUNK_SYMBOLS, JUNK_SHARE = "#*$%", 0.05
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +72,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by shingles of four words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text", size=4)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited copy, with their likeness."""
+    return edit_fingerprints(read_table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by rule, else by the list of URLs that gave junk pages."""
+    pages = read_table(spark, data_dir, "pages")
+    html = F.coalesce("html", F.lit(""))
+    symbols = F.length(html) - F.length(F.translate(html, JUNK_SYMBOLS, ""))
+    keys = pages.select(
+        F.concat(host_of(F.col("url")), path_of(F.col("url"))).alias("key"),
+        (symbols > JUNK_SHARE * F.length(html)).alias("junk"))
+    return judged(pages.select("page_id", "url"), "url", URL_RULES, filter_cascade(keys, "key", "junk")).drop("url")
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """The ``n`` best segmentations of every document, and whether the best ids give its text back."""
+    documents = read_table(spark, data_dir, "documents")
+    model = shared_model(documents, tokenizer_file("piece_bpe_32k.model"))
+    found = documents.select("doc_id", "text", encoded(F.col("text"), model, n).alias("found"))
+    return found.select(
+        "doc_id", "found.*", (decoded(F.col("found.ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"))
