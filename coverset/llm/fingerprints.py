@@ -99,14 +99,14 @@ def with_next(documents: DataFrame, key: str, columns: Callable[[DataFrame, Wind
     count = len(bounds) + 1
     own = F.size(F.filter(F.lit(bounds), lambda b: F.col("_at") > b)) if bounds else F.lit(0)
     first = F.col("_at").isin([*bounds, top])
-    repeated = F.struct(((F.col("_own") + 1) % count).alias("range"), F.lit(True).alias("repeated"))
-    placed = F.struct(F.col("_own").alias("range"), F.lit(False).alias("repeated"))
+    repeated = F.struct(((F.col("_own") + 1) % count).alias("_range"), F.lit(True).alias("_repeated"))
+    placed = F.struct(F.col("_own").alias("_range"), F.lit(False).alias("_repeated"))
     dealt = (
         documents.withColumn("_at", at).withColumn("_own", own)
-        .withColumn("_in", F.explode(F.when(first, F.array(placed, repeated)).otherwise(F.array(placed)))))
-    window = Window.partitionBy("_in.range").orderBy("_in.repeated", F.desc("_at"), "_tie")
-    return columns(dealt.withColumn("_tie", F.xxhash64("text")), window).where("not _in.repeated").drop(
-        "_at", "_own", "_in", "_tie")
+        .withColumn("_in", F.explode(F.when(first, F.array(placed, repeated)).otherwise(F.array(placed))))
+        .select("*", "_in.*", F.xxhash64("text").alias("_tie")).drop("_own", "_in"))
+    window = Window.partitionBy("_range").orderBy("_repeated", F.desc("_at"), "_tie")
+    return columns(dealt, window).where("not _repeated").drop("_at", "_range", "_repeated", "_tie")
 
 
 def edit_fingerprints(documents: DataFrame, key: str, text: str) -> DataFrame:
