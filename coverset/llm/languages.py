@@ -26,6 +26,8 @@ PROFILE_LENGTH = 400
 LETTER_BITS = 17
 GRAM_BITS = 3 * LETTER_BITS
 TEXTS_AT_ONCE = 1 << (63 - GRAM_BITS)
+# Text bytes whose n-grams are sorted at a time.
+BYTES_AT_ONCE = 2 << 20
 # Distinct n-grams that a training task gathers before it passes their counts on.
 HELD_GRAMS = 1 << 20
 UNKNOWN = "und"
@@ -102,7 +104,7 @@ def learn_profiles(labelled: DataFrame, text: str, language: str, length: int =
             for name in pc.unique(batch.column(1)).to_pylist():
                 own = as_text(batch.column(0).filter(pc.equal(batch.column(1), name)))
                 grams, counts = held.setdefault(name, ([], []))
-                for a, b in slices(own, max_rows=TEXTS_AT_ONCE):
+                for a, b in slices(own, BYTES_AT_ONCE, TEXTS_AT_ONCE):
                     _, found, n = counted_grams(own[a:b])
                     for have, new in zip((grams, counts), summed([found], [n])):
                         have.append(new)
@@ -161,7 +163,7 @@ def predicted_language(text: Column, profiles: Profiles) -> Column:
 
     def predict(texts: pa.Array) -> pa.Array:
         texts = as_text(texts)
-        found = [nearest_languages(texts[a:b], profiles) for a, b in slices(texts, max_rows=TEXTS_AT_ONCE)]
+        found = [nearest_languages(texts[a:b], profiles) for a, b in slices(texts, BYTES_AT_ONCE, TEXTS_AT_ONCE)]
         best = np.concatenate([np.zeros(0, np.int64), *(x[0] for x in found)]).astype(np.int64)
         return pa.StructArray.from_arrays(
             [pa.array(names[best], pa.string()), pa.array(np.concatenate([np.zeros(0), *(x[1] for x in found)]))],
