@@ -11,6 +11,7 @@ of the corpus, the answer is exact for each of them, and pages are judged where
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverset.llm.batches import mixed
 from coverset.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,40 +58,60 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 @dataclass
 class Level:
-    """One Bloom filter: ``words`` hold its bits, ``hashes`` are set for each key."""
+    """One Bloom filter: ``words`` hold its bits, ``hashes`` are set for each key.
 
+    Every level hashes keys anew by its ``number``, so a key mistaken by one is rarely mistaken by
+    the next.
+    """
+
+    number: int
     words: np.ndarray
     hashes: int
 
+    def bits(self, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+        """The place of each key's bit, for one hash after another."""
+        first, step = mixed(a + np.uint64(self.number)), mixed(b + np.uint64(self.number))
+        for i in range(self.hashes):
+            yield (first + np.uint64(i) * step) % np.uint64(64 * len(self.words))
+
     def has(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        size = np.uint64(64 * len(self.words))
         out = np.ones(len(a), dtype=bool)
-        for i in range(self.hashes):
-            bit = (a + np.uint64(i) * b) % size
+        for bit in self.bits(a, b):
             out &= (self.words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
         return out
 
 
 def key_hashes(key: Column) -> tuple[Column, Column]:
-    """Two positive hashes of a key, from which all bit positions follow without overflow."""
-    return F.shiftrightunsigned(F.xxhash64(key), 2), F.shiftrightunsigned(F.xxhash64(key, F.lit(1)), 33) * 2 + 1
+    """Two hashes of a key, from which all bit places follow."""
+    return F.xxhash64(key), F.xxhash64(key, F.lit(1))
 
 
-def bloom_level(keys: DataFrame, count: int, mistakes: float, max_bytes: int) -> Level:
+def unsigned(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+
+def bloom_level(number: int, keys: DataFrame, count: int, mistakes: float, max_bytes: int) -> Level:
     """A filter for ``count`` keys (a, b) that lets through a share of ``mistakes`` of all others.
 
     Tasks combine their bits, and the filter itself is all that reaches the driver.
     """
-    hashes = max(1, round(-math.log2(mistakes)))
     words = max(1, math.ceil(count * -math.log(mistakes) / math.log(2) ** 2 / 64))
     if 8 * words > max_bytes:
         raise ValueError(f"a filter for {count} keys takes {8 * words} bytes; max_bytes is {max_bytes}")
-    places = F.explode(F.array(*[F.pmod(F.col("a") + i * F.col("b"), F.lit(64 * words)) for i in range(hashes)]))
-    bits = keys.select(places.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits")).toPandas()
-    out = np.zeros(words, dtype=np.uint64)
-    out[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return Level(out, hashes)
+    level = Level(number, np.zeros(words, dtype=np.uint64), max(1, round(-math.log2(mistakes))))
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.unique(np.concatenate([*level.bits(unsigned(batch.column(0)), unsigned(batch.column(1)))]))
+            word, starts = np.unique(bits >> np.uint64(6), return_index=True)
+            values = np.uint64(1) << (bits & np.uint64(63))
+            yield pa.record_batch({"word": pa.array(word.astype(np.int64)), "bits": pa.array(
+                (np.bitwise_or.reduceat(values, starts) if len(starts) else values).view(np.int64))})
+
+    found = keys.select("a", "b").mapInArrow(set_bits, "word long, bits long").groupBy("word").agg(
+        F.bit_or("bits").alias("bits")).toPandas()
+    level.words[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    return level
 
 
 @dataclass
@@ -110,10 +132,8 @@ def in_cascade(spark, cascade: Cascade, a: Column, b: Column) -> Column:
     shared = spark.sparkContext.broadcast(cascade)
 
     def lists(first: pa.Array, second: pa.Array) -> pa.Array:
-        a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for x in (first, second))
-        return pa.array(shared.value.lists(a, b))
+        return pa.array(shared.value.lists(unsigned(first), unsigned(second)))
 
-    lists.__annotations__ = {"first": pa.Array, "second": pa.Array, "return": pa.Array}
     return F.arrow_udf(lists, "boolean")(a, b)
 
 
@@ -134,7 +154,7 @@ def filter_cascade(keys: DataFrame, key: str, listed: str, max_bytes: int = 256
     mistakes = min(0.5, max(math.sqrt(0.5) * count / others, 1e-6)) if others else 0.5
     levels: list[Level] = []
     while count:
-        levels.append(bloom_level(inside, count, mistakes, max_bytes))
+        levels.append(bloom_level(len(levels), inside, count, mistakes, max_bytes))
         passed = in_cascade(spark, Cascade(levels[-1:]), F.col("a"), F.col("b"))
         inside, outside = materialize(outside.where(passed)), inside
         count, mistakes = inside.count(), LATER_MISTAKES
