@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes that one round of array operations holds at a time.  A longer text is a round of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def as_text(texts: pa.Array) -> pa.Array:
