@@ -66,7 +66,9 @@ def renumber(labels: np.ndarray, class_ids: np.ndarray) -> np.ndarray:
 
 
 def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
-    """Mean Euclidean silhouette; 0 for members of single-point clusters."""
+    """Mean Euclidean silhouette; 0 for members of single-point clusters and for a single cluster."""
+    if len(set(labels)) < 2:
+        return 0.0
     d = np.sqrt(((points[:, None, :] - points[None]) ** 2).sum(-1))
     s = np.zeros(len(points))
     for i in range(len(points)):
@@ -87,6 +89,7 @@ def assign_clusters(embedded: DataFrame, keys: list[str]) -> DataFrame:
                        + ["class_id int", "cluster_id int"])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("class_id", ignore_index=True)  # the seeded starts depend on the order
         out = pdf[keys + ["class_id"]].copy()
         out["cluster_id"] = -1
         use = pdf["clustered"].fillna(False).astype(bool).to_numpy()

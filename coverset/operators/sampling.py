@@ -27,8 +27,9 @@ def quota_split(rows: DataFrame, keys: list[str], quota: Column, purpose: str, s
     q = quota.cast("bigint")
     short = F.raise_error(F.concat(F.lit(f"{what} has fewer rows than its quota: "),
                                    F.concat_ws(",", *[F.col(k).cast("string") for k in keys])))
-    flag = F.when(F.col("_n") < q, short.cast("boolean")).otherwise(F.col("_pos") < q)
-    return pos.withColumn("in_sample", flag).drop("_pos", "_n")
+    # As a filter, the check also runs under actions that read no column, such as a count.
+    checked = pos.where(F.when(F.col("_n") < q, short.cast("boolean")).otherwise(F.lit(True)))
+    return checked.withColumn("in_sample", F.col("_pos") < q).drop("_pos", "_n")
 
 
 def largest_remainder(counts: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:

@@ -86,24 +86,22 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.select("row_id", "model_id", "label", (1.0 - F.get("probs", F.col("label"))).alias("true_score"))
 
 
-def _fillable_samples(rows: DataFrame, keys: list[str], models: DataFrame, n_avg: Column, seed: Column) -> DataFrame:
-    """Rows of exact n_avg * K random samples per (keys...); groups that cannot fill a sample
-    are left out rather than failing."""
+def _samples(rows: DataFrame, keys: list[str], models: DataFrame, n_avg: Column, seed: Column) -> DataFrame:
+    """Rows of random samples of min(n_avg * K, N) rows per (keys...), N being the group's rows."""
     k = dimension(models.select("model_id", "num_classes"))
     r = rows.join(k, MODEL).withColumn("_quota", n_avg * F.col("num_classes"))
-    sizes = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.first("_quota").alias("_q"))
-    r = r.join(sizes.where(F.col("_rows") >= F.col("_q")).select(*keys), keys, "left_semi")
-    return quota_split(r, keys, F.col("_quota"), "cal", seed, "row_id").where("in_sample").drop("in_sample", "_quota")
+    quota = F.least(F.col("_quota"), F.col("_n"))
+    return quota_split(r, keys, quota, "cal", seed, "row_id").where("in_sample").drop("in_sample", "_quota")
 
 
 def embedding_stability(spark: SparkSession, data_dir: str, n_avg: int = 100, trials: int = STABILITY_TRIALS) -> DataFrame:
     """Spread of class embeddings over repeated random calibration samples (trial t, seed t).
 
-    Models whose labelled rows cannot fill an n_avg * K sample are left out.
+    A model with fewer than n_avg * K labelled rows has all of them in every trial.
     """
     models, _ = models_and_grid(spark, data_dir)
     rows = _labelled_scores(spark, data_dir).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-    sample = _fillable_samples(rows, ["trial", "model_id"], models, F.lit(n_avg), F.col("trial"))
+    sample = _samples(rows, ["trial", "model_id"], models, F.lit(n_avg), F.col("trial"))
     emb = embed_classes(sample, ["trial", "model_id"])
     per_dim = emb.select("trial", "model_id", "class_id", F.posexplode("embedding").alias("dim", "v"))
     g = per_dim.groupBy("model_id", "class_id", "dim").agg(F.stddev_pop("v").alias("sd"), F.countDistinct("trial").alias("_t"))
@@ -117,13 +115,12 @@ def clustering_feasibility(spark: SparkSession, data_dir: str, sizes: list[int]
                            alpha: float = ALPHA) -> DataFrame:
     """For each calibration size, the automatic heuristic's cluster count on a random sample.
 
-    Models whose labelled rows cannot fill an n_avg * K sample at a size are left out there.
+    A model with fewer than n_avg * K labelled rows at a size is judged by all of them.
     """
     models, grid = models_and_grid(spark, data_dir)
     rows = _labelled_scores(spark, data_dir).withColumn("n_avg", F.explode(F.array(*[F.lit(n) for n in sizes])))
-    sample = _fillable_samples(rows, ["n_avg", "model_id"], models, F.col("n_avg"), F.lit(0))
-    present = sample.select("n_avg", "model_id").distinct()
-    g = dimension(grid).join(present, MODEL)
+    sample = _samples(rows, ["n_avg", "model_id"], models, F.col("n_avg"), F.lit(0))
+    g = dimension(grid).withColumn("n_avg", F.explode(F.array(*[F.lit(n) for n in sizes])))
     counts = profile.class_counts(sample, ["n_avg", "model_id"], g)
     p = clustering_params_from_counts(counts, ["n_avg", "model_id"], alpha)
     return p.select("model_id", F.col("n_avg").cast("int").alias("n_avg"), "n_min", "num_clusters", "clustering_skipped")

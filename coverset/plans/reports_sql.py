@@ -83,14 +83,15 @@ FROM n WHERE trained_at = newest"""
 
 
 def _cell(metric: str, n: int) -> str:
-    return (f"max(CASE WHEN n_avg = {n} AND {metric}_mean IS NOT NULL THEN printf('%.1f (%.1f)', "
+    return (f"max(CASE WHEN n_avg = {n} AND latest AND {metric}_mean IS NOT NULL THEN printf('%.1f (%.1f)', "
             f"round_even({metric}_mean, 1), round_even({metric}_se, 1)) END)")
 
 
 RESULTS_PIVOT_SQL = """
 WITH ss AS (""" + SEED_SUMMARY_SQL + """),
-j AS (SELECT ss.*, m.dataset, m.loss FROM ss JOIN model_runs m USING (model_id)
-      WHERE sampling = 'random' AND n_avg IN (50, 100, 150))
+j AS (SELECT ss.*, m.dataset, m.loss,
+             row_number() OVER (PARTITION BY dataset, loss, score, method, n_avg ORDER BY trained_at DESC, model_id DESC) = 1 AS latest
+      FROM ss JOIN model_runs m USING (model_id) WHERE sampling = 'random')
 SELECT dataset, loss, score, method, """ + ", ".join(
     f"{_cell('mean_class_cov_gap', n)} AS covgap_{n}, {_cell('mean_setsize', n)} AS avgsize_{n}" for n in (50, 100, 150)) + """
 FROM j GROUP BY ALL"""

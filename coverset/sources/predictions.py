@@ -24,7 +24,7 @@ SUM_TOLERANCE = 1e-3
 
 def rejection_reason(probs: Column, label: Column, split: Column, k: Column) -> Column:
     """Why a row is invalid, or null for a valid row."""
-    bad_value = F.exists(probs, lambda x: F.isnan(x) | (x < 0) | (x > 1))
+    bad_value = F.exists(probs, lambda x: x.isNull() | F.isnan(x) | (x < 0) | (x > 1))
     labelled = split != F.lit("unlabeled")
     return (
         F.when(k.isNull(), F.lit("unknown_model"))
@@ -72,7 +72,7 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder; every query of the session then reads those rows, as downstream jobs read the
     table the ingest job writes.
     """
-    key = (id(spark.sparkContext), os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
            file_version(spark, os.path.join(data_dir, "softmax_exports.parquet")),
            file_version(spark, os.path.join(data_dir, "model_runs.parquet")))
     cached = _MATERIALIZED.get(key)
