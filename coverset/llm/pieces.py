@@ -29,6 +29,7 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # What an unknown character costs beyond the least likely piece.
 UNKNOWN_COST = 10.0
+NEVER = float("-inf")
 # Distinct words that a task process remembers.
 HELD_WORDS = 1 << 18
 
@@ -48,8 +49,8 @@ class PieceLattice:
         self.byte_ids = {b: m.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
         self.byte_of = {i: bytes([b]) for b, i in self.byte_ids.items() if m.is_byte(i)}
         self.unknown = min(score for score, _ in self.pieces.values() if score > -1e8) - UNKNOWN_COST
-        # Every start of a piece, so that a search along a word can end early.
-        self.starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        # Every start of a piece, so that a search along a word can end early; () if it is no piece itself.
+        self.starts = {p[:n]: self.pieces.get(p[:n], ()) for p in self.pieces for n in range(1, len(p) + 1)}
         self.best_of: dict[str, tuple[float, tuple[int, ...], float]] = {}
 
     def edges(self, word: str) -> list[list[tuple[int, float, int]]]:
@@ -110,25 +111,41 @@ class PieceLattice:
         """
         known = self.best_of.get(word)
         if known is None:
-            incoming = self.edges(word)
-            best = self.forward(incoming)
-            node, path, loss = len(word), [], float("inf")
-            while node:
-                chosen = None
-                for edge in incoming[node]:
-                    less = best[node] - best[edge[0]] - edge[1]
-                    if chosen is None and less <= 0:
-                        chosen = edge
-                    elif less < loss:
-                        loss = less
-                path.append((chosen[0], node, chosen[2]))
-                node = chosen[0]
-            known = best[-1], self.ids(word, path[::-1]), loss
+            known = self.viterbi(word)
             if len(self.best_of) >= HELD_WORDS:
                 self.best_of.clear()
             self.best_of[word] = known
         return known
 
+    def viterbi(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """What ``best`` remembers: one pass keeps the best and second-best way into every node."""
+        n, known = len(word), self.starts.get
+        best, second, edge = [0.0] + [NEVER] * n, [NEVER] * (n + 1), [(0, 0, 0)] * (n + 1)
+        for i in range(n):
+            here = best[i]
+            for j in range(i + 1, n + 1):
+                piece = known(word[i:j])
+                if piece is None:
+                    break
+                if piece:
+                    score = here + piece[0]
+                    if score > best[j]:
+                        best[j], second[j], edge[j] = score, best[j], (i, j, piece[1])
+                    elif score > second[j]:
+                        second[j] = score
+            if word[i] not in self.pieces:
+                score, j = here + self.unknown, i + 1
+                if score > best[j]:
+                    best[j], second[j], edge[j] = score, best[j], (i, j, -1)
+                elif score > second[j]:
+                    second[j] = score
+        node, path, loss = n, [], float("inf")
+        while node:
+            loss = min(loss, best[node] - second[node])
+            path.append(edge[node])
+            node = edge[node][0]
+        return best[n], self.ids(word, path[::-1]), loss
+
     def encode(self, text: str, n: int) -> tuple[list[int], list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
         """The best ids of a text, and its ``n`` best segmentations as changes to them.
 
