@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverset.llm.batches import as_text, mixed, slices
-from coverset.llm.tokens import encoder, shared_tokenizer
+from coverset.llm.tokens import ENCODED_BYTES, encoder, shared_tokenizer
 from coverset.session import shared_dir
 
 DIMENSIONS = 3
@@ -80,7 +80,7 @@ def encoded_documents(documents: DataFrame, key: str, text: str, tokenizer: str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = as_text(batch.column(1))
-            for a, b in slices(texts):
+            for a, b in slices(texts, ENCODED_BYTES):
                 ids, offsets = encoder(spec.value).encode(texts[a:b])
                 n = b - a
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")

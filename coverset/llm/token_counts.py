@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverset.llm.batches import as_text, slices
-from coverset.llm.tokens import encoder, shared_tokenizer
+from coverset.llm.tokens import ENCODED_BYTES, encoder, shared_tokenizer
 
 
 def token_count(df: DataFrame, text: str, tokenizer: str) -> Column:
@@ -24,7 +24,7 @@ def token_count(df: DataFrame, text: str, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         texts = as_text(texts)
         encode = encoder(spec.value)
-        parts = [encode.lengths(texts[a:b]) for a, b in slices(texts)]
+        parts = [encode.lengths(texts[a:b]) for a, b in slices(texts, ENCODED_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
 
     return count(F.col(text))
