@@ -47,9 +47,6 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         parts = [i for w in PROBE.split() for i in self._encoded([w])[0]]
         self.by_words = parts == self._encoded([PROBE])[0].tolist()
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -59,16 +56,21 @@ class TextEncoder:
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum())), sizes
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        """Where ``sizes`` has each word; new words are encoded and remembered."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > HELD_WORDS:
-            self._forget()
-            new = words
+    def _numbered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of many words in a row, their sizes, which of those each of ``words`` is).
+
+        New words are encoded, and remembered until ``HELD_WORDS`` are; frequent words come early.
+        """
+        numbers = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
+        missing = np.flatnonzero(numbers < 0)
+        new = [words[i] for i in missing]
+        numbers[missing] = len(self.sizes) + np.arange(len(new))
         ids, sizes = self._encoded(new)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        ids, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        if len(sizes) <= HELD_WORDS:
+            self.known.update(zip(new, numbers[missing].tolist()))
+            self.ids, self.sizes = ids, sizes
+        return ids, sizes, numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, offsets of each text in them)."""
@@ -76,16 +78,17 @@ class TextEncoder:
             ids, sizes = self._encoded(texts.to_pylist())
             return ids, np.concatenate([[0], np.cumsum(sizes)])
         words = words_of(texts)
-        numbers = self._numbers(words.vocabulary.to_pylist())[words.codes]
-        sizes = self.sizes[numbers]
+        ids, each, numbers = self._numbered(words.vocabulary.to_pylist())
+        numbers = numbers[words.codes]
+        sizes = each[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        starts = (np.cumsum(self.sizes) - self.sizes)[numbers]
-        return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.offsets]
+        starts = (np.cumsum(each) - each)[numbers]
+        return ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.offsets]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         if not self.by_words:
             return self._encoded(texts.to_pylist())[1]
         words = words_of(texts)
-        numbers = self._numbers(words.vocabulary.to_pylist())
-        return segment_sums(self.sizes[numbers][words.codes], words.offsets)
+        _, each, numbers = self._numbered(words.vocabulary.to_pylist())
+        return segment_sums(each[numbers][words.codes], words.offsets)
