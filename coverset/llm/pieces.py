@@ -112,9 +112,8 @@ class PieceLattice:
         known = self.best_of.get(word)
         if known is None:
             known = self.viterbi(word)
-            if len(self.best_of) >= HELD_WORDS:
-                self.best_of.clear()
-            self.best_of[word] = known
+            if len(self.best_of) < HELD_WORDS:  # frequent words come early
+                self.best_of[word] = known
         return known
 
     def viterbi(self, word: str) -> tuple[float, tuple[int, ...], float]:
