@@ -15,15 +15,19 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverset.llm.batches import as_text
+from coverset.llm.batches import as_text, slices
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -31,9 +35,38 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 UNKNOWN_COST = 10.0
 NEVER = float("-inf")
 # Distinct words that a task process remembers.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 19
+# Text bytes to segment at a time: the more, the fewer words are looked up again.
+ENCODED_BYTES = 8 << 20
 
 Segmentation = tuple[float, tuple[int, ...]]
+# A text's segmentation: its score, and (start, length, ids) of its changes to the best ids.
+Way = tuple[float, Sequence[tuple[int, int, tuple[int, ...]]]]
+
+
+@dataclass
+class Segmented:
+    """Best segmentations of words: their ids in a row, and per word the number of ids, score and loss."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    scores: np.ndarray
+    losses: np.ndarray
+
+    def joined(self, more: list[tuple[float, tuple[int, ...], float]]) -> Segmented:
+        """These words followed by others, each (score, ids, loss)."""
+        ids = np.fromiter(chain.from_iterable(m[1] for m in more), np.int32)
+        return Segmented(
+            np.concatenate([self.ids, ids]), np.concatenate([self.sizes, np.array([len(m[1]) for m in more], np.int64)]),
+            np.concatenate([self.scores, [m[0] for m in more]]), np.concatenate([self.losses, [m[2] for m in more]]))
+
+
+def least(values: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the ``n`` smallest finite values, the earlier of equal ones first."""
+    found = np.flatnonzero(values < np.inf)
+    if len(found) > n > 0:
+        found = found[values[found] <= np.partition(values[found], n - 1)[n - 1]]
+    return found[np.argsort(values[found], kind="stable")[:n]]
 
 
 class PieceLattice:
@@ -45,13 +78,18 @@ class PieceLattice:
         self.pieces = {m.id_to_piece(i): (m.get_score(i), i) for i in usable}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that join words")
-        self.text_of = [" " if m.is_unknown(i) else m.id_to_piece(i) for i in range(m.get_piece_size())]
         self.byte_ids = {b: m.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
-        self.byte_of = {i: bytes([b]) for b, i in self.byte_ids.items() if m.is_byte(i)}
+        spelled = [b" " if m.is_unknown(i) else m.id_to_piece(i).encode() for i in range(m.get_piece_size())]
+        for b, i in self.byte_ids.items():
+            if m.is_byte(i):
+                spelled[i] = bytes([b])
+        self.bytes_of = pa.array(spelled, pa.large_binary())
         self.unknown = min(score for score, _ in self.pieces.values() if score > -1e8) - UNKNOWN_COST
         # Every start of a piece, so that a search along a word can end early; () if it is no piece itself.
         self.starts = {p[:n]: self.pieces.get(p[:n], ()) for p in self.pieces for n in range(1, len(p) + 1)}
-        self.best_of: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.known: dict[str, int] = {}
+        self.held = Segmented(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+        self.others: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
 
     def edges(self, word: str) -> list[list[tuple[int, float, int]]]:
         """For each node, its incoming edges: (node before, score, piece; -1 for an unknown character)."""
@@ -104,20 +142,12 @@ class PieceLattice:
                 entered += 1
         return found
 
-    def best(self, word: str) -> tuple[float, tuple[int, ...], float]:
+    def viterbi(self, word: str) -> tuple[float, tuple[int, ...], float]:
         """(score, ids, loss) of a word: ``loss`` is what its second-best segmentation scores less.
 
-        The second-best path leaves the best one at a single edge into one of its nodes.
+        The second-best path leaves the best one at a single edge into one of its nodes, so one pass
+        keeps the best and second-best way into every node.
         """
-        known = self.best_of.get(word)
-        if known is None:
-            known = self.viterbi(word)
-            if len(self.best_of) < HELD_WORDS:  # frequent words come early
-                self.best_of[word] = known
-        return known
-
-    def viterbi(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        """What ``best`` remembers: one pass keeps the best and second-best way into every node."""
         n, known = len(word), self.starts.get
         best, second, edge = [0.0] + [NEVER] * n, [NEVER] * (n + 1), [(0, 0, 0)] * (n + 1)
         for i in range(n):
@@ -145,31 +175,83 @@ class PieceLattice:
             node = edge[node][0]
         return best[n], self.ids(word, path[::-1]), loss
 
-    def encode(self, text: str, n: int) -> tuple[list[int], list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
-        """The best ids of a text, and its ``n`` best segmentations as changes to them.
+    def numbered(self, words: list[str]) -> tuple[np.ndarray, Segmented]:
+        """(which of the segmented words each of ``words`` is, those words).
+
+        New words are segmented, and remembered until ``HELD_WORDS`` are; frequent words come early.
+        """
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        numbers = np.array([self.known.get(w, -1) for w in distinct], dtype=np.int64)
+        missing = np.flatnonzero(numbers < 0)
+        numbers[missing] = len(self.held.scores) + np.arange(len(missing))
+        found = self.held.joined([self.viterbi(distinct[i]) for i in missing])
+        if len(found.scores) <= HELD_WORDS:
+            self.known.update((distinct[i], int(numbers[i])) for i in missing)
+            self.held = found
+        return numbers[coded.indices.to_numpy(zero_copy_only=False)], found
+
+    def alternatives(self, word: str, score: float, ids: tuple[int, ...], n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """(loss, ids) of up to ``n`` best segmentations of a word other than its best one."""
+        key = word, n
+        others = self.others.get(key)
+        if others is None:
+            others = [(score - s, changed) for s, changed in self.n_best(word, n) if changed != ids]
+            if len(self.others) < HELD_WORDS:
+                self.others[key] = others
+        return others
+
+    def encode_all(self, texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray, list[list[Way]]]:
+        """(best ids of all texts in a row, offsets of each text in them, ``n`` best segmentations of each).
 
         Each segmentation is (score, changes); a change (start, length, ids) replaces that many of
-        the best ids from ``start`` on.  The first has no changes.
+        the text's best ids from ``start`` on.  The first has no changes.
         """
-        words = WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        best = [self.best(w) for w in words]
-        ids = [i for b in best for i in b[1]]
-        total = sum(b[0] for b in best)
-        # Only the words that lose least can differ in the n best segmentations.
-        least = heapq.nsmallest(n - 1, (i for i, b in enumerate(best) if b[2] < float("inf")), key=lambda i: best[i][2])
-        combined: list[tuple[float, tuple]] = [(0.0, ())]
-        for i in sorted(least):
-            start = sum(len(b[1]) for b in best[:i])
-            others = [(best[i][0] - score, (start, len(best[i][1]), changed))
-                      for score, changed in self.n_best(words[i], n) if changed != best[i][1]]
-            joined = combined + [(a + b, (*changes, change)) for a, changes in combined for b, change in others]
-            combined = heapq.nsmallest(n, joined, key=lambda x: x[0])
-        return ids, [(total - loss, list(changes)) for loss, changes in combined]
-
-    def decode(self, ids) -> str:
+        parts = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        bounds = np.cumsum([0, *map(len, parts)])
+        words = list(chain.from_iterable(parts))
+        numbers, found = self.numbered(words)
+        sizes, losses = found.sizes[numbers], found.losses[numbers]
+        starts = (np.cumsum(found.sizes) - found.sizes)[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = found.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        totals = np.bincount(owners, found.scores[numbers], minlength=len(texts))
+        ways = []
+        for total, first, last in zip(totals.tolist(), bounds[:-1], bounds[1:]):
+            combined: list[Way] = [(0.0, ())]
+            # Only the words that lose least can differ in the n best segmentations.
+            for i in np.sort(first + least(losses[first:last], n - 1)):
+                best = tuple(ids[ends[i]:ends[i + 1]].tolist())
+                change = int(ends[i] - ends[first]), len(best)
+                joined = combined + [
+                    (a + b, (*changes, (*change, changed))) for a, changes in combined
+                    for b, changed in self.alternatives(words[i], float(found.scores[numbers[i]]), best, n)]
+                combined = heapq.nsmallest(n, joined, key=lambda x: x[0])
+            ways.append([(total - loss, list(changes)) for loss, changes in combined])
+        return ids, ends[bounds], ways
+
+    def encode(self, text: str, n: int) -> tuple[list[int], list[Way]]:
+        """The best ids of one text and its ``n`` best segmentations, as ``encode_all`` gives them."""
+        ids, _, ways = self.encode_all([text], n)
+        return ids.tolist(), ways[0]
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; null for null."""
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64())
+        spelled = pa.LargeListArray.from_arrays(offsets, self.bytes_of.take(lists.flatten()))
+        joined = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:  # bytes that are no UTF-8 become replacement characters
+            texts = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.large_string())
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, SPACE, " "), r"\A ", "")
+        return pc.if_else(lists.is_valid(), texts, None)
+
+    def decode(self, ids: list[int]) -> str:
         """The text of some ids."""
-        out = b"".join(self.byte_of.get(i) or self.text_of[i].encode() for i in ids)
-        return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @lru_cache(maxsize=1)
@@ -196,16 +278,17 @@ def encoded(text: Column, model, n: int) -> Column:
     kind = pa.list_(pa.struct({"score": pa.float64(), "changes": pa.list_(change)}))
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = lattice(model.value)
-        sizes, ids, found = [0], [], []
-        for t in as_text(texts):
-            best, ways = pieces.encode(t.as_py(), n)
-            ids.append(np.array(best, dtype=np.int32))
-            sizes.append(len(best))
-            found.append([{"score": s, "changes": [{"start": a, "length": b, "ids": c} for a, b, c in changes]} for s, changes in ways])
-        flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
+        pieces, texts = lattice(model.value), as_text(texts)
+        sizes, ids, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], []
+        for start, stop in slices(texts, ENCODED_BYTES):
+            best, offsets, ways = pieces.encode_all(texts[start:stop].to_pylist(), n)
+            ids.append(best)
+            sizes.append(np.diff(offsets))
+            found += [[{"score": s, "changes": [{"start": a, "length": b, "ids": c} for a, b, c in changes]}
+                       for s, changes in w] for w in ways]
+        offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
         return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), flat), pa.array(found, kind)],
+            [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))), pa.array(found, kind)],
             names=["ids", "segmentations"])
 
     return F.arrow_udf(encode, ENCODED)(text)
@@ -214,7 +297,6 @@ def encoded(text: Column, model, n: int) -> Column:
 def decoded(ids: Column, model) -> Column:
     """The text of each list of ids; null for null."""
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = lattice(model.value)
-        return pa.array([None if x is None else pieces.decode(x) for x in lists.to_pylist()], pa.string())
+        return lattice(model.value).decode_all(lists).cast(pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
