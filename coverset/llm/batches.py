@@ -25,12 +25,17 @@ def as_text(texts: pa.Array) -> pa.Array:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
     """(start, stop) row ranges that together cover ``texts``, each of about ``max_bytes`` at most."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
+    return ranges(pc.binary_length(texts).to_numpy(zero_copy_only=False), max_bytes, max_rows)
+
+
+def ranges(sizes: np.ndarray, most: int, max_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """(start, stop) ranges that together cover ``sizes``, each with a sum of ``most`` at most or of one size."""
+    ends = np.cumsum(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = int(np.searchsorted(ends, before + max_bytes, side="right"))
-        stop = min(max(stop, start + 1), start + max_rows, len(texts))
+        stop = int(np.searchsorted(ends, before + most, side="right"))
+        stop = min(max(stop, start + 1), start + max_rows, len(ends))
         yield start, stop
         start = stop
 

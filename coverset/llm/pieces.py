@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverset.llm.batches import as_text, slices
+from coverset.llm.batches import as_text, ranges, slices
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -35,9 +35,9 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 UNKNOWN_COST = 10.0
 NEVER = float("-inf")
 # Distinct words that a task process remembers.
-HELD_WORDS = 1 << 19
-# Text bytes to segment at a time: the more, the fewer words are looked up again.
-ENCODED_BYTES = 8 << 20
+HELD_WORDS = 1 << 18
+# Ids to decode at a time.
+DECODED_IDS = 1 << 19
 
 Segmentation = tuple[float, tuple[int, ...]]
 # A text's segmentation: its score, and (start, length, ids) of its changes to the best ids.
@@ -280,7 +280,7 @@ def encoded(text: Column, model, n: int) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         pieces, texts = lattice(model.value), as_text(texts)
         sizes, ids, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], []
-        for start, stop in slices(texts, ENCODED_BYTES):
+        for start, stop in slices(texts):
             best, offsets, ways = pieces.encode_all(texts[start:stop].to_pylist(), n)
             ids.append(best)
             sizes.append(np.diff(offsets))
@@ -297,6 +297,9 @@ def encoded(text: Column, model, n: int) -> Column:
 def decoded(ids: Column, model) -> Column:
     """The text of each list of ids; null for null."""
     def decode(lists: pa.Array) -> pa.Array:
-        return lattice(model.value).decode_all(lists).cast(pa.string())
+        pieces, sizes = lattice(model.value), pc.fill_null(pc.list_value_length(lists), 0)
+        parts = ranges(sizes.to_numpy(zero_copy_only=False), DECODED_IDS)
+        return pa.concat_arrays([pa.array([], pa.string()), *(
+            pieces.decode_all(lists[start:stop]).cast(pa.string()) for start, stop in parts)])
 
     return F.arrow_udf(decode, "string")(ids)
