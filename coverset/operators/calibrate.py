@@ -17,6 +17,7 @@ from coverset.functions.random import keyed_uniform
 from coverset.operators.order_stats import (
     conformal_rank, fill_groups, in_range, interpolated, level_position, one_minus, order_statistics,
 )
+from coverset.sources.tables import dimension
 
 INF = float("inf")
 
@@ -62,7 +63,7 @@ def qhat_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, label: str
         fb = F.lit(INF)
     elif fallback == "standard":
         pooled = pooled if pooled is not None else qhat_standard(cal, keys, score, alpha, grid.select(*keys).distinct())
-        got = got.join(F.broadcast(pooled.select(*keys, F.col("qhat").alias("_fb"))), keys, "left")
+        got = got.join(dimension(pooled.select(*keys, F.col("qhat").alias("_fb"))), keys, "left")
         fb = _inf_if_null(F.col("_fb"))
     elif fallback == "max":
         fb = _inf_if_null(F.col("_fb"))
@@ -112,7 +113,7 @@ def classwise_fallbacks(cal: DataFrame, keys: list[str], grid: DataFrame, label:
     st = fill_groups(order_statistics(rows, ck, score, {"_q": lambda n: in_range(conformal_rank(n, alpha), n),
                                                          "_max": lambda n: n}), ck, grid)
     pooled = qhat_standard(cal, keys, score, alpha, grid.select(*keys).distinct())
-    st = st.join(F.broadcast(pooled.select(*keys, F.col("qhat").alias("_p"))), keys, "left")
+    st = st.join(dimension(pooled.select(*keys, F.col("qhat").alias("_p"))), keys, "left")
     q = F.col("_q")
     return st.select(*ck, F.col("n").alias("n_cal"), _inf_if_null(q).alias("qhat_inf"),
                      F.coalesce(q, F.col("_p"), F.lit(INF)).alias("qhat_standard"),
@@ -132,7 +133,7 @@ def exact_params_classwise(cal: DataFrame, keys: list[str], grid: DataFrame, lab
     pooled = pooled.select(
         *keys, F.col("q_a").alias("_pa"), F.col("q_b").alias("_pb"), F.col("gamma").alias("_pg")
     )
-    out = per_class.join(F.broadcast(pooled), keys, "left")
+    out = per_class.join(dimension(pooled), keys, "left")
     empty = F.col("n_cal") == 0
     return out.select(
         *ck, "n_cal",
@@ -151,7 +152,7 @@ def qhat_cluster(cal: DataFrame, keys: list[str], assignments: DataFrame, label:
     classes take the pooled threshold over ``pooled_cal`` (default ``cal``).  With
     ``exact`` the result carries q_a, q_b and gamma instead of qhat.
     """
-    amap = F.broadcast(assignments.withColumnRenamed("class_id", label))
+    amap = dimension(assignments.withColumnRenamed("class_id", label))
     rows = cal.join(amap, keys + [label]).where(F.col("cluster_id") >= 0)
     ckeys = keys + ["cluster_id"]
     clusters = assignments.where(F.col("cluster_id") >= 0).select(*ckeys).distinct()
@@ -165,8 +166,8 @@ def qhat_cluster(cal: DataFrame, keys: list[str], assignments: DataFrame, label:
         per = qhat_standard(rows, ckeys, score, alpha, clusters)
         pooled = qhat_standard(pool_rows, keys, score, alpha, groups)
         cols = ["qhat"]
-    mapped = assignments.join(F.broadcast(per.drop("n_cal")), ckeys, "left")
-    mapped = mapped.join(F.broadcast(pooled.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols])), keys, "left")
+    mapped = assignments.join(dimension(per.drop("n_cal")), ckeys, "left")
+    mapped = mapped.join(dimension(pooled.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols])), keys, "left")
     return mapped.select(
         *keys, "class_id", "cluster_id",
         *[F.when(F.col("cluster_id") < 0, F.col("_p_" + c)).otherwise(F.col(c)).alias(c) for c in cols],
@@ -190,21 +191,21 @@ def qhat_regularized(cal: DataFrame, keys: list[str], grid: DataFrame, label: st
     d = fill_groups(order_statistics(cal, keys, score, {"d": lambda n: in_range(conformal_rank(n, alpha), n)}),
                     keys, groups).select(*keys, "n", _inf_if_null(F.col("d")).alias("d"))
     cut = order_statistics(u, keys, "_u", {"_cut": lambda n: in_range(F.least(F.lit(reserve_cap), F.floor(n / 2)), n)})
-    u = u.join(F.broadcast(cut.select(*keys, "_cut")), keys, "left").withColumn(
+    u = u.join(dimension(cut.select(*keys, "_cut")), keys, "left").withColumn(
         "_res", F.coalesce(F.col("_u") <= F.col("_cut"), F.lit(False)))
     rest = u.where(~F.col("_res"))
     reserved = u.where(F.col("_res"))
     qk = qhat_classwise(rest, keys, grid, label, score, alpha, "standard", pooled=d.select(*keys, F.col("d").alias("qhat")))
-    qk = qk.join(F.broadcast(d), keys)
+    qk = qk.join(dimension(d), keys)
     w = F.least(F.lit(1.0), F.lit(shrink) * F.greatest(F.col("n_cal"), F.lit(1)))
     s = F.when(F.col("qhat") == F.col("d"), F.col("d")).otherwise(F.col("d") + w * (F.col("qhat") - F.col("d")))
     shrunk = qk.select(*keys, "class_id", s.alias("s"))
-    resid = reserved.join(F.broadcast(shrunk.select(*keys, F.col("class_id").alias(label), "s")), keys + [label]).withColumn(
+    resid = reserved.join(dimension(shrunk.select(*keys, F.col("class_id").alias(label), "s")), keys + [label]).withColumn(
         "_e", F.col(score) - F.col("s"))
     lv = F.lit(one_minus(alpha))
     delta = order_statistics(resid, keys, "_e", {"_delta": lambda n: in_range(F.ceil(n.cast("decimal(20,0)") * lv), n)})
     delta = delta.select(*keys, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_delta"))).alias("delta"))
-    out = shrunk.join(F.broadcast(delta), keys, "left")
+    out = shrunk.join(dimension(delta), keys, "left")
     return out.select(*keys, "class_id", (F.col("s") + F.coalesce(F.col("delta"), F.lit(0.0))).alias("qhat"))
 
 
@@ -256,6 +257,6 @@ def blended_thresholds(scores: DataFrame, keys: list[str], grid: DataFrame, labe
     g = fill_groups(g, keys, groups).select(*keys, F.coalesce(F.col("g"), F.lit(empty_g)).alias("g"))
     c = fill_groups(c, ck, grid)
     w = F.least(F.lit(1.0), F.col("n") / F.lit(float(full_weight)))
-    out = c.join(F.broadcast(g), keys, "left")
+    out = c.join(dimension(g), keys, "left")
     thr = F.when(F.col("n") < min_class, F.col("g")).otherwise(w * F.col("cq") + (1 - w) * F.col("g"))
     return out.select(*ck, "n", thr.alias("threshold"))

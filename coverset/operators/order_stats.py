@@ -7,15 +7,15 @@ the coverage guarantee.  A rank window partitioned by the group would sort every
 
 Instead the values are mapped to order-preserving buckets (about 1024 per power of two):
 
-1. count rows per (group, bucket) with a map-side combined aggregate;
+1. count rows per (group, bucket, value) with a map-side combined aggregate;
 2. running totals over the buckets of each group (a window over at most a few thousand rows
    per group) give the group size n, so each requested rank r = f(n) is located in one bucket
    together with the rank inside that bucket;
-3. only the rows of those buckets are re-read, collapsed to (value, count), and a running
-   total over the sorted distinct values picks the exact value.
+3. only the values of those buckets are sorted, and a running total over their counts picks the
+   exact value.
 
-Every step is exact; the work held by one task is bounded by the distinct values of one
-bucket, never by the size of a group.
+Every step is exact.  One task sorts the distinct values of one bucket at most, which Spark
+spills to disk where they are many; no list of them is ever held in memory.
 """
 
 from __future__ import annotations
@@ -55,21 +55,17 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict
     1-based rank wanted; the column holds the rank-th smallest value (repeated values count
     each time), or null when the rank is null or outside 1..n.
 
-    The values are scanned once: (group, bucket, value) counts are combined map-side, each
-    bucket keeps its sorted (value, count) list, and a window over the per-bucket counts of a
-    group locates the bucket and in-bucket rank of every request.
+    The values are scanned once and counted per (group, bucket, value) with map-side combining.
+    A window over the per-bucket counts of a group locates the bucket and in-bucket rank of every
+    request, and a running total over the sorted values of that bucket finds the value.
     """
     vb = (
         values.select(*keys, F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull())
         .withColumn("_b", value_bucket(F.col("_v")))
     )
-    buckets = (
-        vb.groupBy(*keys, "_b", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*keys, "_b")
-        .agg(F.sum("_c").alias("_c"), F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_vals"))
-    )
+    counted = vb.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    buckets = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c"))
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     hist = (
@@ -85,18 +81,11 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict
     ).select(*keys, "_b", F.col("_q.name").alias("_name"), (F.col("_q.r") - F.col("_lo")).alias("_rin"))
     counts = hist.where(F.col("_lo") == 0).select(*keys, "n")
 
-    pick = F.aggregate(
-        "_vals",
-        F.struct(F.lit(0).cast("bigint").alias("cum"), F.lit(None).cast("double").alias("v")),
-        lambda acc, s: F.struct(
-            (acc["cum"] + s["_c"]).alias("cum"),
-            F.when(acc["v"].isNull() & (acc["cum"] + s["_c"] >= F.col("_rin")), s["_v"]).otherwise(acc["v"]).alias("v"),
-        ),
-    )["v"]
-    # Requests are bounded by groups x ranks, so they are broadcast to the bucket lists.
-    picked = buckets.join(F.broadcast(located), keys + ["_b"]).select(*keys, "_name", pick.alias("_x"))
-    packed = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_name", "_x"))).alias("_m"))
-    out = counts.join(F.broadcast(packed), keys, "left")
+    upto = Window.partitionBy(*keys, "_b", "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = counted.join(located, keys + ["_b"]).withColumn("_upto", F.sum("_c").over(upto)).where(
+        (F.col("_upto") >= F.col("_rin")) & (F.col("_upto") - F.col("_c") < F.col("_rin")))
+    packed = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_name", "_v"))).alias("_m"))
+    out = counts.join(packed, keys, "left")
     # The result is bounded by groups x ranks; writing it cuts the lineage, so plans that
     # chain several order statistics stay small.
     return materialize(out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks]))

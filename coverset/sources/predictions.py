@@ -4,21 +4,23 @@ An export row is valid when its probability vector has exactly K finite entries
 summing to 1 within 1e-3, and its label is null exactly for the 'unlabeled' split and a class id
 otherwise.  Invalid rows go to a quarantine table with a reason.  Among valid rows of the same
 (model_id, image_key), the latest ``exported_at`` wins, ties going to the larger ``row_id``;
-the choice is an aggregate, so it does not depend on arrival order and is combined map-side.
+the choice does not depend on arrival order.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverset.functions.arrays import array_sum
-from coverset.session import file_version, materialize
+from coverset.session import file_version, shared_dir
 from coverset.sources.tables import dimension, model_info, read_table
 
 PREDICTION_COLUMNS = ["row_id", "model_id", "image_key", "split", "label", "probs", "site", "exported_at"]
+PREDICTION_SCHEMA = """row_id bigint, model_id bigint, image_key string, split string, label int, probs array<double>,
+site string, exported_at timestamp"""
 SUM_TOLERANCE = 1e-3
 
 
@@ -48,13 +50,9 @@ def flag_exports(exports: DataFrame, models: DataFrame) -> DataFrame:
 
 def latest_valid(flagged: DataFrame) -> DataFrame:
     """One row per (model_id, image_key): the valid row with the latest export."""
-    cols = [c for c in PREDICTION_COLUMNS]
-    best = (
-        flagged.where(F.col("reason").isNull())
-        .groupBy("model_id", "image_key")
-        .agg(F.max_by(F.struct(*cols), F.struct("exported_at", "row_id")).alias("r"))
-    )
-    return best.select([F.col("r")[c].alias(c) for c in cols])
+    newest = Window.partitionBy("model_id", "image_key").orderBy(F.col("exported_at").desc(), F.col("row_id").desc())
+    ranked = flagged.where(F.col("reason").isNull()).select(*PREDICTION_COLUMNS, F.row_number().over(newest).alias("_rank"))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def quarantined(flagged: DataFrame) -> DataFrame:
@@ -62,25 +60,39 @@ def quarantined(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["row_id"]).select(*PREDICTION_COLUMNS, "reason")
 
 
-_MATERIALIZED: dict[tuple, DataFrame] = {}
+def write_predictions(preds: DataFrame, folder: str) -> None:
+    """Write a predictions table as Parquet, one folder per model and split.
+
+    Rows are first gathered by folder, so that a folder gets few files; adaptive execution splits
+    the tasks of large models.
+    """
+    preds.hint("rebalance", "model_id", "split").write.partitionBy("model_id", "split").parquet(folder)
+
+
+def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``write_predictions`` wrote; filters on model and split skip whole folders."""
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(folder).select(*PREDICTION_COLUMNS)
+
+
+# Folders of the predictions tables written in this process, by application and input version.
+_WRITTEN: dict[tuple, str] = {}
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current predictions table derived from ``softmax_exports`` and ``model_runs``.
 
-    The table is computed once per session and input version and written to the checkpoint
-    folder; every query of the session then reads those rows, as downstream jobs read the
-    table the ingest job writes.
+    The table is written once per session and input version, as Parquet in the checkpoint folder;
+    every query of the session then scans only the columns, models and splits that it needs.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
            file_version(spark, os.path.join(data_dir, "softmax_exports.parquet")),
            file_version(spark, os.path.join(data_dir, "model_runs.parquet")))
-    cached = _MATERIALIZED.get(key)
-    if cached is None:
+    if key not in _WRITTEN:
+        folder = shared_dir(spark, "predictions")
         exports = read_table(spark, data_dir, "softmax_exports")
-        cached = materialize(latest_valid(flag_exports(exports, model_info(spark, data_dir))))
-        _MATERIALIZED[key] = cached
-    return cached
+        write_predictions(latest_valid(flag_exports(exports, model_info(spark, data_dir))), folder)
+        _WRITTEN[key] = folder
+    return read_predictions(spark, _WRITTEN[key])
 
 
 def labelled(preds: DataFrame, split: str | None = None) -> DataFrame:

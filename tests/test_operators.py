@@ -11,7 +11,7 @@ from coverset.functions.scores import score_array
 from coverset.operators import calibrate as cal
 from coverset.operators import profile
 from coverset.operators.metrics import coverage_from_classes
-from coverset.operators.order_stats import linear_quantiles, order_statistics
+from coverset.operators.order_stats import linear_quantiles, order_statistics, value_bucket
 from coverset.operators.positions import positions_within
 from coverset.operators.sets import set_by_threshold
 
@@ -94,6 +94,13 @@ def test_order_statistics_match_sorting(spark):
         assert got[g]["out"] is None
 
 
+def test_order_statistic_among_a_million_values_of_one_bucket(spark):
+    values = spark.range(1_000_000).select((1.0 + F.col("id") / 2e9).alias("v"), F.lit(1).alias("g"))
+    assert values.select(value_bucket(F.col("v"))).distinct().count() == 1
+    row = order_statistics(values, ["g"], "v", {"x": lambda n: F.lit(765_433)}).first()
+    assert row["n"] == 1_000_000 and row["x"] == 1.0 + 765_432 / 2e9
+
+
 def test_linear_quantiles_match_numpy(spark):
     rnd = random.Random(5)
     vals = [round(rnd.random(), 3) for _ in range(777)]

@@ -3,6 +3,7 @@
 import pytest
 
 from coverset.plans import conformal, evaluation, profiling, training
+from coverset.sources.predictions import labelled, predictions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -29,3 +30,10 @@ def test_split_filter_reaches_the_scan(spark, sf001):
     plan = _plan(profiling.training_rows(spark, sf001))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "EqualTo(split,train)" in scan and "IsNotNull(label)" in scan
+
+
+def test_predictions_scan_reads_one_split_and_the_columns_asked_for(spark, sf001):
+    plan = _plan(labelled(predictions(spark, sf001), "val").select("row_id"))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(split" in scan and "= val)" in scan
+    assert "ReadSchema: struct<row_id:bigint,label:int>" in scan
