@@ -5,8 +5,10 @@ Suffixes that start alike are neighbours in the array, and the length of their c
 how long a passage repeats; runs of such neighbours are the maximal repeated passages.  The share
 of words that these passages cover and the longest of them decide.
 
-Only documents in which some window of ``WINDOW`` words occurs twice can hold a repeated passage
-of that length, so only those are sorted.
+A passage counts from ``PASSAGE`` words on.  That is less than the ``WINDOW`` words of the plain
+rule, so texts that say each word or short phrase a few times and then move on are found too.  Only
+documents in which some window of ``PASSAGE`` words occurs twice can hold such a passage, so only
+those are sorted.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from coverset.llm.batches import Words, as_text, lines_of, segment_sums, slices, window_hashes, words_of
 
 WINDOW = 8
+PASSAGE = 5
 SYMBOLS = r"[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"]
 
@@ -87,21 +90,27 @@ def repeat_lengths(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return out
 
 
+def in_repeated_windows(words: Words, size: int) -> np.ndarray:
+    """Whether each word lies in a window of ``size`` words that its text holds twice."""
+    n, owners = len(words.codes), words.owners()
+    if n < size:
+        return np.zeros(n, dtype=bool)
+    whole = np.flatnonzero(owners[:n - size + 1] == owners[size - 1:])
+    hashes = window_hashes(words.codes, size)[whole]
+    starts = whole[seen_twice(hashes ^ window_hashes(owners, 1)[whole])]
+    return covered(starts, np.full(len(starts), size), n)
+
+
 def passage_figures(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: words in windows that occur twice, words in repeated passages, the longest one."""
     n, owners = len(words.codes), words.owners()
-    inside = np.zeros(n, dtype=bool)
-    if n >= WINDOW:
-        whole = np.flatnonzero(owners[:n - WINDOW + 1] == owners[WINDOW - 1:])
-        hashes = window_hashes(words.codes, WINDOW)[whole]
-        starts = whole[seen_twice(hashes ^ window_hashes(owners, 1)[whole])]
-        inside = covered(starts, np.full(len(starts), WINDOW), n)
-    in_windows = segment_sums(inside, words.offsets)
+    in_windows = segment_sums(in_repeated_windows(words, WINDOW), words.offsets)
 
     texts = len(words.offsets) - 1
-    chosen = np.flatnonzero((in_windows > 0)[owners])
+    repeats = segment_sums(in_repeated_windows(words, PASSAGE), words.offsets) > 0
+    chosen = np.flatnonzero(repeats[owners])
     lengths = repeat_lengths(words.codes[chosen], owners[chosen])
-    long = lengths >= WINDOW
+    long = lengths >= PASSAGE
     in_passages = np.zeros(n, dtype=bool)
     in_passages[chosen] = covered(np.flatnonzero(long), lengths[long], len(chosen))
     longest = np.zeros(texts, dtype=np.int64)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from coverset.llm.languages import learn_profiles, predicted_language
 from coverset.llm.packing import hilbert_keys, packed
-from coverset.llm.quality import COUNTS, passes, quality_figures
+from coverset.llm.quality import COUNTS, base_failed, passes, quality_figures
 from coverset.llm.sharding import rendezvous_shard, sharded
 from coverset.llm.token_counts import length_histogram, length_quantile, truncated_totals, with_suffix_sums
 from coverset.llm.tokens import tokenizer_file
@@ -29,7 +29,7 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int").repartition(3)
 
 
-def repeated_spans(words, least=8):
+def repeated_spans(words, least=5):
     """(covered words, longest passage) of passages of at least ``least`` words found twice."""
     n, inside, longest = len(words), set(), 0
     for i in range(n):
@@ -61,6 +61,19 @@ def test_quality_figures(documents):
     assert kept == 1  # only the very long text of distinct words
 
 
+def test_short_repeats_decide(spark):
+    # Made up for the test: each word seven times over, and a text with a single short repeat.
+    stutter = " ".join(f"w{i // 7}" for i in range(140))
+    prose = " ".join(f"w{i}" for i in range(100)) + " w1 w2 w3 w4 w5"
+    rows = spark.createDataFrame([("stutter", stutter), ("prose", prose)], "name string, text string")
+    f = quality_figures(F.col("text"))
+    got = {r["name"]: r for r in rows.select("name", f.alias("f"), base_failed(f).alias("base"), passes(f).alias("kept")).collect()}
+    assert [(got[x]["f"]["n_repeat_words"], got[x]["f"]["n_covered_words"], got[x]["f"]["longest_repeat"]) for x in ("stutter", "prose")] == [
+        (0, 140, 6), (0, 10, 5)]
+    assert not got["stutter"]["base"] and not got["stutter"]["kept"]
+    assert got["prose"]["kept"]
+
+
 def test_languages_on_held_out_words(spark):
     # Made-up words of two spellings.
     rng = np.random.default_rng(0)
