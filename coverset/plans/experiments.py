@@ -35,7 +35,7 @@ RUN_KEYS = ["model_id", "n_avg", "seed", "score"]
 
 def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], seeds: list[int]) -> DataFrame:
     """(row_id, model_id, n_avg, seed, is_cal) for every labelled row and (size, seed); models
-    that cannot fill n_avg * K rows at a size are left out at that size."""
+    that cannot fill n_avg * K rows at a size have no sample at that size."""
     k = dimension(models.select("model_id", "num_classes"))
     runs = F.array(*[F.struct(F.lit(n).alias("n_avg"), F.lit(s).alias("seed")) for n in sizes for s in seeds])
     r = rows.select("row_id", "model_id").join(k, MODEL).withColumn("_run", F.explode(runs)).select(
@@ -61,7 +61,11 @@ def stacked_scores(preds: DataFrame, models: DataFrame, scores: list[str]) -> Da
 def run_grid(preds: DataFrame, models: DataFrame, grid: DataFrame, sizes: list[int] = GRID_SIZES,
              seeds: list[int] = GRID_SEEDS, scores: list[str] = SCORE_NAMES, methods: list[str] = GRID_METHODS,
              alpha: float = ALPHA) -> DataFrame:
-    """Metrics of every (model, n_avg, seed, score, method) run in the results-store layout."""
+    """Metrics of every (model, n_avg, seed, score, method) run in the results-store layout.
+
+    Every run has a row.  Its metrics are null where the model has too few labelled rows to fill
+    the calibration sample, or none left to evaluate.
+    """
     lab = labelled(preds)
     samples = materialize(calibration_samples(lab, models, sizes, seeds))
     scored = materialize(stacked_scores(lab, models, scores))
@@ -115,7 +119,11 @@ def run_grid(preds: DataFrame, models: DataFrame, grid: DataFrame, sizes: list[i
     for b in branches[1:]:
         sets = sets.unionByName(b)
     # Every method's sets are evaluated by one aggregate keyed by (run keys, method).
-    out = evaluate_sets(sets, mkeys, alpha=alpha).select(*mkeys, *METRIC_COLUMNS)
+    metrics = evaluate_sets(sets, mkeys, alpha=alpha).select(*mkeys, *METRIC_COLUMNS)
+    every = models.select("model_id")
+    for name, values in (("n_avg", sizes), ("seed", seeds), ("score", scores), ("method", methods)):
+        every = every.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
+    out = every.join(metrics, mkeys, "left")
     return out.select("model_id", F.lit("random").alias("sampling"), F.col("n_avg").cast("int").alias("n_avg"), "score",
                       F.col("seed").cast("int").alias("seed"), "method", F.lit(alpha).alias("alpha"), *METRIC_COLUMNS)
 
