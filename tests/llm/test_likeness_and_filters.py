@@ -58,6 +58,16 @@ def test_near_duplicates_find_every_link(spark):
     assert near_duplicates(table.where("false"), "doc_id", "text").count() == 0
 
 
+def test_every_row_is_a_document_of_its_own(spark):
+    # Made-up texts: one id with two texts, one of them a copy of another document's, and copies without an id.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, c), (None, d), (None, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = keep_one_of_each_group(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d)]
+
+
 def test_links_join_groups_through_any_member():
     base = np.arange(100)
     sets = [base, base + 10, base + 20, np.arange(500, 520)]  # each overlaps the next by 90, the ends by 80
