@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coverset.functions.arrays import argmax, softmax
 from coverset.plans.profiling import class_weights_table
-from coverset.session import shared_dir
+from coverset.session import materialize, shared_dir
 from coverset.sources.tables import dimension, model_info, read_table
 
 TRAIN_ITERATIONS = 100
@@ -55,9 +55,15 @@ def score_features(feats: DataFrame, heads: DataFrame, models: DataFrame) -> Dat
 
 
 def batch_inference_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature-scaled class probabilities of every clean feature row from its model's head."""
-    return score_features(read_table(spark, data_dir, "image_features"), read_table(spark, data_dir, "model_heads"),
-                          model_info(spark, data_dir))
+    """Temperature-scaled class probabilities of every clean feature row from its model's head.
+
+    Probabilities and labels are also exported under the shared checkpoint folder.
+    """
+    scored = materialize(score_features(
+        read_table(spark, data_dir, "image_features"), read_table(spark, data_dir, "model_heads"),
+        model_info(spark, data_dir)))
+    export_scores(scored, shared_dir(spark, "exported-scores"))
+    return scored
 
 
 def export_scores(scored: DataFrame, folder: str) -> None:

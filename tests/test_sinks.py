@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from coverset.plans import heads, manifests, training
+from coverset.plans import heads, manifests, reports, training
+from coverset.session import checkpoint_folder
 from coverset.sources.predictions import flag_exports, quarantined
 from coverset.sources.tables import model_info, read_table
 
@@ -32,6 +33,32 @@ def test_manifest_and_scores_written_by_split(spark, sf001):
     assert back.count() == scored.count() and set(back.columns) >= {"feat_id", "label", "probs", "split"}
 
 
+def test_queries_write_what_they_return(spark, sf001):
+    shared = checkpoint_folder(spark).removeprefix("file:")
+
+    def run(query):
+        before = set(os.listdir(shared))
+        rows = query(spark, sf001)
+        return rows, {d.rsplit("-", 1)[0]: os.path.join(shared, d) for d in set(os.listdir(shared)) - before}
+
+    rows, made = run(reports.results_upsert)
+    assert spark.read.parquet(made["results-store"]).count() == rows.count() > 0
+    rows, made = run(training.training_history_ingest)
+    for kind in ("history", "history_json", "history_csv"):
+        assert os.path.exists(f"{made['training-history']}/{kind}/run_id={rows.first()['run_id']}")
+    rows, made = run(heads.batch_inference_head)
+    assert spark.read.parquet(made["exported-scores"]).count() == rows.count() > 0
+    for query, prepare, name in (
+            (manifests.lesion_manifest_prepare, manifests.prepare_lesion_manifest, "lesion-manifest"),
+            (manifests.grade_manifest_prepare, manifests.prepare_grade_manifest, "grade-manifest")):
+        rows, made = run(query)
+        csv = spark.read.option("header", True)
+        assert csv.csv(f"{made[name]}/manifest").count() == rows.count() > 0
+        dropped = csv.csv(f"{made[name]}/dropped").collect()
+        assert {(r["split"], r["reason"], int(r["n"])) for r in dropped} == {
+            (r["split"], r["reason"], r["n"]) for r in prepare(spark, sf001).dropped.collect()}
+
+
 def test_quarantine_has_a_reason_per_rejected_row(spark, sf001):
     flagged = flag_exports(read_table(spark, sf001, "softmax_exports"), model_info(spark, sf001))
     q = quarantined(flagged)
