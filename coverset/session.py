@@ -87,6 +87,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    For tables that grow with the data: later readers scan only the columns they need, and a lost
+    executor costs a re-read.
+    """
+    folder = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def file_version(spark: SparkSession, path: str) -> tuple[int, int]:
     """(modification time, length) of a file or folder, to notice changed inputs."""
     jvm = spark.sparkContext._jvm
