@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverset.llm.fingerprints import edit_fingerprints
 from coverset.llm.languages import learn_profiles, predicted_language
 from coverset.llm.near_duplicates import near_duplicates
+from coverset.llm.neural_lm import scored, train
 from coverset.llm.packing import packed
 from coverset.llm.pieces import decoded, encoded, shared_model
 from coverset.llm.quality import base_failed, passes, quality_figures
@@ -97,3 +98,13 @@ def piece_segmentations(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
     found = documents.select("doc_id", "text", encoded(F.col("text"), model, n).alias("found"))
     return found.select(
         "doc_id", "found.*", (decoded(F.col("found.ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by a model of the documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    model = train(documents.where(~held_out), "text")
+    found = scored(documents, F.struct("doc_id", held_out.alias("held_out")), F.col("text"), model)
+    return found.select(
+        "key.*", "n_tokens", "n_known", F.lit(model.vocabulary.total).alias("train_tokens"), "base_score", "score")
