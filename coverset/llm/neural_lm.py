@@ -34,8 +34,9 @@ from coverset.session import stored
 SYMBOLS = 1024
 ENDING_GROUPS = 256
 OWN_SYMBOLS = SYMBOLS - ENDING_GROUPS - 1
-# Most frequent words whose counts every task holds; those of all others are joined.
-HELD_WORDS = 1 << 16
+# Every task holds the counts of words that make up this part of all tokens or more, so there are no
+# more of them than this; the counts of all others are joined.
+HELD_WORDS = 1 << 20
 # The end of a text among the counted words; no word can hold a line feed.
 END = "\n"
 # What is added to every word's count.
@@ -128,10 +129,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def frequent_words(counts: DataFrame) -> Vocabulary:
     """The vocabulary of a ``word_counts`` table."""
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     by_ending = dict(zip(sums["ending"], zip(sums["n"], sums["words"])))
     ends = int(by_ending.get(-1, (0, 0))[0])
+    total = int(sums["n"].sum())
+    frequent = counts.where((F.col("word") != END) & (F.col("n") * HELD_WORDS >= total)).toPandas()
+    top = frequent.sort_values(["n", "word"], ascending=[False, True])
     words, n = pa.array(top["word"].tolist(), pa.large_string()), top["n"].to_numpy(dtype=np.int64)
     own = n[:OWN_SYMBOLS]
     endings = ending_groups(words[:OWN_SYMBOLS])
@@ -141,7 +144,7 @@ def frequent_words(counts: DataFrame) -> Vocabulary:
             + SMOOTHING * (group[:, 1] - np.bincount(endings, minlength=ENDING_GROUPS) + 1))
     shares = np.ones(SYMBOLS)
     shares[0], shares[1:1 + len(own)], shares[1 + OWN_SYMBOLS:] = ends + SMOOTHING, own + SMOOTHING, mass
-    return Vocabulary(words, n, ends, int(sums["n"].sum()), int(sums["words"].sum()), shares)
+    return Vocabulary(words, n, ends, total, int(sums["words"].sum()), shares)
 
 
 def followers(texts: DataFrame, vocabulary) -> np.ndarray:
