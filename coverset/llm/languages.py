@@ -26,8 +26,8 @@ PROFILE_LENGTH = 400
 LETTER_BITS = 17
 GRAM_BITS = 3 * LETTER_BITS
 TEXTS_AT_ONCE = 1 << (63 - GRAM_BITS)
-# Text bytes whose n-grams are sorted at a time.
-BYTES_AT_ONCE = 2 << 20
+# Text bytes whose n-grams are sorted at a time; each takes about a hundred bytes of arrays meanwhile.
+BYTES_AT_ONCE = 1 << 19
 # Distinct n-grams that a training task gathers before it passes their counts on.
 HELD_GRAMS = 1 << 20
 UNKNOWN = "und"

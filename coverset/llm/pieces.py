@@ -34,8 +34,10 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # What an unknown character costs beyond the least likely piece.
 UNKNOWN_COST = 10.0
 NEVER = float("-inf")
-# Distinct words that a task process remembers.
+# Distinct words whose best ids a task process remembers, in flat arrays.
 HELD_WORDS = 1 << 18
+# Distinct words whose other segmentations it remembers, as Python objects of about a kilobyte.
+HELD_ALTERNATIVES = 1 << 16
 # Ids to decode at a time.
 DECODED_IDS = 1 << 19
 
@@ -197,7 +199,7 @@ class PieceLattice:
         others = self.others.get(key)
         if others is None:
             others = [(score - s, changed) for s, changed in self.n_best(word, n) if changed != ids]
-            if len(self.others) < HELD_WORDS:
+            if len(self.others) < HELD_ALTERNATIVES:
                 self.others[key] = others
         return others
 
@@ -260,7 +262,7 @@ def lattice(model: bytes) -> PieceLattice:
 
 
 ENCODED = """ids array<int>, segmentations array<struct<score: double, changes: array<struct<
-start: int, length: int, ids: array<int>>>>>"""
+start: int, length: int, ids: array<int>>>>>, restored boolean"""
 
 
 def shared_model(df: DataFrame, path: str):
@@ -270,26 +272,28 @@ def shared_model(df: DataFrame, path: str):
 
 
 def encoded(text: Column, model, n: int) -> Column:
-    """A struct of the best ``ids`` and the ``n`` best ``segmentations`` as changes to them.
+    """A struct of the best ``ids``, the ``n`` best ``segmentations`` as changes to them, and whether the
+    ids give the text back (``restored``).
 
-    Null and empty texts have no ids and one segmentation of score 0.
+    Scores are the model file's own.  Where these are merge ranks, as in BPE models, the search is exact
+    for them, but its best segmentation need not be the one that merging makes.  Null and empty texts
+    have no ids and one segmentation of score 0.  Texts are worked on a few megabytes at a time, and a
+    longer one alone.
     """
     change = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
     kind = pa.list_(pa.struct({"score": pa.float64(), "changes": pa.list_(change)}))
 
+    def part(pieces: PieceLattice, texts: pa.Array) -> pa.StructArray:
+        best, offsets, ways = pieces.encode_all(texts.to_pylist(), n)
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(best, pa.int32()))
+        found = pa.array([[{"score": s, "changes": [{"start": a, "length": b, "ids": c} for a, b, c in changes]}
+                           for s, changes in w] for w in ways], kind)
+        return pa.StructArray.from_arrays(
+            [ids, found, pc.equal(pieces.decode_all(ids), texts)], names=["ids", "segmentations", "restored"])
+
     def encode(texts: pa.Array) -> pa.Array:
         pieces, texts = lattice(model.value), as_text(texts)
-        sizes, ids, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], []
-        for start, stop in slices(texts):
-            best, offsets, ways = pieces.encode_all(texts[start:stop].to_pylist(), n)
-            ids.append(best)
-            sizes.append(np.diff(offsets))
-            found += [[{"score": s, "changes": [{"start": a, "length": b, "ids": c} for a, b, c in changes]}
-                       for s, changes in w] for w in ways]
-        offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))), pa.array(found, kind)],
-            names=["ids", "segmentations"])
+        return pa.concat_arrays([part(pieces, texts[a:b]) for a, b in slices(texts)] or [part(pieces, texts)])
 
     return F.arrow_udf(encode, ENCODED)(text)
 

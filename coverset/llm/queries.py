@@ -10,7 +10,7 @@ from coverset.llm.languages import learn_profiles, predicted_language
 from coverset.llm.near_duplicates import near_duplicates
 from coverset.llm.neural_lm import scored, train
 from coverset.llm.packing import packed
-from coverset.llm.pieces import decoded, encoded, shared_model
+from coverset.llm.pieces import encoded, shared_model
 from coverset.llm.quality import base_failed, passes, quality_figures
 from coverset.llm.sharding import rendezvous_shard, sharded
 from coverset.llm.token_counts import length_histogram, with_suffix_sums
@@ -95,9 +95,7 @@ def piece_segmentations(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
     """The ``n`` best segmentations of every document, and whether the best ids give its text back."""
     documents = read_table(spark, data_dir, "documents")
     model = shared_model(documents, tokenizer_file("piece_bpe_32k.model"))
-    found = documents.select("doc_id", "text", encoded(F.col("text"), model, n).alias("found"))
-    return found.select(
-        "doc_id", "found.*", (decoded(F.col("found.ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"))
+    return documents.select("doc_id", encoded(F.col("text"), model, n).alias("found")).select("doc_id", "found.*")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
