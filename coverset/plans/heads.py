@@ -1,5 +1,5 @@
 """Linear classifier heads over image features: batch scoring with stored heads, and training
-new heads with Spark ML.
+new heads.
 
 A head maps a feature vector to K logits (bias + weights . features); probabilities are a
 temperature-scaled softmax.  Heads are bounded by models x classes x feature size, so they are
@@ -8,20 +8,21 @@ broadcast to the feature rows and scoring is a row-local array expression.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverset.functions.arrays import argmax, softmax
+from coverset.operators.calibrate import blended_thresholds
+from coverset.operators.head_training import FEATURES, Head, train_heads
 from coverset.plans.profiling import class_weights_table
+from coverset.plans.training import CA_SETTINGS, class_names
 from coverset.session import materialize, shared_dir
-from coverset.sources.tables import dimension, model_info, read_table
+from coverset.sources.tables import class_grid, dimension, model_info, read_table
 
-TRAIN_ITERATIONS = 100
-TRAIN_REGULARIZATION = 1e-4
+HEAD_SCHEMA = "model_id bigint, class_id int, bias double, weights array<double>"
+EPOCH_SCHEMA = """model_id bigint, epoch int, train_loss double, val_loss double, train_acc double, train_f1 double,
+train_auc double, val_acc double, val_f1 double, val_auc double, thresholds map<string, double>"""
 
 
 def clean_features(feats: DataFrame) -> DataFrame:
@@ -71,47 +72,39 @@ def export_scores(scored: DataFrame, folder: str) -> None:
     scored.select("feat_id", "model_id", "split", "label", "probs").write.mode("overwrite").partitionBy("split").parquet(folder)
 
 
-def _fit_one(train: DataFrame, model_id: int, k: int, weighted: bool) -> list[tuple]:
-    rows = train.where(F.col("model_id") == model_id)
-    lr = LogisticRegression(family="multinomial", maxIter=TRAIN_ITERATIONS, regParam=TRAIN_REGULARIZATION,
-                            featuresCol="_x", labelCol="_y", standardization=True)
-    if weighted:
-        lr = lr.setWeightCol("weight")
-    fitted = lr.fit(rows)
-    coef = fitted.coefficientMatrix.toArray()
-    bias = fitted.interceptVector.toArray()
-    out = []
-    for c in range(k):
-        if c < len(bias):
-            out.append((model_id, c, float(bias[c]), [float(v) for v in coef[c]]))
-        else:
-            out.append((model_id, c, -1e9, [0.0] * coef.shape[1]))
-    return out
-
-
-def fit_heads(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
-    """Fit a multinomial logistic head per model on its clean labelled 'train' features.
-
-    Each model is one Spark ML fit (distributed over the model's rows); fits of different
-    models run concurrently.  Classes above the largest training label get a head that never
-    wins.  Returns heads in the ``model_heads`` layout.
+def fit_heads(spark: SparkSession, data_dir: str, loss: str | None = None, weighted: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(heads in the ``model_heads`` layout, epoch history) of every model with training features.
+
+    Each model learns with its own loss, or all with the one named by ``loss``; ``weighted`` multiplies
+    it by inverse class frequencies.  Rows without a label of the model's classes or with other than
+    ``FEATURES`` finite features are passed over.  Heads, their settings and the history are bounded by
+    models x classes x features (or epochs) and pass through the driver.
     """
     models = model_info(spark, data_dir)
-    feats = clean_features(read_table(spark, data_dir, "image_features"))
-    train = feats.where((F.col("split") == "train") & F.col("label").isNotNull())
-    train = train.select("model_id", array_to_vector("features").alias("_x"), F.col("label").cast("double").alias("_y"),
-                         F.col("label"))
+    clean = clean_features(read_table(spark, data_dir, "image_features")).join(
+        dimension(models.select("model_id", "num_classes")), "model_id")
+    used = clean.where((F.size("features") == FEATURES) & ~F.exists("features", lambda x: x.isNull())
+                       & F.col("label").between(0, F.col("num_classes") - 1) & F.col("split").isin("train", "val"))
+    folder = shared_dir(spark, "training-features")
+    used.select("split", "model_id", "label", "features").repartition("split", "feat_id").sortWithinPartitions(
+        "split", "model_id").write.partitionBy("split").parquet(folder)
+    rows = spark.read.parquet(folder)
+
+    names = {r["dataset"]: r["names"] for r in class_names(spark, data_dir).collect()}
+    of_class: dict[int, dict[int, float]] = {}
     if weighted:
-        w = class_weights_table(spark, data_dir).select("model_id", F.col("class_id").alias("label"), "weight")
-        train = train.join(dimension(w), ["model_id", "label"], "left")
-    train = train.persist()
-    ks = {r["model_id"]: r["num_classes"] for r in
-          train.select("model_id").distinct().join(models, "model_id").select("model_id", "num_classes").collect()}
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(ks)))) as pool:
-        parts = list(pool.map(lambda m: _fit_one(train, m, ks[m], weighted), sorted(ks)))
-    train.unpersist()
-    rows = [r for part in parts for r in part]
-    return spark.createDataFrame(rows, "model_id bigint, class_id int, bias double, weights array<double>")
+        for r in class_weights_table(spark, data_dir).collect():
+            of_class.setdefault(r["model_id"], {})[r["class_id"]] = r["weight"]
+    heads, named = {}, {}
+    for r in models.collect():
+        m, k = r["model_id"], r["num_classes"]
+        weights = np.array([of_class.get(m, {}).get(c) or 0.0 for c in range(k)]) if weighted else None
+        heads[m] = Head(k, loss or r["loss"], r["temperature"], CA_SETTINGS.get(r["dataset"], (0.0, 0.0, 1.0)), weights)
+        named[m] = names.get(r["dataset"], [str(c) for c in range(k)])
+    best, log = train_heads(rows.where("split = 'train'"), rows.where("split = 'val'"), heads)
+    found = [(m, c, float(bias[c]), weights[c].tolist()) for m, (bias, weights) in sorted(best.items()) for c in range(len(bias))]
+    history = [{**r, "thresholds": dict(zip(named[r["model_id"]], r["thresholds"]))} for r in log]
+    return spark.createDataFrame(found, HEAD_SCHEMA), spark.createDataFrame(history, EPOCH_SCHEMA)
 
 
 def save_heads(heads: DataFrame, folder: str) -> None:
@@ -119,13 +112,36 @@ def save_heads(heads: DataFrame, folder: str) -> None:
     heads.write.mode("overwrite").partitionBy("model_id").parquet(folder)
 
 
-def fit_classifier_head(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
-    """Train a head per model, save it, and score the clean 'test' feature rows with it."""
-    heads = fit_heads(spark, data_dir, weighted)
-    folder = shared_dir(spark, "fitted-heads")
+def saved_heads(heads: DataFrame) -> DataFrame:
+    """The heads after saving them under the shared checkpoint folder."""
+    folder = shared_dir(heads.sparkSession, "fitted-heads")
     save_heads(heads, folder)
-    stored = spark.read.parquet(folder).withColumn("model_id", F.col("model_id").cast("bigint"))
+    return heads.sparkSession.read.schema(HEAD_SCHEMA).parquet(folder).select("model_id", "class_id", "bias", "weights")
+
+
+def fit_classifier_head(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
+    """Train a head per model with cross-entropy, save it, and score the clean 'test' feature rows with it."""
+    heads, _ = fit_heads(spark, data_dir, "ce", weighted)
     unit = model_info(spark, data_dir).withColumn("temperature", F.lit(1.0))
     test = read_table(spark, data_dir, "image_features").where(F.col("split") == "test")
-    scored = score_features(test, stored, unit)
-    return scored.select("feat_id", "model_id", "label", "probs", "pred")
+    return score_features(test, saved_heads(heads), unit).select("feat_id", "model_id", "label", "probs", "pred")
+
+
+def loss_heads_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heads trained with each model's own loss, and the class thresholds that they call for.
+
+    ``threshold`` follows the rule of conformal-aware training on the validation rows, of which the class
+    has ``n_val``.  Heads and the history of epochs (losses, accuracy, macro F1 and AUC, thresholds by
+    class name) are saved under the shared checkpoint folder.
+    """
+    heads, history = fit_heads(spark, data_dir)
+    history.write.parquet(shared_dir(spark, "head-history"))
+    stored = saved_heads(heads)
+    models = model_info(spark, data_dir)
+    val = read_table(spark, data_dir, "image_features").where((F.col("split") == "val") & F.col("label").isNotNull())
+    scores = score_features(val, stored, models).select(
+        "model_id", "label", (1.0 - F.get("probs", F.col("label"))).alias("score"))
+    grid = dimension(class_grid(models.join(stored.select("model_id").distinct(), "model_id")))
+    thresholds = blended_thresholds(scores, ["model_id"], grid)
+    return stored.join(thresholds, ["model_id", "class_id"]).select(
+        "model_id", "class_id", "bias", "weights", F.col("n").alias("n_val"), "threshold")
