@@ -9,6 +9,7 @@ the same way.  Starts are seeded from the group's keys, so results are reproduci
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -20,6 +21,8 @@ from coverset.session import materialize
 
 N_STARTS = 10
 MAX_ITER = 100
+# Classes up to which the cheapest partition is searched among all.
+EXACT_CLASSES = 12
 
 
 def _seed_of(*parts) -> int:
@@ -57,6 +60,43 @@ def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int,
     return best
 
 
+def cheapest_partitions(points: np.ndarray, weights: np.ndarray) -> dict[int, np.ndarray]:
+    """For every number of groups below the number of points, labels with the least weighted sum of
+    squared distances to the groups' weighted means.
+
+    Every subset's cost is worked out once, and the best way to cut a subset into m groups follows from
+    those into m - 1: three to the power of n steps for each m.
+    """
+    n = len(points)
+    x = points - np.average(points, axis=0, weights=weights) if n else points
+    members = (np.arange(1 << n)[:, None] >> np.arange(n)) & 1
+    weight = np.maximum(members @ weights, 1e-300)
+    cost = members @ (weights * (x ** 2).sum(1)) - ((members @ (x * weights[:, None])) ** 2).sum(1) / weight
+    cost = np.maximum(cost, 0).tolist()
+    best, labels = cost, {}
+    cuts: list[list[int]] = [list(range(1 << n))]
+    for m in range(2, n):
+        now, cut = [math.inf] * (1 << n), [0] * (1 << n)
+        for whole in range(1, 1 << n):
+            # The group of the smallest member, tried as every subset that has it.
+            first = whole & -whole
+            rest = part = whole ^ first
+            while part:
+                part = (part - 1) & rest
+                group = part | first
+                if (found := cost[group] + best[whole ^ group]) < now[whole]:
+                    now[whole], cut[whole] = found, group
+        best = now
+        cuts.append(cut)
+        label, left = np.zeros(n, dtype=int), (1 << n) - 1
+        for i in range(m - 1, -1, -1):
+            group = cuts[i][left]
+            label[[j for j in range(n) if group >> j & 1]] = i
+            left ^= group
+        labels[m] = label
+    return labels
+
+
 def renumber(labels: np.ndarray, class_ids: np.ndarray) -> np.ndarray:
     """Cluster ids 0.. in order of each cluster's smallest member class id."""
     first = {}
@@ -109,6 +149,31 @@ def assign_clusters(embedded: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(embedded.select(*cols).groupBy(*keys).applyInPandas(fit, schema))
 
 
+def partitions_by_count(embedded: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., num_clusters, class_id, cluster_id): the cheapest clusters of each group's classes for every
+    number of clusters from 2 to one less than its classes, weights being sqrt(n).
+
+    The search is exact up to ``EXACT_CLASSES`` classes; larger groups are clustered by k-means.
+    """
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in embedded.schema.fields if f.name in keys]
+                       + ["num_clusters int", "class_id int", "cluster_id int"])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("class_id", ignore_index=True)
+        pts, w = np.array(pdf["embedding"].tolist(), dtype=float), np.sqrt(pdf["n"].to_numpy(dtype=float))
+        if len(pts) <= EXACT_CLASSES:
+            found = cheapest_partitions(pts, w)
+        else:
+            seed = _seed_of(*[pdf[c].iloc[0] for c in keys])
+            found = {m: weighted_kmeans(pts, w, m, seed + m) for m in range(2, len(pts))}
+        parts = [pdf[keys + ["class_id"]].assign(num_clusters=m, cluster_id=renumber(labels, pdf["class_id"].to_numpy()))
+                 for m, labels in found.items()]
+        out = pd.concat(parts) if parts else pdf[keys + ["class_id"]].iloc[:0].assign(num_clusters=0, cluster_id=0)
+        return out[[*keys, "num_clusters", "class_id", "cluster_id"]]
+
+    return materialize(embedded.select(*keys, "class_id", "n", "embedding").groupBy(*keys).applyInPandas(fit, schema))
+
+
 def silhouette_scores(embedded: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., k, silhouette) for k = 2..m-1 over each group's m embedded classes
     (unweighted k-means, best of several starts)."""

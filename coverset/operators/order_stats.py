@@ -91,6 +91,39 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict
     return materialize(out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks]))
 
 
+def order_statistic_before(values: DataFrame, keys: list[str], value: str, period: str, moments: DataFrame,
+                           rank: RankFn, name: str) -> DataFrame:
+    """(keys..., <period>, n, name) over all values of earlier periods, for each row of ``moments``.
+
+    ``moments`` holds a subset of the keys and the period whose start is meant; groups without earlier
+    values have no row.  Values are counted once per (group, period, bucket, value).  What precedes a
+    moment is the sum of the bucket counts of the periods before it, so no row is copied.
+    """
+    some = [c for c in moments.columns if c in keys]
+    counted = (
+        values.select(*keys, F.col(period).alias("_p"), F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull()).withColumn("_b", value_bucket(F.col("_v")))
+        .groupBy(*keys, "_p", "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    buckets = counted.groupBy(*keys, "_p", "_b").agg(F.sum("_c").alias("_c"))
+    earlier = buckets.join(moments, some).where(F.col("_p") < F.col(period)).groupBy(*keys, period, "_b").agg(
+        F.sum("_c").alias("_c"))
+    group = Window.partitionBy(*keys, period)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = materialize(earlier.select(*keys, period, "_b", (F.sum("_c").over(running) - F.col("_c")).alias("_lo"),
+                                      F.sum("_c").over(running).alias("_hi"), F.sum("_c").over(group).alias("n")))
+    wanted = rank(F.col("n"))
+    located = hist.where((F.col("_lo") < wanted) & (wanted <= F.col("_hi"))).select(
+        *keys, period, "_b", (wanted - F.col("_lo")).alias("_rin"))
+    same = counted.join(located, keys + ["_b"]).where(F.col("_p") < F.col(period)).groupBy(
+        *keys, period, "_rin", "_v").agg(F.sum("_c").alias("_c"))
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = same.withColumn("_upto", F.sum("_c").over(upto)).where(
+        (F.col("_upto") >= F.col("_rin")) & (F.col("_upto") - F.col("_c") < F.col("_rin")))
+    return hist.where("_lo = 0").select(*keys, period, "n").join(
+        found.select(*keys, period, F.col("_v").alias(name)), keys + [period], "left")
+
+
 def one_minus(alpha: float) -> Decimal:
     return Decimal(1) - Decimal(str(alpha))
 

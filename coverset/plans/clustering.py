@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverset.functions.random import keyed_uniform
 from coverset.operators import calibrate as cal
 from coverset.operators import profile
-from coverset.operators.clustering import assign_clusters, cluster_members, silhouette_scores
+from coverset.operators.clustering import assign_clusters, cluster_members, partitions_by_count, silhouette_scores
 from coverset.operators.metrics import METRIC_COLUMNS, evaluate_sets
 from coverset.operators.sampling import quota_split
 from coverset.operators.sets import set_by_class_thresholds, set_exact_classwise, threshold_arrays
@@ -192,3 +193,42 @@ def conformal_exact_cluster_eval(spark: SparkSession, data_dir: str, alpha: floa
     sets = test.join(arr, MODEL).withColumn(
         "pred_set", set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id")))
     return _evaluate(sets, alpha)
+
+
+def cluster_count_eval(spark: SparkSession, data_dir: str, counts: list[int] | None = None, frac: float = 0.3,
+                       alpha: float = ALPHA) -> DataFrame:
+    """Clustered calibration for chosen numbers of clusters, by default every one from 2 to K - 1.
+
+    A share ``frac`` of the 'val' rows, drawn at random, embeds and clusters the classes; the others give
+    the thresholds, pooled over each cluster's classes.  ``n_unclustered`` counts the classes with too few
+    rows to be clustered.  These take the threshold of all classes together, and so do all classes of a
+    model that has no more others than clusters are asked for (``clustered`` is false).
+    """
+    models, grid = models_and_grid(spark, data_dir)
+    wanted = F.sequence(F.lit(2), F.col("num_classes") - 1) if counts is None else F.array(*map(F.lit, counts))
+    asked = models.where("num_classes > 2").select("model_id", F.explode(wanted).alias("num_clusters"))
+    val = labelled(predictions(spark, data_dir), "val").select(
+        "model_id", "label", (1.0 - F.get("probs", F.col("label"))).alias("true_score"),
+        (keyed_uniform("cluster", 0, F.col("row_id")) < frac).alias("clusters"))
+    embedded = embed_classes(val.where("clusters"), MODEL).where(F.col("n") >= cal.min_calibration_size(alpha))
+    found = partitions_by_count(embedded, MODEL)
+    used = embedded.groupBy("model_id").agg(F.count(F.lit(1)).alias("_used"))
+    about = asked.join(models.select("model_id", "num_classes"), MODEL).join(used, MODEL, "left").fillna(0, ["_used"]).select(
+        "model_id", "num_clusters", (F.col("num_classes") - F.col("_used")).cast("int").alias("n_unclustered"),
+        (F.col("_used") > F.col("num_clusters")).alias("clustered"))
+
+    keys = ["model_id", "num_clusters"]
+    rows = val.where("not clusters")
+    groups = dimension(found.withColumnRenamed("class_id", "label"))
+    own = cal.qhat_standard(rows.join(groups, ["model_id", "label"]), [*keys, "cluster_id"], alpha=alpha,
+                            groups=found.select(*keys, "cluster_id"))
+    pooled = cal.qhat_standard(rows, MODEL, alpha=alpha, groups=models).select("model_id", F.col("qhat").alias("_pooled"))
+    q = asked.join(grid, MODEL).join(found, keys + ["class_id"], "left").join(
+        own.drop("n_cal"), [*keys, "cluster_id"], "left").join(pooled, MODEL).select(
+        *keys, "class_id", F.coalesce("qhat", "_pooled").alias("qhat"))
+    test = labelled(predictions(spark, data_dir), "test").select(
+        "row_id", "model_id", "label", F.transform("probs", lambda p: 1.0 - p).alias("scores"))
+    sets = test.join(dimension(threshold_arrays(q, keys, ["qhat"])), MODEL).select(
+        *keys, "label", set_by_class_thresholds(F.col("scores"), F.col("qhats")).alias("pred_set"))
+    return about.join(evaluate_sets(sets, keys, alpha=alpha), keys, "left").select(
+        *keys, "n_unclustered", "clustered", *METRIC_COLUMNS)

@@ -110,3 +110,18 @@ SELECT method, seed, cov_gap, avg_size, class_cov, NULL::DOUBLE AS se_cov_gap, N
 UNION ALL
 SELECT method, NULL, avg(g), avg(avg_size), NULL, stddev_pop(g) / sqrt(count(g)), stddev_pop(avg_size) / sqrt(count(avg_size))
 FROM fin GROUP BY method"""
+
+LOSS_COMPARISON_SQL = "WITH " + CURRENT_CTE + """,
+newest AS (SELECT dataset, loss, model_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, loss ORDER BY trained_at DESC, model_id DESC) AS rn_ FROM model_runs)
+  WHERE rn_ = 1),
+r AS (SELECT * FROM cur JOIN newest USING (model_id)),
+d AS (SELECT a.dataset, a.sampling, a.n_avg, a.score, a.method, a.alpha, a.loss,
+             100 * (b.mean_class_cov_gap - a.mean_class_cov_gap) AS g, b.mean_setsize - a.mean_setsize AS z
+      FROM r a JOIN r b ON b.loss = 'ce' AND a.loss <> 'ce' AND (a.dataset, a.sampling, a.n_avg, a.score, a.method, a.alpha, a.seed)
+           = (b.dataset, b.sampling, b.n_avg, b.score, b.method, b.alpha, b.seed)),
+f AS (SELECT * EXCLUDE (g, z), CASE WHEN isfinite(g) OR isinf(g) THEN g END AS g, CASE WHEN isfinite(z) OR isinf(z) THEN z END AS z FROM d)
+SELECT dataset, sampling, n_avg, score, method, alpha, loss, count(*) AS n_pairs,
+       avg(g) AS gap_gain, stddev_pop(g) / sqrt(nullif(count(g), 0)) AS gap_gain_se,
+       avg(z) AS size_gain, stddev_pop(z) / sqrt(nullif(count(z), 0)) AS size_gain_se
+FROM f GROUP BY ALL"""

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -53,6 +54,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     return v
 
 
