@@ -23,6 +23,8 @@ from coverset.operators.metrics import SIZE_COLUMNS, SIZE_LEVELS, coverage_from_
 from coverset.session import materialize
 from coverset.sources.tables import dimension
 
+# The method whose thresholds are mixed by one coin for the whole row.
+ONE_COIN_METHOD = "exact_coverage_standard"
 # Rows of one model that a task compares with all runs at a time.
 ROWS_AT_ONCE = 4096
 # Models whose counts a task holds before it passes them on.
@@ -57,11 +59,15 @@ def first_in_order(rows: DataFrame, groups: list[str], most: Column, seeds: list
 
 
 def with_score_arrays(rows: DataFrame, scores: list[str]) -> DataFrame:
-    """``rows`` with a column of every class's scores for each score function, named as the function."""
+    """``rows`` with a column of every class's scores for each score function, named as the function.
+
+    Scores that weigh classes by frequency read the model's class counts from an array column ``counts``.
+    """
+    counts = F.col("counts") if "counts" in rows.columns else None
     for name, column in score_inputs("APS", F.col("probs"), F.col("row_id")).items():
         rows = rows.withColumn(f"_{name}", column)
     for name in scores:
-        rows = rows.withColumn(name, score_array(name, F.col("probs"), F.col("row_id"), rc=F.col("_rc"), u=F.col("_u")))
+        rows = rows.withColumn(name, score_array(name, F.col("probs"), F.col("row_id"), counts, rc=F.col("_rc"), u=F.col("_u")))
     return rows.drop("_order", "_rc", "_u")
 
 
@@ -71,7 +77,8 @@ class ModelRuns:
 
     ``cuts[i]`` holds sample i's largest draw for each class, and ``seeds[i]`` the position of its seed.  A
     run is (sample, score, method) with its class thresholds; where ``mix`` is not 1, a class's threshold
-    is ``low`` for that share of coins and ``high`` for the others.
+    is ``low`` for that share of coins and ``high`` for the others.  Coins are thrown for each class, or
+    once for the whole row in runs with ``one_coin``.
     """
 
     cuts: np.ndarray
@@ -80,6 +87,7 @@ class ModelRuns:
     low: np.ndarray
     high: np.ndarray
     mix: np.ndarray
+    one_coin: list[bool]
 
     def counts(self, y: np.ndarray, draw: np.ndarray, coins: np.ndarray, scores: list[np.ndarray]) -> np.ndarray:
         """How many rows each run has by class, size of the set, and whether the set holds the class."""
@@ -88,7 +96,8 @@ class ModelRuns:
         judged = [draw[:, s] > cut[y] for s, cut in zip(self.seeds, self.cuts)]
         at = np.arange(len(y))
         for i, (sample, score) in enumerate(self.runs):
-            limit = self.low[i] if (self.mix[i] == 1).all() else np.where(coins < self.mix[i], self.low[i], self.high[i])
+            coin = coins[:, -1:] if self.one_coin[i] else coins[:, :-1]
+            limit = self.low[i] if (self.mix[i] == 1).all() else np.where(coin < self.mix[i], self.low[i], self.high[i])
             within = scores[score] <= limit
             place = (y * (k + 1) + within.sum(1)) * 2 + within[at, y]
             out[i] = np.bincount(place[judged[sample]], minlength=out.shape[1])
@@ -107,7 +116,8 @@ def models_runs(thresholds: pd.DataFrame, cuts: pd.DataFrame, seeds: list[int],
         sample = cut.index.get_indexer(pd.MultiIndex.from_frame(index[sample_keys]))
         out[int(m)] = ModelRuns(
             cut.to_numpy(), np.array([seeds.index(s) for s in cut.index.get_level_values("seed")]),
-            list(zip(sample.tolist(), [scores.index(s) for s in index["score"]])), *(table[c].to_numpy() for c in ("low", "high", "mix")))
+            list(zip(sample.tolist(), [scores.index(s) for s in index["score"]])), *(table[c].to_numpy() for c in ("low", "high", "mix")),
+            (index["method"] == ONE_COIN_METHOD).tolist())
         names.append(index.assign(model_id=m, run=np.arange(len(index))))
     return out, pd.concat(names) if names else pd.DataFrame(columns=["model_id", "run", *run_keys])
 
@@ -119,7 +129,8 @@ def judged(rows: DataFrame, runs: dict[int, ModelRuns], seeds: list[int], scores
     ``runs`` is broadcast; it has a few numbers for each model, run and class.
     """
     shared = rows.sparkSession.sparkContext.broadcast(runs)
-    coins = F.transform("probs", lambda p, k: keyed_uniform("coin", 0, F.col("row_id"), k))
+    coins = F.concat(F.transform("probs", lambda p, k: keyed_uniform("coin", 0, F.col("row_id"), k)),
+                     F.array(keyed_uniform("coin", 0, F.col("row_id"))))
     columns = with_score_arrays(rows, scores).select(
         "model_id", F.col("label").cast("long"), draws(F.col("row_id"), seeds).alias("draws"), coins.alias("coins"), *scores)
 

@@ -1,134 +1,82 @@
 """The conformal experiment grid: every score, method, calibration size and seed per model.
 
-The grid is data, not a loop: scores are stacked as rows keyed by score name, each
-(calibration size, seed) draws its own exact-size random calibration sample of every model
-(keyed by seed and row id, so all scores share it), and every threshold, set and metric is
-computed grouped by the run keys (model_id, n_avg, seed, score).  The result has the layout of
-the results store and can be merged into it with ``coverset.sources.results.upsert_results``.
+Each (calibration size, seed) draws its own random calibration sample of every model, which all scores and
+methods share.  Thresholds come from these small samples, and all runs are judged on the other rows in one
+pass (``coverset.operators.runs``).  The results are merged into a results store.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverset.functions.scores import SCORE_NAMES
 from coverset.operators import calibrate as cal
-from coverset.operators.metrics import METRIC_COLUMNS, evaluate_sets
-from coverset.operators.sampling import quota_split
-from coverset.operators.sets import (
-    set_by_class_thresholds, set_by_threshold, set_exact_classwise, set_exact_standard, threshold_arrays,
-)
+from coverset.operators.metrics import METRIC_COLUMNS
 from coverset.plans.clustering import CLUSTER_METHODS, clustered_thresholds
-from coverset.plans.common import ALPHA, MODEL, models_and_grid, with_scores
-from coverset.session import materialize
+from coverset.plans.common import ALPHA, MODEL, class_counts, models_and_grid
+from coverset.plans.runs import (
+    RUN, SCORED, calibration_samples, each, fixed, judged_runs, mixed, sample_scores, stored_metrics,
+)
+from coverset.session import shared_dir
 from coverset.sources.predictions import labelled, predictions
 from coverset.sources.tables import dimension
 
 GRID_SIZES = [10, 20, 30]
 GRID_SEEDS = [0, 1, 2]
-GRID_METHODS = ["standard", "classwise", "classwise_default_standard", "classwise_default_max",
-                "cluster_proportional", "cluster_doubledip", "cluster_random", "regularized_classwise",
+FALLBACK_METHODS = {"classwise": "qhat_inf", "classwise_default_standard": "qhat_standard", "classwise_default_max": "qhat_max"}
+GRID_METHODS = ["standard", *FALLBACK_METHODS, *CLUSTER_METHODS, "regularized_classwise",
                 "exact_coverage_standard", "exact_coverage_classwise", "exact_coverage_cluster"]
-RUN_KEYS = ["model_id", "n_avg", "seed", "score"]
-
-
-def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], seeds: list[int]) -> DataFrame:
-    """(row_id, model_id, n_avg, seed, is_cal) for every labelled row and (size, seed); models
-    that cannot fill n_avg * K rows at a size have no sample at that size."""
-    k = dimension(models.select("model_id", "num_classes"))
-    runs = F.array(*[F.struct(F.lit(n).alias("n_avg"), F.lit(s).alias("seed")) for n in sizes for s in seeds])
-    r = rows.select("row_id", "model_id").join(k, MODEL).withColumn("_run", F.explode(runs)).select(
-        "row_id", "model_id", "num_classes", "_run.n_avg", "_run.seed")
-    r = r.withColumn("_quota", F.col("n_avg") * F.col("num_classes"))
-    keys = ["model_id", "n_avg", "seed"]
-    sizes_df = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.first("_quota").alias("_q"))
-    r = r.join(sizes_df.where(F.col("_rows") >= F.col("_q")).select(*keys), keys, "left_semi")
-    s = quota_split(r, keys, F.col("_quota"), "cal", F.col("seed"), "row_id")
-    return s.select("row_id", *keys, F.col("in_sample").alias("is_cal"))
 
 
-def stacked_scores(preds: DataFrame, models: DataFrame, scores: list[str]) -> DataFrame:
-    """(row_id, model_id, label, score, scores, true_score) for each score function."""
-    out = None
-    for name in scores:
-        s = with_scores(preds, models, name).select(
-            "row_id", "model_id", "label", F.lit(name).alias("score"), "scores", "true_score")
-        out = s if out is None else out.unionByName(s)
-    return out
+def grid_thresholds(known: DataFrame, grid: DataFrame, methods: list[str], alpha: float) -> DataFrame:
+    """Class thresholds of every run of the methods on the ``sample_scores``."""
+    runs = known.select(*SCORED).distinct()
+    classes = dimension(runs.join(grid, MODEL))
+    out = []
+    if "standard" in methods:
+        out.append(fixed(cal.qhat_standard(known, SCORED, alpha=alpha, groups=runs).join(grid, MODEL), "standard"))
+    if used := [m for m in FALLBACK_METHODS if m in methods]:
+        q = cal.classwise_fallbacks(known, SCORED, classes, alpha=alpha)
+        out += [fixed(q, m, FALLBACK_METHODS[m]) for m in used]
+    if "exact_coverage_standard" in methods or "exact_coverage_classwise" in methods:
+        pooled = cal.exact_params(known, SCORED, alpha=alpha, groups=runs)
+        if "exact_coverage_standard" in methods:
+            out.append(mixed(pooled.join(grid, MODEL), "exact_coverage_standard"))
+        if "exact_coverage_classwise" in methods:
+            out.append(mixed(cal.exact_params_classwise(known, SCORED, classes, alpha=alpha, pooled=pooled), "exact_coverage_classwise"))
+    if "regularized_classwise" in methods:
+        out.append(fixed(cal.qhat_regularized(known, SCORED, classes, alpha=alpha), "regularized_classwise"))
+    if clustered := {m: mode for m, mode in CLUSTER_METHODS.items() if m in methods}:
+        q = clustered_thresholds(known, SCORED, classes, clustered, False, alpha, seed=F.col("seed"))
+        out += [fixed(q.where(F.col("method") == m), m) for m in clustered]
+    if "exact_coverage_cluster" in methods:
+        q = clustered_thresholds(known, SCORED, classes, {"exact_coverage_cluster": "random"}, True, alpha, seed=F.col("seed"))
+        out.append(mixed(q, "exact_coverage_cluster"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def run_grid(preds: DataFrame, models: DataFrame, grid: DataFrame, sizes: list[int] = GRID_SIZES,
              seeds: list[int] = GRID_SEEDS, scores: list[str] = SCORE_NAMES, methods: list[str] = GRID_METHODS,
-             alpha: float = ALPHA) -> DataFrame:
+             alpha: float = ALPHA, store: str | None = None) -> DataFrame:
     """Metrics of every (model, n_avg, seed, score, method) run in the results-store layout.
 
     Every run has a row.  Its metrics are null where the model has too few labelled rows to fill
-    the calibration sample, or none left to evaluate.
+    the calibration sample, or none left to evaluate.  The rows are merged into the store at ``store``, by
+    default a new one under the shared checkpoint folder.
     """
-    lab = labelled(preds)
-    samples = materialize(calibration_samples(lab, models, sizes, seeds))
-    scored = materialize(stacked_scores(lab, models, scores))
-    rows = scored.join(samples, ["row_id", "model_id"])
-    cal_rows = rows.where("is_cal")
-    val_rows = rows.where(~F.col("is_cal"))
-    runs = samples.select("model_id", "n_avg", "seed").distinct().withColumn("score", F.explode(F.array(*[F.lit(s) for s in scores])))
-    run_grid_classes = dimension(runs.join(grid, MODEL))
-    mkeys = RUN_KEYS + ["method"]
-    branches = []
-
-    def sets_of(method: str, thresholds: DataFrame, pred_set, keys: list[str] = RUN_KEYS) -> None:
-        t = val_rows.join(dimension(thresholds), keys)
-        if "method" not in thresholds.columns:
-            t = t.withColumn("method", F.lit(method))
-        branches.append(t.select(*mkeys, "row_id", "label", pred_set.alias("pred_set")))
-
-    by_class = F.col("scores"), F.col("qhats")
-    if "standard" in methods:
-        q = cal.qhat_standard(cal_rows, RUN_KEYS, alpha=alpha, groups=runs).select(*RUN_KEYS, "qhat")
-        sets_of("standard", q, set_by_threshold(F.col("scores"), F.col("qhat")))
-    fallbacks = {"classwise": "qhat_inf", "classwise_default_standard": "qhat_standard", "classwise_default_max": "qhat_max"}
-    if any(m in methods for m in fallbacks):
-        arr = threshold_arrays(cal.classwise_fallbacks(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha),
-                               RUN_KEYS, list(fallbacks.values()))
-        for method, col in fallbacks.items():
-            if method in methods:
-                sets_of(method, arr.select(*RUN_KEYS, F.col(col + "s").alias("qhats")), set_by_class_thresholds(*by_class))
-    if "exact_coverage_standard" in methods or "exact_coverage_classwise" in methods:
-        pooled = cal.exact_params(cal_rows, RUN_KEYS, alpha=alpha, groups=runs)
-        if "exact_coverage_standard" in methods:
-            s = set_exact_standard(F.col("scores"), F.col("q_a"), F.col("q_b"), F.col("gamma"), F.col("row_id"), seed=0)
-            sets_of("exact_coverage_standard", pooled.drop("n_cal"), s)
-        if "exact_coverage_classwise" in methods:
-            q = cal.exact_params_classwise(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha, pooled=pooled)
-            s = set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id"), seed=0)
-            sets_of("exact_coverage_classwise", threshold_arrays(q, RUN_KEYS, ["q_a", "q_b", "gamma"]), s)
-    if "regularized_classwise" in methods:
-        q = cal.qhat_regularized(cal_rows, RUN_KEYS, run_grid_classes, alpha=alpha)
-        sets_of("regularized_classwise", threshold_arrays(q, RUN_KEYS, ["qhat"]), set_by_class_thresholds(*by_class))
-    clustered = {m: mode for m, mode in CLUSTER_METHODS.items() if m in methods}
-    if clustered:
-        q = clustered_thresholds(cal_rows, RUN_KEYS, run_grid_classes, clustered, False, alpha, seed=F.col("seed"))
-        sets_of("", threshold_arrays(q, mkeys, ["qhat"]), set_by_class_thresholds(*by_class))
-    if "exact_coverage_cluster" in methods:
-        q = clustered_thresholds(cal_rows, RUN_KEYS, run_grid_classes, {"exact_coverage_cluster": "random"}, True, alpha,
-                                 seed=F.col("seed"))
-        s = set_exact_classwise(F.col("scores"), F.col("q_as"), F.col("q_bs"), F.col("gammas"), F.col("row_id"), seed=0)
-        sets_of("", threshold_arrays(q, mkeys, ["q_a", "q_b", "gamma"]), s)
-    sets = branches[0]
-    for b in branches[1:]:
-        sets = sets.unionByName(b)
-    # Every method's sets are evaluated by one aggregate keyed by (run keys, method).
-    metrics = evaluate_sets(sets, mkeys, alpha=alpha).select(*mkeys, *METRIC_COLUMNS)
-    every = models.select("model_id")
-    for name, values in (("n_avg", sizes), ("seed", seeds), ("score", scores), ("method", methods)):
-        every = every.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
-    out = every.join(metrics, mkeys, "left")
-    return out.select("model_id", F.lit("random").alias("sampling"), F.col("n_avg").cast("int").alias("n_avg"), "score",
-                      F.col("seed").cast("int").alias("seed"), "method", F.lit(alpha).alias("alpha"), *METRIC_COLUMNS)
+    rows = labelled(preds).select("row_id", "model_id", "label", "probs").join(dimension(class_counts(preds, models)), MODEL)
+    samples = calibration_samples(rows, models, sizes, seeds, ["random"])
+    thresholds = grid_thresholds(sample_scores(rows, samples, scores), grid, methods, alpha)
+    counts, _ = judged_runs(rows, samples, thresholds, grid, seeds, scores)
+    every = each(models.select("model_id"), sampling=["random"], n_avg=sizes, seed=seeds, score=scores, method=methods)
+    metrics = stored_metrics(every, counts, alpha, store or shared_dir(preds.sparkSession, "grid-results"))
+    return metrics.select("model_id", "sampling", "n_avg", "score", "seed", "method", "alpha", *METRIC_COLUMNS)
 
 
-def conformal_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformal_experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Coverage and set-size metrics of every score, method, calibration size and seed."""
     models, grid = models_and_grid(spark, data_dir)
-    return run_grid(predictions(spark, data_dir), models, grid)
+    return run_grid(predictions(spark, data_dir), models, grid, store=store)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ SCORES = ["softmax", "APS", "RAPS"]
 SEEDS = [0, 1, 2, 3, 4]
 METHODS = ["standard", "classwise", "exact_coverage_classwise"]
 SAMPLE = ["model_id", "sampling", "n_avg", "seed"]
-RUN = [*SAMPLE, "score", "method"]
+SCORED = [*SAMPLE, "score"]
+RUN = [*SCORED, "method"]
 
 
 def each(df: DataFrame, **values: list) -> DataFrame:
@@ -32,7 +35,8 @@ def each(df: DataFrame, **values: list) -> DataFrame:
     return df
 
 
-def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], seeds: list[int]) -> DataFrame:
+def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], seeds: list[int],
+                        samplings: list[str] = SAMPLINGS) -> DataFrame:
     """(model_id, sampling, n_avg, seed, row_id, label, draw) of every sample that can be filled.
 
     'random' takes the first n_avg * K rows of a model in the order of a seed, 'balanced' the first n_avg
@@ -40,9 +44,9 @@ def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], se
     """
     known = rows.select("row_id", "model_id", "label").join(dimension(models.select("model_id", "num_classes")), MODEL)
     most = max(sizes)
-    ranked = first_in_order(known, ["model_id"], most * F.col("num_classes"), seeds).withColumn("sampling", F.lit("random"))
-    ranked = ranked.unionByName(
-        first_in_order(known, ["model_id", "label"], F.lit(most), seeds).withColumn("sampling", F.lit("balanced")))
+    of = {"random": (["model_id"], most * F.col("num_classes")), "balanced": (["model_id", "label"], F.lit(most))}
+    ranked = reduce(DataFrame.unionByName, [
+        first_in_order(known, *of[name], seeds).withColumn("sampling", F.lit(name)) for name in samplings])
     quota = F.col("n_avg") * F.when(F.col("sampling") == "random", F.col("num_classes")).otherwise(1)
     samples = each(ranked, n_avg=sizes).where(F.col("place") <= quota)
     full = samples.groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("_have"), F.first("num_classes").alias("_k")).where(
@@ -50,26 +54,58 @@ def calibration_samples(rows: DataFrame, models: DataFrame, sizes: list[int], se
     return materialize(samples.join(dimension(full), SAMPLE, "left_semi").select(*SAMPLE, "row_id", "label", "draw"))
 
 
-def run_thresholds(rows: DataFrame, samples: DataFrame, grid: DataFrame, scores: list[str], alpha: float) -> DataFrame:
-    """(run keys..., class_id, low, high, mix) of every run, as ``ModelRuns`` takes them."""
-    chosen = rows.select("row_id", "model_id", "probs").join(dimension(samples), ["row_id", "model_id"])
+def sample_scores(rows: DataFrame, samples: DataFrame, scores: list[str]) -> DataFrame:
+    """(sample keys..., score, row_id, label, true_score) of the rows of every sample."""
+    chosen = rows.drop("label").join(dimension(samples), ["row_id", "model_id"])
     true = [F.struct(F.lit(s).alias("score"), F.get(F.col(s), F.col("label")).alias("true_score")) for s in scores]
-    known = materialize(with_score_arrays(chosen, scores).select(*SAMPLE, "label", F.explode(F.array(*true)).alias("_s")).select(
-        *SAMPLE, "label", "_s.*"))
-    keys = [*SAMPLE, "score"]
-    runs = known.select(*keys).distinct()
+    return materialize(with_score_arrays(chosen, scores).select(
+        *SAMPLE, "row_id", "label", F.explode(F.array(*true)).alias("_s")).select(*SAMPLE, "row_id", "label", "_s.*"))
+
+
+def fixed(q: DataFrame, method: str, qhat: str = "qhat") -> DataFrame:
+    """Threshold rows by class as ``models_runs`` takes them."""
+    q = q.withColumnsRenamed({qhat: "low"}).withColumns({"high": F.col("low"), "mix": F.lit(1.0), "method": F.lit(method)})
+    return q.select(*RUN, "class_id", "low", "high", "mix")
+
+
+def mixed(q: DataFrame, method: str) -> DataFrame:
+    """The same from the pairs of thresholds of exact coverage."""
+    return q.withColumn("method", F.lit(method)).select(
+        *RUN, "class_id", F.col("q_a").alias("low"), F.col("q_b").alias("high"), F.col("gamma").alias("mix"))
+
+
+def run_thresholds(known: DataFrame, grid: DataFrame, alpha: float) -> DataFrame:
+    """(run keys..., class_id, low, high, mix) of every run on the ``sample_scores``."""
+    runs = known.select(*SCORED).distinct()
     classes = dimension(runs.join(grid, MODEL))
-    one = F.lit(1.0).alias("mix")
+    return fixed(cal.qhat_standard(known, SCORED, alpha=alpha, groups=runs).join(grid, MODEL), "standard").unionByName(
+        fixed(cal.qhat_classwise(known, SCORED, classes, alpha=alpha), "classwise")).unionByName(
+        mixed(cal.exact_params_classwise(known, SCORED, classes, alpha=alpha), "exact_coverage_classwise"))
+
+
+def judged_runs(rows: DataFrame, samples: DataFrame, thresholds: DataFrame, grid: DataFrame, seeds: list[int],
+                scores: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(counts of every run by class, set size and hit; the keys of all runs that have a sample).
+
+    Thresholds pass through the driver; there are a few for each model, run and class.
+    """
+    cuts = samples.groupBy(*SAMPLE, F.when(F.col("sampling") == "balanced", F.col("label")).alias("_class")).agg(
+        F.max("draw").alias("cut")).join(grid, MODEL).where(F.coalesce("_class", "class_id") == F.col("class_id"))
+    runs, names = models_runs(thresholds.toPandas(), cuts.drop("_class").toPandas(), seeds, scores)
+    named = rows.sparkSession.createDataFrame(
+        [tuple(r) for r in names[["model_id", "run", *RUN[1:]]].itertuples(index=False)],
+        "model_id long, run long, sampling string, n_avg int, seed int, score string, method string")
+    counts = judged(rows, runs, seeds, scores).join(dimension(named), ["model_id", "run"]).drop("run")
+    return materialize(counts), named.select(*RUN)
 
-    def plain(q: DataFrame, method: str) -> DataFrame:
-        return q.select(*keys, F.lit(method).alias("method"), "class_id", F.col("qhat").alias("low"), F.col("qhat").alias("high"), one)
 
-    pooled = cal.qhat_standard(known, keys, alpha=alpha, groups=runs).join(grid, MODEL)
-    exact = cal.exact_params_classwise(known, keys, classes, alpha=alpha).select(
-        *keys, F.lit("exact_coverage_classwise").alias("method"), "class_id", F.col("q_a").alias("low"), F.col("q_b").alias("high"),
-        F.col("gamma").alias("mix"))
-    return plain(pooled, "standard").unionByName(
-        plain(cal.qhat_classwise(known, keys, classes, alpha=alpha), "classwise")).unionByName(exact)
+def stored_metrics(every: DataFrame, counts: DataFrame, alpha: float, store: str) -> DataFrame:
+    """Metrics of the runs ``every`` lists, null for those without counts, after merging them into a store."""
+    metrics = every.select(*RUN).join(run_metrics(counts, RUN, alpha), RUN, "left").withColumns({
+        "alpha": F.lit(alpha), "written_at": F.current_timestamp()}).withColumn("result_id", F.xxhash64(*RUN, "alpha", "written_at"))
+    metrics = materialize(metrics.select("result_id", *RUN, "alpha", *METRIC_COLUMNS, "written_at"))
+    upsert_results(every.sparkSession, metrics, store)
+    return metrics
 
 
 def conformal_runs_store(spark: SparkSession, data_dir: str, store: str | None = None, sizes: list[int] = SIZES,
@@ -79,27 +115,16 @@ def conformal_runs_store(spark: SparkSession, data_dir: str, store: str | None =
     A run takes a sampling, a size (rows per class on average), a score, a seed and a method, and is judged
     on all labelled rows outside its sample.  A run whose sample cannot be filled has rows without results.
     ``store`` is the folder of a lasting store: runs made again replace themselves there and all others
-    stay; by default a new one is made under the shared checkpoint folder.  Thresholds pass through the
-    driver; there are a few for each model, run and class.
+    stay; by default a new one is made under the shared checkpoint folder.
     """
     store = store or shared_dir(spark, "runs-store")
     models, grid = models_and_grid(spark, data_dir)
     rows = labelled(predictions(spark, data_dir)).select("row_id", "model_id", "label", "probs")
     samples = calibration_samples(rows, models, sizes, seeds)
-    cuts = samples.groupBy(*SAMPLE, F.when(F.col("sampling") == "balanced", F.col("label")).alias("_class")).agg(
-        F.max("draw").alias("cut")).join(grid, MODEL).where(F.coalesce("_class", "class_id") == F.col("class_id"))
-    thresholds = run_thresholds(rows, samples, grid, SCORES, alpha)
-    runs, names = models_runs(thresholds.toPandas(), cuts.drop("_class").toPandas(), seeds, SCORES)
-    named = spark.createDataFrame(
-        [tuple(r) for r in names[["model_id", "run", *RUN[1:]]].itertuples(index=False)],
-        "model_id long, run long, sampling string, n_avg int, seed int, score string, method string")
-    counts = materialize(judged(rows, runs, seeds, SCORES).join(dimension(named), ["model_id", "run"]).drop("run"))
-
+    thresholds = run_thresholds(sample_scores(rows, samples, SCORES), grid, alpha)
+    counts, named = judged_runs(rows, samples, thresholds, grid, seeds, SCORES)
     every = each(models.select("model_id", "dataset"), sampling=SAMPLINGS, n_avg=sizes, score=SCORES, seed=seeds, method=METHODS)
-    metrics = every.join(run_metrics(counts, RUN, alpha), RUN, "left").withColumns({
-        "alpha": F.lit(alpha), "written_at": F.current_timestamp()}).withColumn("result_id", F.xxhash64(*RUN, "alpha", "written_at"))
-    metrics = materialize(metrics.select("result_id", *RUN, "alpha", *METRIC_COLUMNS, "written_at"))
-    upsert_results(spark, metrics, f"{store}/metrics")
+    metrics = stored_metrics(every, counts, alpha, f"{store}/metrics")
 
     catalog = dimension(read_table(spark, data_dir, "class_catalog").dropDuplicates(["dataset", "class_id"]))
     filled = named.select(*RUN, F.lit(True).alias("_filled"))
