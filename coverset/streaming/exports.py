@@ -92,8 +92,10 @@ def predictions_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_prediction_sets(spark: SparkSession, data_dir: str, thresholds: DataFrame, sink: str,
                         checkpoint: str | None = None, available_now: bool = True):
-    """Append a classwise prediction set to every valid 'test' or 'unlabeled' export.
+    """Append every valid export, with a classwise prediction set if its split is 'test' or 'unlabeled'.
 
+    Exports of other splits are kept without a set, so that an image which a later export moves out of
+    these splits loses its earlier set when the sink is read.
     ``thresholds`` holds one qhat per (model_id, class_id); it is bounded by models x classes
     and broadcast.  Rows go to ``sink`` in batch-id folders (replays overwrite their folder).
     """
@@ -104,10 +106,11 @@ def run_prediction_sets(spark: SparkSession, data_dir: str, thresholds: DataFram
     checkpoint = checkpoint or shared_dir(spark, "sets-checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ok = flag_exports(batch, models).where(F.col("reason").isNull() & F.col("split").isin("test", "unlabeled"))
+        ok = flag_exports(batch, models).where(F.col("reason").isNull())
         scores = F.transform("probs", lambda p: 1.0 - p)
         sets = ok.join(qa, "model_id").select(
-            "row_id", "model_id", "image_key", "exported_at", set_by_class_thresholds(scores, F.col("_qhats")).alias("pred_set"))
+            "row_id", "model_id", "image_key", "exported_at",
+            F.when(F.col("split").isin("test", "unlabeled"), set_by_class_thresholds(scores, F.col("_qhats"))).alias("pred_set"))
         sets.withColumn("set_size", F.size("pred_set")).write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
     writer = exports_stream(spark, data_dir).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -118,11 +121,11 @@ def run_prediction_sets(spark: SparkSession, data_dir: str, thresholds: DataFram
 
 
 def read_prediction_sets(spark: SparkSession, sink: str) -> DataFrame:
-    """Current sets: for each (model_id, image_key) the set of its latest export."""
+    """Current sets: for each (model_id, image_key) the set of its latest export, if that has one."""
     s = spark.read.parquet(sink).drop("batch_id")
     cols = ["row_id", "model_id", "image_key", "pred_set", "set_size"]
     best = s.groupBy("model_id", "image_key").agg(
-        F.max_by(F.struct(*cols), F.struct("exported_at", "row_id")).alias("_r"))
+        F.max_by(F.struct(*cols), F.struct("exported_at", "row_id")).alias("_r")).where(F.col("_r.pred_set").isNotNull())
     return best.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 

@@ -77,3 +77,42 @@ def test_bootstrap_draws_come_from_the_group(spark, sf001):
     assert draws.join(val, ["model_id", "label", "score"], "left_anti").count() == 0
     per = draws.groupBy("model_id", "label").agg(F.count("*").alias("c"), F.countDistinct("draw").alias("d")).collect()
     assert all(r["c"] == 50 and r["d"] == 50 for r in per)
+
+
+@pytest.fixture(scope="module")
+def common_classes(spark, sf001, tmp_path_factory):
+    """The tables without the models that lack rows of some class, which no sample per class can be drawn from."""
+    from coverset.plans.common import models_and_grid
+    from coverset.sources.predictions import labelled, predictions
+
+    folder = str(tmp_path_factory.mktemp("common"))
+    models, _ = models_and_grid(spark, sf001)
+    have = labelled(predictions(spark, sf001)).groupBy("model_id", "label").count().where("count >= 2").groupBy("model_id").count()
+    kept = models.join(have, "model_id").where("count = num_classes").select("model_id")
+    assert not kept.isEmpty()
+    for name in ("softmax_exports", "model_runs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").join(kept, "model_id", "left_semi").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_split_queries_fill_their_quotas(spark, common_classes):
+    from coverset.plans.common import models_and_grid
+
+    k = {r["model_id"]: r["num_classes"] for r in models_and_grid(spark, common_classes)[0].collect()}
+
+    def sizes(df, *keys):
+        return {tuple(r[:-1]): r[-1] for r in df.where("part = 'cal'").groupBy(*keys).count().collect()}
+
+    def part(df):
+        (name,) = [c for c in df.columns if c not in ("row_id", "model_id", "label")]
+        return df.withColumnRenamed(name, "part")
+
+    drawn = part(sampling.random_split(spark, common_classes, n_avg=3))
+    assert sizes(drawn, "model_id") == {(m,): 3 * n for m, n in k.items()}
+    even = part(sampling.balanced_split(spark, common_classes, n=2))
+    assert sizes(even, "model_id", "label") == {(m, c): 2 for m, n in k.items() for c in range(n)}
+    scaled = part(sampling.proportional_split(spark, common_classes, n=2))
+    every = {tuple(r[:2]): r[2] for r in scaled.groupBy("model_id", "label").count().collect()}
+    least = {m: min(n for (x, _), n in every.items() if x == m) for m in k}
+    assert sizes(scaled, "model_id", "label") == {(m, c): 2 * n // least[m] for (m, c), n in every.items()}
+    assert drawn.count() == even.count() == scaled.count() == sum(every.values())

@@ -37,3 +37,21 @@ def test_site_counts_match_reference_sql(spark, sf001):
 def test_site_counts_stream_equals_batch(spark, sf001):
     batch = exports.site_class_distribution(predictions(spark, sf001))
     assert_frames_equal(streams.site_class_distribution_stream(spark, sf001), batch, ["site", "model_id", "class_id"])
+
+
+def test_an_image_that_changes_split_leaves_no_set(spark, tmp_path):
+    """Made-up exports of one model: image 'moved' goes from 'test' to 'val', 'back' the other way."""
+    import datetime
+
+    def day(d):
+        return datetime.datetime(2026, 3, d)
+
+    rows = [(1, 1, "moved", "test", 0, [0.7, 0.3], "s", day(1)), (2, 1, "moved", "val", 0, [0.7, 0.3], "s", day(2)),
+            (3, 1, "back", "val", 1, [0.2, 0.8], "s", day(1)), (4, 1, "back", "test", 1, [0.2, 0.8], "s", day(2))]
+    spark.createDataFrame(rows, """row_id long, model_id long, image_key string, split string, label int, probs array<double>,
+        site string, exported_at timestamp""").coalesce(1).write.parquet(str(tmp_path / "softmax_exports.parquet"))
+    spark.createDataFrame([(1, "m", "d", "ce", "b", 1.0, 2, day(1))], """model_id long, model_name string, dataset string,
+        loss string, backbone string, temperature double, num_classes int, trained_at timestamp""").write.parquet(
+        str(tmp_path / "model_runs.parquet"))
+    got = streams.prediction_sets_stream(spark, str(tmp_path)).collect()
+    assert [(r["row_id"], r["image_key"], r["pred_set"]) for r in got] == [(4, "back", [0, 1])]
