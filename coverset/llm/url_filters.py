@@ -82,8 +82,8 @@ class Level:
 
 
 def key_hashes(key: Column) -> tuple[Column, Column]:
-    """Two hashes of a key, from which all bit places follow."""
-    return F.xxhash64(key), F.xxhash64(key, F.lit(1))
+    """Two independent hashes of a key, from which all bit places follow."""
+    return F.xxhash64(key), F.xxhash64(F.lit(1), key)
 
 
 def unsigned(column: pa.Array) -> np.ndarray:
