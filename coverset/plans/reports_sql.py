@@ -125,3 +125,14 @@ SELECT dataset, sampling, n_avg, score, method, alpha, loss, count(*) AS n_pairs
        avg(g) AS gap_gain, stddev_pop(g) / sqrt(nullif(count(g), 0)) AS gap_gain_se,
        avg(z) AS size_gain, stddev_pop(z) / sqrt(nullif(count(z), 0)) AS size_gain_se
 FROM f GROUP BY ALL"""
+
+
+BEST_TRADEOFFS_SQL = "WITH s AS (" + SEED_SUMMARY_SQL + """),
+r AS (SELECT m.dataset, s.sampling, s.n_avg, s.model_id, m.loss, s.score, s.method,
+             s.mean_class_cov_gap_mean AS gap, s.mean_setsize_mean AS size
+      FROM s JOIN model_runs m USING (model_id) WHERE s.mean_class_cov_gap_mean IS NOT NULL AND s.mean_setsize_mean IS NOT NULL),
+b AS (SELECT w.model_id AS wm, w.score AS ws, w.method AS wt, w.sampling, w.n_avg, l.model_id AS lm, l.score AS ls, l.method AS lt
+      FROM r w JOIN r l ON w.dataset = l.dataset AND w.sampling = l.sampling AND w.n_avg = l.n_avg
+           AND w.gap <= l.gap AND w.size <= l.size AND (w.gap < l.gap OR w.size < l.size))
+SELECT r.*, (SELECT count(*) FROM b WHERE (wm, ws, wt, b.sampling, b.n_avg) = (r.model_id, r.score, r.method, r.sampling, r.n_avg)) AS n_beaten
+FROM r WHERE NOT EXISTS (SELECT 1 FROM b WHERE (lm, ls, lt, b.sampling, b.n_avg) = (r.model_id, r.score, r.method, r.sampling, r.n_avg))"""

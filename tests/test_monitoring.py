@@ -9,13 +9,14 @@ import pytest
 from coverset.operators.order_stats import order_statistic_before
 from coverset.plans import monitoring, reports
 from coverset.plans.monitoring_sql import COVERAGE_BY_SITE_SQL, MONTHLY_RECALIBRATION_SQL
-from coverset.plans.reports_sql import LOSS_COMPARISON_SQL
+from coverset.plans.reports_sql import BEST_TRADEOFFS_SQL, LOSS_COMPARISON_SQL
 from tests.conftest import assert_same_rows
 
 CASES = [
     (monitoring.coverage_by_site, COVERAGE_BY_SITE_SQL, ["model_id", "site", "class_id"]),
     (monitoring.monthly_recalibration, MONTHLY_RECALIBRATION_SQL, ["model_id", "month"]),
     (reports.loss_comparison, LOSS_COMPARISON_SQL, ["dataset", "sampling", "n_avg", "score", "method", "alpha", "loss"]),
+    (reports.best_tradeoffs, BEST_TRADEOFFS_SQL, ["model_id", "sampling", "n_avg", "score", "method"]),
 ]
 
 
