@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverset.session import materialize
+from coverset.sources.tables import dimension
 
 BUCKETS_PER_OCTAVE = 1024
 _OFFSET = 1100 * BUCKETS_PER_OCTAVE
@@ -91,6 +92,29 @@ def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict
     return materialize(out.select(*keys, "n", *[F.col("_m")[name].alias(name) for name in ranks]))
 
 
+def order_statistic_of_copies(values: DataFrame, keys: list[str], value: str, rank: RankFn, name: str) -> DataFrame:
+    """(keys..., n, name) with the rank-th smallest value of each group, null where there is none.
+
+    For values that a plan makes many of from each row, as when trying many parameters.  The first pass counts
+    them by bucket, so that tasks shuffle counts only; the second makes them again and shuffles just those of
+    the bucket that holds the rank.
+    """
+    rows = values.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).withColumn(
+        "_b", value_bucket(F.col("_v")))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = materialize(rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")).select(
+        *keys, "_b", (F.sum("_c").over(running) - F.col("_c")).alias("_lo"), F.sum("_c").over(running).alias("_hi"),
+        F.sum("_c").over(group).alias("n")))
+    wanted = rank(F.col("n"))
+    located = hist.where((F.col("_lo") < wanted) & (wanted <= F.col("_hi"))).select(*keys, "_b", (wanted - F.col("_lo")).alias("_rin"))
+    same = rows.join(dimension(materialize(located)), keys + ["_b"]).groupBy(*keys, "_rin", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = same.withColumn("_upto", F.sum("_c").over(upto)).where(
+        (F.col("_upto") >= F.col("_rin")) & (F.col("_upto") - F.col("_c") < F.col("_rin")))
+    return materialize(hist.where("_lo = 0").select(*keys, "n").join(found.select(*keys, F.col("_v").alias(name)), keys, "left"))
+
+
 def order_statistic_before(values: DataFrame, keys: list[str], value: str, period: str, moments: DataFrame,
                            rank: RankFn, name: str) -> DataFrame:
     """(keys..., <period>, n, name) over all values of earlier periods, for each row of ``moments``.
