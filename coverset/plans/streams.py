@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coverset.operators import calibrate as cal
 from coverset.plans.common import ALPHA, MODEL, models_and_grid
 from coverset.session import shared_dir
+from coverset.sources.prediction_store import stored_site_counts
 from coverset.sources.predictions import labelled, predictions
 from coverset.streaming import exports
 
@@ -39,7 +40,7 @@ def prediction_sets_stream(spark: SparkSession, data_dir: str, alpha: float = AL
 
 
 def site_class_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled exports per collecting site, model and class, maintained from the stream."""
+    """Labelled exports per collecting site, model and class, kept up to date batch by batch."""
     store = shared_dir(spark, "site-counts-store")
     exports.run_ingest(spark, data_dir, store)
-    return exports.site_class_distribution(exports.read_predictions(spark, store))
+    return stored_site_counts(spark, store)

@@ -1,15 +1,13 @@
 """Structured Streaming over the exports table: ingest, prediction sets and site counts.
 
-Exports arrive out of order and are sometimes re-exported.  The streams therefore never
-decide "latest export" inside a micro-batch: every valid row is appended, and the latest row
-per (model_id, image_key) is chosen by an aggregate when the table is read (merge on read).
-That choice does not depend on arrival order or batching, so a stream's final result equals
-the batch job over the final table.
-
-Each micro-batch is written by ``foreachBatch`` into a folder named by its batch id with
-overwrite, so a batch replayed after a restart replaces its own earlier attempt: the sinks
-hold no duplicates and lose nothing.  Stream progress lives in a checkpoint folder that must
-be shared by all executors (by default under the session's ``spark.checkpoint.dir``).
+Exports arrive out of order and are sometimes re-exported.  Ingest merges each micro-batch into a lasting
+store in which the latest export of an image stays, whatever came first.  Prediction sets are appended, and
+the latest one per image is chosen when they are read.  Neither depends on arrival order or batching, so a
+stream's final result equals the batch job over the final table.
+
+A batch replayed after a restart changes nothing: merging it again gives the same rows, and appended batches
+have a folder of their own, named by batch id, which the replay overwrites.  Stream progress lives in a
+checkpoint folder that must be shared by all executors (by default under ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -21,7 +19,8 @@ from pyspark.sql import functions as F
 
 from coverset.operators.sets import set_by_class_thresholds
 from coverset.session import shared_dir
-from coverset.sources.predictions import PREDICTION_COLUMNS, flag_exports, latest_valid
+from coverset.sources.prediction_store import stored_predictions, upsert_predictions
+from coverset.sources.predictions import PREDICTION_COLUMNS, flag_exports
 from coverset.sources.tables import dimension, model_info
 
 
@@ -48,8 +47,8 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 def run_ingest(spark: SparkSession, data_dir: str, store: str, checkpoint: str | None = None,
                available_now: bool = True):
-    """Validate streamed exports into ``store``: valid rows under ``store/log`` partitioned by
-    model and split, rejected rows with their reason under ``store/quarantine``.
+    """Merge valid streamed exports into the predictions store at ``store``, with its site counts; rejected
+    rows go with their reason to ``store/quarantine``.
 
     Returns the started query (already finished with ``available_now``).
     """
@@ -57,11 +56,11 @@ def run_ingest(spark: SparkSession, data_dir: str, store: str, checkpoint: str |
     checkpoint = checkpoint or shared_dir(spark, "ingest-checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_exports(batch, models)
-        valid = flagged.where(F.col("reason").isNull()).select(*PREDICTION_COLUMNS)
-        valid.write.mode("overwrite").partitionBy("model_id", "split").parquet(_batch_folder(f"{store}/log", batch_id))
+        flagged = flag_exports(batch, models).persist()
+        upsert_predictions(flagged.where(F.col("reason").isNull()), store)
         rejected = flagged.where(F.col("reason").isNotNull()).select(*PREDICTION_COLUMNS, "reason")
         rejected.write.mode("overwrite").parquet(_batch_folder(f"{store}/quarantine", batch_id))
+        flagged.unpersist()
 
     writer = exports_stream(spark, data_dir).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -70,13 +69,6 @@ def run_ingest(spark: SparkSession, data_dir: str, store: str, checkpoint: str |
     return query
 
 
-def read_predictions(spark: SparkSession, store: str) -> DataFrame:
-    """The predictions table of an ingest store: the latest valid export per (model_id, image_key)."""
-    log = spark.read.parquet(f"{store}/log").withColumn("reason", F.lit(None).cast("string"))
-    return latest_valid(log.select(*[F.col(c).cast("bigint") if c == "model_id" else F.col(c) for c in PREDICTION_COLUMNS],
-                                   "reason"))
-
-
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Rejected rows, each row_id once, with the reason."""
     q = spark.read.parquet(f"{store}/quarantine")
@@ -87,7 +79,7 @@ def predictions_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports as a stream into a fresh store and read back the predictions table."""
     store = shared_dir(spark, "predictions-store")
     run_ingest(spark, data_dir, store)
-    return read_predictions(spark, store)
+    return stored_predictions(spark, store)
 
 
 def run_prediction_sets(spark: SparkSession, data_dir: str, thresholds: DataFrame, sink: str,
