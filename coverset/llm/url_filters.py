@@ -5,6 +5,7 @@ keys; the second holds the unlisted keys of the corpus that the first lets throu
 third the listed keys that the second lets through, and so on until no key is mistaken.  A key is
 listed if the first level that lacks it has an even number.  As the levels are built over all keys
 of the corpus, the answer is exact for each of them, and pages are judged where they are read.
+Where a cascade would outgrow a task's memory, keys are dealt into parts with a cascade each.
 (Larisch et al., "CRLite", 2017, use the same structure for certificates.)
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverset.llm.batches import mixed
-from coverset.session import materialize
+from coverset.session import materialize, shared_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -90,14 +92,16 @@ def unsigned(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
-def bloom_level(number: int, keys: DataFrame, count: int, mistakes: float, max_bytes: int) -> Level:
+def bits_per_key(mistakes: float) -> float:
+    return -math.log(mistakes) / math.log(2) ** 2
+
+
+def bloom_level(number: int, keys: DataFrame, count: int, mistakes: float) -> Level:
     """A filter for ``count`` keys (a, b) that lets through a share of ``mistakes`` of all others.
 
     Tasks combine their bits, and the filter itself is all that reaches the driver.
     """
-    words = max(1, math.ceil(count * -math.log(mistakes) / math.log(2) ** 2 / 64))
-    if 8 * words > max_bytes:
-        raise ValueError(f"a filter for {count} keys takes {8 * words} bytes; max_bytes is {max_bytes}")
+    words = max(1, math.ceil(count * bits_per_key(mistakes) / 64))
     level = Level(number, np.zeros(words, dtype=np.uint64), max(1, round(-math.log2(mistakes))))
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,42 +141,61 @@ def in_cascade(spark, cascade: Cascade, a: Column, b: Column) -> Column:
     return F.arrow_udf(lists, "boolean")(a, b)
 
 
-def filter_cascade(keys: DataFrame, key: str, listed: str, max_bytes: int = 256 << 20) -> Cascade:
-    """The cascade for all keys of a corpus; column ``listed`` says which of them are listed.
+def part_of(a: Column, parts: int) -> Column:
+    return F.pmod(a, F.lit(parts)).cast("int")
+
+
+def filter_cascade(keys: DataFrame, key: str, listed: str, max_bytes: int = 64 << 20) -> list[Cascade]:
+    """The cascades for all keys of a corpus; column ``listed`` says which of them are listed.
 
     A key that occurs several times is listed if any of its rows says so; null keys and null flags
-    count as the empty key and as unlisted.  Levels are broadcast, so each may take ``max_bytes``
-    at most; beyond that the build stops with an error.
+    count as the empty key and as unlisted.  A cascade takes about ``max_bytes``, enough for some 30
+    million listed keys; more keys are dealt into as many parts as they need, by ``part_of``.
     """
-    spark = keys.sparkSession
     a, b = key_hashes(F.coalesce(key, F.lit("")))
     universe = materialize(keys.select(a.alias("a"), b.alias("b"), F.coalesce(listed, F.lit(False)).alias("listed"))
                            .groupBy("a", "b").agg(F.max("listed").alias("listed")))
     sizes = dict(universe.groupBy("listed").count().collect())
-    inside, outside = universe.where("listed").drop("listed"), universe.where("not listed").drop("listed")
     count, others = sizes.get(True, 0), sizes.get(False, 0)
     mistakes = min(0.5, max(math.sqrt(0.5) * count / others, 1e-6)) if others else 0.5
+    later = (mistakes * others + LATER_MISTAKES * count) / (1 - LATER_MISTAKES)
+    size = (count * bits_per_key(mistakes) + later * bits_per_key(LATER_MISTAKES)) / 8
+    parts = max(1, math.ceil(size / max_bytes)) if count else 1
+    if parts == 1:
+        return [cascade_of(universe, mistakes)]
+    dealt = shared_dir(keys.sparkSession, "filter-keys")
+    universe.withColumn("part", part_of(F.col("a"), parts)).repartition("part", F.pmod("b", F.lit(16))).write.partitionBy("part").parquet(dealt)
+    own = keys.sparkSession.read.schema("a long, b long, listed boolean, part int").parquet(dealt)
+    return [cascade_of(own.where(F.col("part") == i).drop("part"), mistakes) for i in range(parts)]
+
+
+def cascade_of(universe: DataFrame, mistakes: float) -> Cascade:
+    """Levels for the distinct keys (a, b, listed), the first letting through a share of ``mistakes``."""
+    inside, outside = universe.where("listed").drop("listed"), universe.where("not listed").drop("listed")
+    count = inside.count()
     levels: list[Level] = []
     while count:
-        levels.append(bloom_level(len(levels), inside, count, mistakes, max_bytes))
-        passed = in_cascade(spark, Cascade(levels[-1:]), F.col("a"), F.col("b"))
+        levels.append(bloom_level(len(levels), inside, count, mistakes))
+        passed = in_cascade(universe.sparkSession, Cascade(levels[-1:]), F.col("a"), F.col("b"))
         inside, outside = materialize(outside.where(passed)), inside
         count, mistakes = inside.count(), LATER_MISTAKES
     return Cascade(levels)
 
 
-def judged(urls: DataFrame, url: str, rules: list[Rule], cascade: Cascade) -> DataFrame:
+def judged(urls: DataFrame, url: str, rules: list[Rule], cascades: list[Cascade]) -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     The longest fitting rule decides; without one, a listed key (host and path) is blocked.  Null
-    URLs and such without ``://`` have empty parts.  Columns of these names are replaced.
+    URLs and such without ``://`` have empty parts.  Columns of these names are replaced.  With several
+    cascades, the URLs are read once for each, so that a task holds one cascade only.
     """
-    host, path = host_of(F.col(url)), path_of(F.col(url))
-    rows = urls.withColumns({"_host": host, "_path": path})
-    a, b = key_hashes(F.concat("_host", "_path"))
-    rows = rows.withColumn("_listed", in_cascade(urls.sparkSession, cascade, a, b)).withColumn(
-        "_rule", fitting_rule(F.col("_host"), F.col("_path"), rules))
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow"))
-    return rows.withColumns({
-        "host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_rule.rule"), "verdict": verdict,
-    }).drop("_host", "_path", "_listed", "_rule")
+    rows = urls.select(F.struct("*").alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    a, b = key_hashes(F.concat("host", "path"))
+    parts = [
+        (rows if len(cascades) == 1 else rows.where(part_of(a, len(cascades)) == i)).withColumn(
+            "listed", in_cascade(urls.sparkSession, cascade, a, b))
+        for i, cascade in enumerate(cascades)]
+    found = reduce(DataFrame.union, parts).withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
+    kept = [F.col("row")[c].alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    verdict = F.coalesce("fitting.verdict", F.when(F.col("listed"), "block").otherwise("allow"))
+    return found.select(*kept, "host", "path", F.col("fitting.rule").alias("rule"), verdict.alias("verdict"))

@@ -92,8 +92,8 @@ def test_sketches_estimate_sets(spark):
 def test_cascade_is_exact_for_all_keys(spark):
     keys = spark.range(5000).select(F.concat(F.lit("h/"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     cascade = filter_cascade(keys, "key", "listed")
-    assert len(cascade.levels) > 1
-    urls = keys.select(F.concat(F.lit("http://"), "key", F.lit("?q")).alias("url"), "listed", F.lit("old").alias("path"))
+    assert len(cascade) == 1 and len(cascade[0].levels) > 1
+    urls = keys.select(F.concat(F.lit("http://"), "key", F.lit("?q")).alias("url"), "listed", F.lit("old").alias("path"), F.lit(1).alias("row"))
     rules = [Rule("allow", "b.example", "/"), Rule("block", "b.example", "/x")]
     assert judged(urls, "url", rules, cascade).where("(verdict = 'block') <> listed").count() == 0
     odd = spark.createDataFrame([(None,), ("no scheme",), ("http://A.B.example/xy#z",), ("http://b.example/y",), ("http://b.example",)], "url string")
@@ -101,7 +101,17 @@ def test_cascade_is_exact_for_all_keys(spark):
     assert [r[:3] for r in got] == [("", "", None), ("", "", None), ("a.b.example", "/xy", "b.example/x"),
                                     ("b.example", "/y", "b.example/"), ("b.example", "", None)]
     assert [r[3] for r in got[2:4]] == ["block", "allow"]
-    assert filter_cascade(keys.where("false"), "key", "listed").levels == []
+    assert [c.levels for c in filter_cascade(keys.where("false"), "key", "listed")] == [[]]
+
+
+def test_keys_beyond_one_cascade_are_dealt_into_parts(spark):
+    keys = spark.range(3000).select(F.concat(F.lit("h/"), "id").alias("key"), (F.col("id") % 5 == 0).alias("listed"))
+    cascades = filter_cascade(keys, "key", "listed", max_bytes=200)
+    assert len(cascades) > 2 and all(sum(8 * len(level.words) for level in c.levels) < 300 for c in cascades)
+    urls = keys.select(F.concat(F.lit("http://"), "key").alias("url"), "listed")
+    got = judged(urls, "url", [], cascades)
+    assert got.columns == ["url", "listed", "host", "path", "rule", "verdict"] and got.count() == 3000
+    assert got.where("(verdict = 'block') <> listed").count() == 0
 
 
 def all_segmentations(lattice, word):
