@@ -16,7 +16,7 @@ from coverset.operators import calibrate as cal
 from coverset.operators import profile
 from coverset.operators.clustering import assign_clusters, cluster_members, partitions_by_count, silhouette_scores
 from coverset.operators.metrics import METRIC_COLUMNS, evaluate_sets
-from coverset.operators.sampling import quota_split
+from coverset.operators.runs import first_in_order
 from coverset.operators.sets import set_by_class_thresholds, set_exact_classwise, threshold_arrays
 from coverset.plans.common import ALPHA, MODEL, models_and_grid
 from coverset.plans.profiling import calibration_scores, clustering_params_from_counts, embed_classes
@@ -87,12 +87,11 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.select("row_id", "model_id", "label", (1.0 - F.get("probs", F.col("label"))).alias("true_score"))
 
 
-def _samples(rows: DataFrame, keys: list[str], models: DataFrame, n_avg: Column, seed: Column) -> DataFrame:
-    """Rows of random samples of min(n_avg * K, N) rows per (keys...), N being the group's rows."""
-    k = dimension(models.select("model_id", "num_classes"))
-    r = rows.join(k, MODEL).withColumn("_quota", n_avg * F.col("num_classes"))
-    quota = F.least(F.col("_quota"), F.col("_n"))
-    return quota_split(r, keys, quota, "cal", seed, "row_id").where("in_sample").drop("in_sample", "_quota")
+def _samples(spark: SparkSession, data_dir: str, n_avg: int, seeds: list[int]) -> DataFrame:
+    """The first n_avg * K labelled rows of each model (or all) in the random order of each seed, with their place."""
+    models, _ = models_and_grid(spark, data_dir)
+    rows = _labelled_scores(spark, data_dir).join(dimension(models.select("model_id", F.col("num_classes").alias("k"))), "model_id")
+    return first_in_order(rows, MODEL, n_avg * F.col("k"), seeds)
 
 
 def embedding_stability(spark: SparkSession, data_dir: str, n_avg: int = 100, trials: int = STABILITY_TRIALS) -> DataFrame:
@@ -100,9 +99,7 @@ def embedding_stability(spark: SparkSession, data_dir: str, n_avg: int = 100, tr
 
     A model with fewer than n_avg * K labelled rows has all of them in every trial.
     """
-    models, _ = models_and_grid(spark, data_dir)
-    rows = _labelled_scores(spark, data_dir).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-    sample = _samples(rows, ["trial", "model_id"], models, F.lit(n_avg), F.col("trial"))
+    sample = _samples(spark, data_dir, n_avg, list(range(trials))).withColumnRenamed("seed", "trial")
     emb = embed_classes(sample, ["trial", "model_id"])
     per_dim = emb.select("trial", "model_id", "class_id", F.posexplode("embedding").alias("dim", "v"))
     g = per_dim.groupBy("model_id", "class_id", "dim").agg(F.stddev_pop("v").alias("sd"), F.countDistinct("trial").alias("_t"))
@@ -116,12 +113,14 @@ def clustering_feasibility(spark: SparkSession, data_dir: str, sizes: list[int]
                            alpha: float = ALPHA) -> DataFrame:
     """For each calibration size, the automatic heuristic's cluster count on a random sample.
 
+    Samples are nested: one random order of a model's rows serves every size.
     A model with fewer than n_avg * K labelled rows at a size is judged by all of them.
     """
-    models, grid = models_and_grid(spark, data_dir)
-    rows = _labelled_scores(spark, data_dir).withColumn("n_avg", F.explode(F.array(*[F.lit(n) for n in sizes])))
-    sample = _samples(rows, ["n_avg", "model_id"], models, F.col("n_avg"), F.lit(0))
-    g = dimension(grid).withColumn("n_avg", F.explode(F.array(*[F.lit(n) for n in sizes])))
+    _, grid = models_and_grid(spark, data_dir)
+    each = F.array(*map(F.lit, sizes))
+    sample = _samples(spark, data_dir, max(sizes), [0]).withColumn(
+        "n_avg", F.explode(F.filter(each, lambda n: F.col("place") <= n * F.col("k"))))
+    g = dimension(grid).withColumn("n_avg", F.explode(each))
     counts = profile.class_counts(sample, ["n_avg", "model_id"], g)
     p = clustering_params_from_counts(counts, ["n_avg", "model_id"], alpha)
     return p.select("model_id", F.col("n_avg").cast("int").alias("n_avg"), "n_min", "num_clusters", "clustering_skipped")

@@ -162,9 +162,9 @@ def coverage_evaluation_report(spark: SparkSession, data_dir: str, alpha: float
 
 
 def _labelled_test_sets(spark, data_dir, alpha):
-    sets = prediction_sets(spark, data_dir, alpha)
-    lab = predictions(spark, data_dir).where((F.col("split") == "test") & F.col("label").isNotNull())
-    return sets.join(lab.select("row_id", "label"), "row_id")
+    _, grid = models_and_grid(spark, data_dir)
+    scored, rows = _cal(spark, data_dir, "softmax")
+    return classwise_sets(calibration_rows(scored, "test"), cal.qhat_classwise(rows, MODEL, grid, alpha=alpha))
 
 
 def coverage_metrics_query(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:

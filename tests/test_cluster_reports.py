@@ -53,3 +53,14 @@ def test_feasibility_has_a_row_for_every_model_and_size(spark, sf001, counts):
     rows = C.clustering_feasibility(spark, sf001, sizes=[10, 400]).collect()
     assert sorted((r["model_id"], r["n_avg"]) for r in rows) == sorted((m, n) for m in counts for n in (10, 400))
     assert all(r["n_min"] >= 9 for r in rows)
+
+
+def test_samples_are_whole_and_nested(spark, sf001, counts):
+    """A sample has as many rows as asked for, or all; with all rows, a size is judged as the model's whole table."""
+    sizes = {(r["model_id"], r["seed"]): r["count"] for r in C._samples(spark, sf001, 30, [0, 5]).groupBy("model_id", "seed").count().collect()}
+    assert sizes == {(m, s): min(30 * k, n) for m, (n, k) in counts.items() for s in (0, 5) if n}
+    rows = {(r["model_id"], r["n_avg"]): r for r in C.clustering_feasibility(spark, sf001, sizes=[5, 10**6]).collect()}
+    whole = labelled(predictions(spark, sf001)).groupBy("model_id", "label").count().toPandas()
+    for m, (_, k) in counts.items():
+        own = whole[whole["model_id"] == m]["count"]
+        assert rows[m, 10**6]["n_min"] == max(9, own.min() if len(own) == k else 0)
