@@ -86,7 +86,10 @@ def remap_classes(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> D
 
 def remove_rare_classes(spark: SparkSession, data_dir: str, thresh: int = 250) -> DataFrame:
     """Drop classes with fewer than ``thresh`` labelled rows, renumber the rest by first
-    appearance and renormalise each row's probabilities over the kept classes."""
+    appearance and renormalise each row's probabilities over the kept classes.
+
+    Where all of a row's kept probabilities are 0, they become null.
+    """
     lab = labelled(predictions(spark, data_dir))
     per = lab.groupBy("model_id", F.col("label").alias("class_id")).agg(
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
@@ -99,7 +102,7 @@ def remove_rare_classes(spark: SparkSession, data_dir: str, thresh: int = 250) -
     return rows.select(
         "row_id", "model_id",
         (F.array_position("_keep", F.col("label")) - 1).cast("int").alias("label"),
-        F.transform(sub, lambda x: x / total).alias("probs"),
+        F.transform(sub, lambda x: F.try_divide(x, total)).alias("probs"),
     )
 
 
