@@ -7,6 +7,8 @@ per-model class counts as an array column, produced once by a small aggregate an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,32 +38,40 @@ def softmax_scores(probs: Column) -> Column:
     return F.transform(probs, lambda p: 1.0 - p)
 
 
+def for_each_class(score: Callable[[Column], Column], **arrays: Column) -> Column:
+    """``score`` of every class, from a struct that holds the class's value of each array.
+
+    The arrays are computed once a row.  An array that ``score`` indexed itself would be computed anew for
+    every class, also if it is a column of its own: the optimizer puts the expression back in.
+    """
+    return F.transform(F.arrays_zip(*[values.alias(name) for name, values in arrays.items()]), score)
+
+
 def aps_scores(probs: Column, rc: Column, u: Column) -> Column:
-    return F.transform(probs, lambda p, k: F.get(rc["cums"], k) - F.get(u, k) * p)
+    return for_each_class(lambda c: c["cum"] - c["u"] * c["p"], p=probs, cum=rc["cums"], u=u)
 
 
 def raps_scores(probs: Column, rc: Column, u: Column, lmbda: float = RAPS_LAMBDA, kreg: int = RAPS_KREG,
                 lambdas: Column | None = None) -> Column:
     """RAPS; ``lambdas`` gives a per-class weight array (FRAPS) instead of one ``lmbda``."""
-    def pen(k):
-        lam = F.get(lambdas, k) if lambdas is not None else F.lit(lmbda)
-        return F.greatest(F.lit(0.0), lam * (F.get(rc["ranks"], k) - F.lit(kreg)))
-    return F.transform(probs, lambda p, k: F.get(rc["cums"], k) + pen(k) - F.get(u, k) * p)
+    weights = {} if lambdas is None else {"lam": lambdas}
+
+    def score(c: Column) -> Column:
+        lam = F.lit(lmbda) if lambdas is None else c["lam"]
+        return c["cum"] + F.greatest(F.lit(0.0), lam * (c["rank"] - F.lit(kreg))) - c["u"] * c["p"]
+    return for_each_class(score, p=probs, cum=rc["cums"], rank=rc["ranks"], u=u, **weights)
 
 
 def saps_scores(probs: Column, rc: Column, u: Column, lmbda: float = SAPS_LAMBDA) -> Column:
-    pmax = F.array_max(probs)
-    return F.transform(
-        probs,
-        lambda p, k: F.when(F.get(rc["ranks"], k) == 1, pmax - F.get(u, k) * pmax).otherwise(
-            pmax + F.lit(lmbda) * (F.get(rc["ranks"], k) - 1) - F.get(u, k) * F.lit(lmbda)
-        ),
-    )
+    return for_each_class(
+        lambda c: F.when(c["rank"] == 1, c["top"] - c["u"] * c["top"]).otherwise(
+            c["top"] + F.lit(lmbda) * (c["rank"] - 1) - c["u"] * F.lit(lmbda)),
+        rank=rc["ranks"], u=u, top=F.array_repeat(F.array_max(probs), F.size(probs)))
 
 
 def rank_penalty(base: Column, rc: Column, weights: Column, lmbda: float = TACP_LAMBDA) -> Column:
     """base_k + lambda * rank_k * weight_k; weights are 0/1 head flags or n_k / n_max."""
-    return F.transform(base, lambda s, k: s + F.lit(lmbda) * F.get(rc["ranks"], k) * F.get(weights, k))
+    return for_each_class(lambda c: c["base"] + F.lit(lmbda) * c["rank"] * c["weight"], base=base, rank=rc["ranks"], weight=weights)
 
 
 def head_mask(counts: Column, eta: float = TACP_ETA) -> Column:
@@ -72,22 +82,19 @@ def head_mask(counts: Column, eta: float = TACP_ETA) -> Column:
     lo = F.floor(h).cast("int")
     hi = F.ceil(h).cast("int")
     t = F.get(srt, lo) + (h - lo) * (F.get(srt, hi) - F.get(srt, lo))
-    return F.transform(counts, lambda c: F.when(c >= t, 1.0).otherwise(0.0))
+    return for_each_class(lambda c: F.when(c["n"] >= c["t"], 1.0).otherwise(0.0), n=counts, t=F.array_repeat(t, n))
 
 
 def smooth_weights(counts: Column) -> Column:
     """n_k / n_max per class."""
-    top = F.array_max(counts)
-    return F.transform(counts, lambda c: c.cast("double") / top)
+    return for_each_class(lambda c: c["n"].cast("double") / c["top"], n=counts, top=F.array_repeat(F.array_max(counts), F.size(counts)))
 
 
 def score_inputs(name: str, probs: Column, row_id: Column, randomize: bool = True, seed: int = 0) -> dict[str, Column]:
     """The shared per-row arrays a score reads many times: ranks and running sums, and draws.
 
     Bind them to columns once, in order (``withColumn("_<name>", ...)``; ``rc`` reads the bound
-    ``_order``), and pass the column references to ``score_array``: a higher-order function
-    re-evaluates any expression it indexes inside its lambda for every element, so unbound
-    they would be recomputed once per class.
+    ``_order``), and pass the column references to ``score_array``, so that scores share them.
     """
     if name == "softmax":
         return {}

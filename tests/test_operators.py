@@ -156,3 +156,15 @@ def test_positions_within_are_exact_ranks(spark):
         for pos, (_, i) in enumerate(sorted(items)):
             want[(g, i)] = (pos, len(items))
     assert {(r["g"], r["id"]): (r["_pos"], r["_n"]) for r in got} == want
+
+
+@pytest.mark.parametrize("name", ["APS", "TACP_APS", "TACP_RAPS"])
+def test_scores_take_one_draw_for_each_class(spark, name):
+    """Draws, ranks and class weights are computed once a row, not again for every class."""
+    from coverset.operators.runs import with_score_arrays
+
+    rows = spark.createDataFrame([(1, [0.5, 0.3, 0.2], [4, 2, 1])], "row_id long, probs array<double>, counts array<long>")
+    plan = with_score_arrays(rows, [name])._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan
+    # An index taken for each class would bring the whole array's computation with it.
+    assert "[lambda" not in plan
