@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from coverset.llm.batches import segment_sums, words_of
 
 # Text bytes to encode at a time: the more, the fewer words are looked up again.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 # Distinct words whose ids a task process remembers from batch to batch.
 HELD_WORDS = 1 << 19
 PROBE = "Over  the\tlazy-dog's\n\n 12,5 ÉTÉ "

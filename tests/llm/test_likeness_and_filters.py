@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coverset.llm.fingerprints import containment, distinct_count, merged_by, resemblance, sketch
+from coverset.llm.components import component_labels
 from coverset.llm.near_duplicates import linked_to, near_duplicates
 from coverset.llm.pieces import SPACE, PieceLattice
 from coverset.llm.preferences import preference_turns
@@ -153,3 +154,12 @@ def test_preference_pairs_share_their_prompt(spark):
     assert [r["content"][r["train_from"]:r["train_to"]] for r in rows] == [
         "", "", "", "yes<|im_end|>", "no<|im_end|>", "", "alone<|im_end|>"]
     assert preference_turns(chosen.where("false"), rejected.where("false"), "pair").count() == 0
+
+
+def test_long_chains_of_links_keep_small_estimates(spark):
+    """A chain needs many rounds; what the planner believes of a round's size must not build up over them."""
+    n = 2000
+    links = spark.range(n - 1).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = component_labels(links)
+    assert labels.groupBy("label").count().collect() == [(0, n)]
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
