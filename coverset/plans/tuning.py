@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +30,43 @@ def penalties(rank: Column, k: Column, lambdas: list[float]) -> Column:
         free, lambda kreg: F.greatest(F.lit(0.0), lam * (rank - kreg)))))
 
 
-def sets_of_pairs(thresholds: Column, lambdas: list[float]) -> Column:
-    """For every parameter pair, the size of the row's set and whether it holds the label."""
-    classes = F.arrays_zip(F.col("_rc.cums").alias("cum"), F.col("_rc.ranks").alias("rank"), F.col("_draw").alias("draw"))
-
-    def within(pair: Column, limit: Column) -> Column:
-        lam, kreg = F.get(F.array(*map(F.lit, lambdas)), F.floor(pair / F.col("k")).cast("int")), F.pmod(pair, F.col("k")) + 1
-        return F.transform(classes, lambda c: (c["cum"] + F.greatest(F.lit(0.0), lam * (c["rank"] - kreg)) - c["draw"] <= limit).cast("long"))
+def sets_of_pairs(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """(model_id, part, pair, class_id, n, covered, sum_set_size): the sets that every parameter pair gives to ``rows``.
 
-    held = F.transform(thresholds, lambda limit, pair: within(pair, limit))
-    return F.transform(held, lambda h: F.struct(
-        F.aggregate(h, F.lit(0).cast("long"), lambda a, b: a + b).alias("size"), F.get(h, F.col("label")).alias("hit")))
+    ``limits`` (model_id, part, pair, lam, kreg, qhat) has a few numbers for each model and is broadcast.
+    Tasks compare all rows of a batch at once and pass on only sums.
+    """
+    listed = {key: own[["pair", "lam", "kreg", "qhat"]].to_numpy(float) for key, own in limits.toPandas().groupby(["model_id", "part"])}
+    shared = rows.sparkSession.sparkContext.broadcast(listed)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for (model, part), pairs in shared.value.items():
+                own = batch.filter(pc.and_(pc.equal(batch.column(0), model), pc.equal(batch.column(1), part)))
+                if not len(own):
+                    continue
+                label = own.column(2).to_numpy()
+                rank, cum, draw = (c.flatten().to_numpy().reshape(len(own), -1) for c in own.columns[3:])
+                k, each = rank.shape[1], np.arange(len(own))
+                sums = total.setdefault((model, part), np.zeros((len(pairs), 3, k), np.int64))
+                sums[:, 0] += np.bincount(label, minlength=k)
+                for i, (_, lam, kreg, limit) in enumerate(pairs):
+                    held = cum + np.maximum(0.0, lam * (rank - kreg)) - draw <= limit
+                    sums[i, 1] += np.bincount(label, held[each, label], k).astype(np.int64)
+                    sums[i, 2] += np.bincount(label, held.sum(1), k).astype(np.int64)
+        for (model, part), sums in total.items():
+            at, class_id = np.nonzero(sums[:, 0])
+            n, covered, size = sums[at, :, class_id].T
+            yield pa.record_batch({
+                "model_id": pa.array(np.full(len(at), model)), "part": pa.array([part] * len(at)),
+                "pair": pa.array(shared.value[model, part][at, 0].astype(np.int32)), "class_id": pa.array(class_id.astype(np.int32)),
+                "n": pa.array(n), "covered": pa.array(covered), "sum_set_size": pa.array(size)})
+
+    kind = "model_id long, part string, pair int, class_id int, n long, covered long, sum_set_size long"
+    counted = rows.select("model_id", "part", "label", "_rc.ranks", "_rc.cums", "_draw").mapInArrow(count, kind)
+    return counted.groupBy("model_id", "part", "pair", "class_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "covered", "sum_set_size")])
 
 
 def raps_parameter_search(spark: SparkSession, data_dir: str, lambdas: list[float] = LAMBDAS, alpha: float = ALPHA) -> DataFrame:
@@ -46,7 +77,7 @@ def raps_parameter_search(spark: SparkSession, data_dir: str, lambdas: list[floa
     the 'test' rows are judged, so that the choice doesn't spoil the coverage.
 
     Rows aren't copied for each pair in a shuffle: tasks count true-class scores of all pairs by bucket, and
-    one pass over the tuning and test rows gives the sets of all pairs.
+    one pass over the tuning and test rows counts the sets of all pairs.
     """
     models, _ = models_and_grid(spark, data_dir)
     rows = labelled(predictions(spark, data_dir)).where(F.col("split").isin("val", "test")).join(
@@ -66,22 +97,16 @@ def raps_parameter_search(spark: SparkSession, data_dir: str, lambdas: list[floa
         F.sequence(F.lit(0), F.col("num_classes") * len(lambdas) - 1)).alias("pair"))
     limits = pairs.crossJoin(spark.createDataFrame([("tune", "tune"), ("cal", "test")], "part string, judges string")).join(
         found, ["model_id", "part", "pair"], "left").withColumn("qhat", F.coalesce("qhat", F.lit(float("inf"))))
-    listed = limits.groupBy("model_id", F.col("judges").alias("part")).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pair", "qhat"))), lambda s: s["qhat"]).alias("qhats"))
-
-    judged = rows.join(dimension(listed), ["model_id", "part"]).select(
-        "model_id", "part", "label", F.posexplode(sets_of_pairs(F.col("qhats"), lambdas)).alias("pair", "s"))
+    lam = F.get(F.array(*map(F.lit, lambdas)), F.floor(F.col("pair") / F.col("k")).cast("int"))
+    limits = limits.withColumns({"lam": lam, "kreg": (F.pmod("pair", "k") + 1).cast("int")})
+    classes = sets_of_pairs(rows.where("part <> 'cal'"), limits.select("model_id", F.col("judges").alias("part"), "pair", "lam", "kreg", "qhat"))
+    classes = classes.withColumn("coverage", F.col("covered") / F.col("n"))
     keys = ["model_id", "pair"]
-    classes = judged.groupBy("part", *keys, F.col("label").alias("class_id")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("s.hit").alias("covered"), F.sum("s.size").alias("sum_set_size")).withColumn(
-        "coverage", F.col("covered") / F.col("n"))
     classes = stored(classes, "pair-coverage")
     size = F.sum("sum_set_size") / F.sum("n")
     tune = classes.where("part = 'tune'").groupBy(*keys).agg(size.alias("tune_size"))
     test = classes.where("part = 'test'")
     out = test.groupBy(*keys).agg(size.alias("mean_setsize")).join(coverage_from_classes(test, keys, alpha), keys).join(
-        tune, keys, "left").join(limits.where("judges = 'test'").select(*keys, "k", "qhat"), keys)
-    out = out.withColumn("lam", F.get(F.array(*map(F.lit, lambdas)), F.floor(F.col("pair") / F.col("k")).cast("int"))).withColumn(
-        "kreg", (F.pmod("pair", "k") + 1).cast("int"))
+        tune, keys, "left").join(limits.where("judges = 'test'").select(*keys, "lam", "kreg", "qhat"), keys)
     first = F.row_number().over(Window.partitionBy("model_id").orderBy("tune_size", "lam", "kreg")) == 1
     return out.select("model_id", "lam", "kreg", "tune_size", "qhat", "marginal_cov", "mean_class_cov_gap", "mean_setsize", first.alias("is_best"))
