@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coverset.functions.random import keyed_uniform
 from coverset.functions.scores import score_array, score_inputs
 from coverset.operators.metrics import SIZE_COLUMNS, SIZE_LEVELS, coverage_from_classes, discrete_quantiles
-from coverset.session import materialize
+from coverset.session import materialize, stored
 from coverset.sources.tables import dimension
 
 # The method whose thresholds are mixed by one coin for the whole row.
@@ -42,7 +42,8 @@ def first_in_order(rows: DataFrame, groups: list[str], most: Column, seeds: list
     Only rows with small draws are ranked.  As many as are wanted lie below a bound taken with a wide
     margin; should a group come up short, the bound is doubled.
     """
-    sizes = materialize(rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.first(most).alias("_most")))
+    # Read back from its own small file, it is broadcast; planned from the size of all rows, these would be shuffled.
+    sizes = stored(rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.first(most).alias("_most")), "group-sizes")
     each = rows.join(dimension(sizes), groups).select(
         "*", F.posexplode(draws(F.col("row_id"), seeds)).alias("_at", "draw")).withColumn(
         "seed", F.get(F.array(*map(F.lit, seeds)), "_at")).drop("_at")

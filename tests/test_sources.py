@@ -35,3 +35,9 @@ def test_results_report_round_trip(spark):
     write_results_report(df, folder)
     back = spark.read.option("header", True).csv(folder).withColumn("marginal_cov", F.col("marginal_cov").cast("double"))
     assert sorted(r["marginal_cov"] for r in back.collect()) == [0.8, 0.9]
+
+
+def test_small_tables_are_marked_for_broadcast(spark):
+    from coverset.sources.tables import dimension
+
+    assert "ResolvedHint" in dimension(spark.range(5))._jdf.queryExecution().analyzed().toString()
