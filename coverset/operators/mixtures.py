@@ -4,9 +4,11 @@ Each row gives its likelihood under every component; a group's shares maximise t
 mixed likelihoods.  One pass over the rows sums, for every group, the log-likelihood with its slope and
 curvature at the shares on trial.  A small quadratic problem per group then gives the next ones (sequential
 quadratic programming; Kim et al., "A fast algorithm for maximum likelihood estimation of mixture
-proportions", 2020), so that ten to twenty passes are enough where plain EM takes hundreds.  Sums are combined
-in the tasks that read the rows, so a hot group costs no task more than others, and groups that are done
-leave the passes.
+proportions", 2020), so that ten to twenty passes are enough where plain EM takes hundreds.
+
+Rows are written once with those of a group next to each other, a hot group in several files.  Tasks combine the
+sums of the rows that they read, so a pass shuffles little more than one set of sums for each group, however many
+rows there are.  Groups that are done leave the passes.
 """
 
 from __future__ import annotations
@@ -85,9 +87,9 @@ def mixture_shares(rows: DataFrame, keys: list[str], likelihoods: str) -> DataFr
     ``likelihoods`` holds one number >= 0 for each component, some of them positive; all rows of a group
     have equally many.  Where several mixtures are equally likely, one of them is returned.
     """
-    group = F.xxhash64(*keys)
-    table = stored(rows.select(*keys, F.col(likelihoods).alias("likelihoods")), "likelihoods")
-    names = materialize(table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("likelihoods")).alias("k")).withColumn("group", group))
+    table = rows.select(F.xxhash64(*keys).alias("group"), *keys, F.col(likelihoods).alias("likelihoods"))
+    table = stored(table.hint("rebalance", "group").sortWithinPartitions("group"), "likelihoods")
+    names = materialize(table.groupBy("group", *keys).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("likelihoods")).alias("k")))
     even = F.transform(F.sequence(F.lit(1), "k"), lambda i: 1.0 / F.col("k"))
     state = names.select("group", "n", even.alias("shares"), even.alias("goal"), F.lit(1.0).alias("step"),
                          F.lit(float("-inf")).alias("value"), even.alias("trial"), F.lit(False).alias("done"))
@@ -101,10 +103,11 @@ def mixture_shares(rows: DataFrame, keys: list[str], likelihoods: str) -> DataFr
     finished = None
     while not state.isEmpty():
         trials = dimension(state.select("group", "trial"))
-        sums = table.select(group.alias("group"), "likelihoods").join(trials, "group").mapInArrow(
+        sums = table.select("group", "likelihoods").join(trials, "group").mapInArrow(
             combined, "group long, at long, total double").groupBy("group", "at").agg(F.sum("total").alias("total"))
         listed = sums.groupBy("group").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "total"))), lambda s: s["total"]).alias("sums"))
-        state = materialize(state.join(listed, "group").mapInPandas(step, kind))
+        # Parquet, since a checkpoint would keep an estimate of its size whose digits double with every pass.
+        state = stored(state.join(listed, "group").mapInPandas(step, kind), "mixture-trials")
         done = state.where("done").select("group", "shares")
         finished = done if finished is None else finished.union(done)
         state = state.where("not done")

@@ -12,7 +12,7 @@ from coverset.operators.mixtures import mixture_shares
 from coverset.operators.sets import set_by_class_thresholds, threshold_arrays
 from coverset.operators.summaries import quantiles_of, write_summaries
 from coverset.plans.common import ALPHA, MODEL, calibration_rows, models_and_grid, scored_predictions
-from coverset.session import shared_dir
+from coverset.session import shared_dir, stored
 from coverset.sources.predictions import labelled, predictions
 from coverset.sources.tables import dimension
 
@@ -101,6 +101,7 @@ def site_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = labelled(table, "val").groupBy("model_id", F.col("label").alias("class_id")).agg(F.count(F.lit(1)).alias("_n"))
     priors = grid.join(counts, ["model_id", "class_id"], "left").select("model_id", "class_id", (F.coalesce("_n", F.lit(0)) + 1).alias("p"))
     prior = priors.groupBy("model_id").agg(F.sum("p").alias("total"), F.array_sort(F.collect_list(F.struct("class_id", "p"))).alias("ps"))
+    prior = stored(prior, "priors")
     rows = table.where(F.col("split").isin("test", "unlabeled"))
     likely = rows.join(dimension(prior), "model_id").select("model_id", "site", F.zip_with(
         "probs", "ps", lambda p, q: p * F.col("total") / q["p"]).alias("likelihoods"))

@@ -98,3 +98,18 @@ def test_shares_of_made_up_mixtures(spark):
         assert got[g]["n"] == len(x) and most_excess(x, np.array(got[g]["shares"])) <= 1e-3
     assert np.allclose(got["two certain"]["shares"], [0.75, 0, 0.25], atol=1e-3)
     assert mixture_shares(table.where("false"), ["g"], "x").count() == 0
+
+
+def test_rows_of_a_group_are_written_together(spark, monkeypatch):
+    """A pass then gets the sums of a group from one task, not from every task."""
+    from coverset.operators import mixtures
+
+    written, store = {}, mixtures.stored
+    monkeypatch.setattr(mixtures, "stored", lambda df, purpose: written.setdefault(purpose, store(df, purpose)))
+    monkeypatch.setattr(mixtures, "materialize", lambda df: (_ for _ in ()).throw(InterruptedError))
+    rows = spark.range(400, numPartitions=8).select(
+        (F.col("id") % 5).alias("site"), F.array(F.lit(0.5), F.lit(1.5)).alias("likelihoods"))
+    with pytest.raises(InterruptedError):
+        mixture_shares(rows, ["site"], "likelihoods")
+    places = written["likelihoods"].select("site", F.input_file_name().alias("file")).distinct().collect()
+    assert sorted(r["site"] for r in places) == list(range(5))
