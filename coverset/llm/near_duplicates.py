@@ -14,6 +14,9 @@ sets' intersection is at least 80 % of their union, and groups are what links co
    family beyond ``BLOCK_NODES`` texts is cut into blocks and each pair of blocks is a task of its
    own, so no task's memory grows with the family.
 5. The links found there give the groups.
+
+Tables with a row for each text or link are joined by sorting, as a broadcast one would have to fit the
+driver's memory.  Only the families that are cut into blocks, one in thousands of texts, are broadcast.
 """
 
 from __future__ import annotations
@@ -180,30 +183,31 @@ def near_duplicates(documents: DataFrame, key: str, text: str, size: int = 5, pe
     nodes = materialize(nodes)
     bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     hubs = bands.groupBy("band", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = bands.join(hubs, ["band", "value"]).where("node <> hub").select(
+    candidates = bands.join(hubs.hint("merge"), ["band", "value"]).where("node <> hub").select(
         F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     families = component_labels(candidates).withColumnRenamed("label", "family")
 
-    members = nodes.join(families, "node").select("node", "text_hash", "n_shingles", "family")
+    members = nodes.join(families.hint("merge"), "node").select("node", "text_hash", "n_shingles", "family")
     blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+        F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")).where("blocks > 1")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                                lambda i: (i != own) | (F.col("blocks") == 1)))
-    placed = members.join(blocks, "family").select("node", "text_hash", "family", own.alias("own"), other.alias("other")).select(
+    cut = members.join(F.broadcast(blocks), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    placed = cut.select("node", "text_hash", "family", own.alias("own"), other.alias("other")).select(
         "node", "text_hash", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def link(table: pa.Table) -> pa.Table:
         return links_within(table, size, percent)
 
-    texts = rows.join(placed, (rows["doc"] == placed["node"]) & (rows["text_hash"] == placed["text_hash"])).select(
+    texts = rows.join(placed.hint("merge"), (rows["doc"] == placed["node"]) & (rows["text_hash"] == placed["text_hash"])).select(
         "node", "text", "family", "low", "high")
     links = texts.groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
     groups = component_labels(links).withColumnRenamed("label", "group")
 
-    named = nodes.select("set_key", "node").join(groups, "node", "left").select(
+    named = nodes.select("set_key", "node").join(groups.hint("merge"), "node", "left").select(
         "set_key", F.coalesce("group", "node").alias("group"))
     component = F.coalesce("group", "doc")
-    return written.select("doc", "n_shingles", "set_key").join(named, "set_key", "left").select(
+    return written.select("doc", "n_shingles", "set_key").join(named.hint("merge"), "set_key", "left").select(
         F.col("doc").alias(key), "n_shingles", F.when(F.col("doc").isNotNull(), component).alias("component_id"),
         F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept"))

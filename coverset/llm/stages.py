@@ -72,7 +72,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     key = free_name(docs)
     keyed = with_row_keys(docs, key)
     copies = materialize(near_duplicates(keyed, key, "text").where("not kept").select(key))
-    return keyed.join(copies, key, "left_anti").select(*docs.columns)
+    return keyed.join(copies.hint("merge"), key, "left_anti").select(*docs.columns)
 
 
 def pack_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

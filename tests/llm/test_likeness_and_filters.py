@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coverset.llm.fingerprints import containment, distinct_count, merged_by, resemblance, sketch
+from coverset.llm import components
 from coverset.llm.components import component_labels
 from coverset.llm.near_duplicates import linked_to, near_duplicates
 from coverset.llm.pieces import SPACE, PieceLattice
@@ -13,6 +14,7 @@ from coverset.llm.preferences import preference_turns
 from coverset.llm.stages import keep_one_of_each_group
 from coverset.llm.tokens import tokenizer_file
 from coverset.llm.url_filters import Rule, filter_cascade, judged
+from coverset.session import stored
 
 
 def shingles(text, size):
@@ -163,3 +165,33 @@ def test_long_chains_of_links_keep_small_estimates(spark):
     labels = component_labels(links)
     assert labels.groupBy("label").count().collect() == [(0, n)]
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(components, "stored", noted)
+    table = spark.createDataFrame(list(made_up_texts().items()), "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, table, "")
+    plans.append(kept._jdf.queryExecution().executedPlan().toString())
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    # The only small table is that of the families cut into blocks.
+    assert len(joins) > 6 and all("SortMergeJoin" in line or "[family" in line for line in joins)
+
+
+def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
+    rounds = []
+
+    def counted(df, purpose):
+        rounds.append(purpose)
+        return stored(df, purpose)
+
+    monkeypatch.setattr(components, "stored", counted)
+    chain = random.Random(1).sample(range(300), 300)
+    labels = component_labels(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long"))
+    assert labels.groupBy("label").count().collect() == [(0, 300)]
+    assert len(rounds) < 14
