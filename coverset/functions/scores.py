@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverset.functions.arrays import rank_order, ranks_and_cums, ranks_and_cums_of_order
+from coverset.functions.arrays import computed_once, rank_order, ranks_and_cums, ranks_and_cums_of_order
 from coverset.functions.random import keyed_uniform
 
 # The nine score names, as stored in experiment results.
@@ -76,12 +76,11 @@ def rank_penalty(base: Column, rc: Column, weights: Column, lmbda: float = TACP_
 
 def head_mask(counts: Column, eta: float = TACP_ETA) -> Column:
     """1.0 for classes whose count reaches the eta-quantile (linear) of the K counts, else 0.0."""
-    srt = F.array_sort(counts)
     n = F.size(counts)
     h = F.lit(eta) * (n - 1)
     lo = F.floor(h).cast("int")
     hi = F.ceil(h).cast("int")
-    t = F.get(srt, lo) + (h - lo) * (F.get(srt, hi) - F.get(srt, lo))
+    t = computed_once(F.array_sort(counts), lambda srt: F.get(srt, lo) + (h - lo) * (F.get(srt, hi) - F.get(srt, lo)))
     return for_each_class(lambda c: F.when(c["n"] >= c["t"], 1.0).otherwise(0.0), n=counts, t=F.array_repeat(t, n))
 
 

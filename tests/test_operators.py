@@ -168,3 +168,34 @@ def test_scores_take_one_draw_for_each_class(spark, name):
     assert "md5" in plan
     # An index taken for each class would bring the whole array's computation with it.
     assert "[lambda" not in plan
+
+
+@pytest.mark.parametrize("name", ["RAPS", "TACP_APS", "FRAPS"])
+def test_scores_sum_up_probabilities_once(spark, name):
+    """Scores that read both ranks and running totals share one computation of them."""
+    from coverset.operators.runs import with_score_arrays
+
+    rows = spark.createDataFrame([(1, [0.5, 0.3, 0.2], [4, 2, 1])], "row_id long, probs array<double>, counts array<long>")
+    plan = with_score_arrays(rows, [name])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
+def test_runs_are_counted_by_class_size_and_hit():
+    """Counts of a few runs against a plain loop over rows, with infinite thresholds and both kinds of coins."""
+    from coverset.operators.runs import ModelRuns
+
+    rng = np.random.default_rng(0)
+    n, k = 50, 3
+    y, draw, coins = rng.integers(0, k, n), rng.random((n, 2)), rng.random((n, k + 1))
+    scores = [rng.random((n, k)) for _ in range(2)]
+    low, high, mix = rng.random((4, k)), rng.random((4, k)), np.array([[1.0] * k, [0.5] * k, [0.3] * k, [1.0] * k])
+    low[3] = np.inf
+    runs = ModelRuns(rng.random((2, k)) / 2, np.array([1, 0]), [(0, 0), (1, 1), (0, 1), (1, 0)], low, high, mix, [False, True, False, False])
+    want = np.zeros((4, 2 * k * (k + 1)), dtype=np.int64)
+    for i, (sample, score) in enumerate(runs.runs):
+        for r in range(n):
+            if draw[r, runs.seeds[sample]] > runs.cuts[sample][y[r]]:
+                coin = [coins[r, -1] if runs.one_coin[i] else coins[r, c] for c in range(k)]
+                held = [scores[score][r, c] <= (low if coin[c] < mix[i, c] else high)[i, c] for c in range(k)]
+                want[i, (y[r] * (k + 1) + sum(held)) * 2 + held[y[r]]] += 1
+    assert (runs.counts(y, draw, coins, scores) == want).all()
