@@ -91,17 +91,26 @@ class ModelRuns:
     one_coin: list[bool]
 
     def counts(self, y: np.ndarray, draw: np.ndarray, coins: np.ndarray, scores: list[np.ndarray]) -> np.ndarray:
-        """How many rows each run has by class, size of the set, and whether the set holds the class."""
+        """How many rows each run has by class, size of the set, and whether the set holds the class.
+
+        Arrays have a row for each class here, so that a class's threshold meets all its scores at once.  A
+        row's place among the counts is its class's first one, plus 2 for each class in the set, plus 1 if
+        its own is; rows of the sample come after all places.
+        """
         k = self.cuts.shape[1]
-        out = np.zeros((len(self.runs), 2 * k * (k + 1)), dtype=np.int64)
-        judged = [draw[:, s] > cut[y] for s, cut in zip(self.seeds, self.cuts)]
-        at = np.arange(len(y))
+        n = 2 * k * (k + 1)
+        out = np.zeros((len(self.runs), n), dtype=np.int64)
+        first = [np.where(draw[:, s] > cut[y], 2 * y * (k + 1), n) for s, cut in zip(self.seeds, self.cuts)]
+        steps = (2 + (np.arange(k)[:, None] == y)).astype(np.uint8 if k < 127 else np.uint32)
+        coins, scores = np.ascontiguousarray(coins.T), [np.ascontiguousarray(s.T) for s in scores]
         for i, (sample, score) in enumerate(self.runs):
-            coin = coins[:, -1:] if self.one_coin[i] else coins[:, :-1]
-            limit = self.low[i] if (self.mix[i] == 1).all() else np.where(coin < self.mix[i], self.low[i], self.high[i])
-            within = scores[score] <= limit
-            place = (y * (k + 1) + within.sum(1)) * 2 + within[at, y]
-            out[i] = np.bincount(place[judged[sample]], minlength=out.shape[1])
+            within = scores[score] <= self.low[i][:, None]
+            if not (self.mix[i] == 1).all():
+                coin = coins[-1:] if self.one_coin[i] else coins[:-1]
+                low = coin < self.mix[i][:, None]
+                within = low & within | ~low & (scores[score] <= self.high[i][:, None])
+            place = first[sample] + (within.view(np.uint8) * steps).sum(0, dtype=steps.dtype)
+            out[i] = np.bincount(place, minlength=n)[:n]
         return out
 
 
