@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverset.session import materialize
+from coverset.session import materialize, stored
 
 N_STARTS = 10
 MAX_ITER = 100
@@ -121,6 +121,15 @@ def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
     return float(s.mean())
 
 
+def spread(embedded: DataFrame, keys: list[str]) -> DataFrame:
+    """``embedded`` with its groups dealt to as many tasks as the cluster has cores.
+
+    Clustering takes long for the few bytes that it reads; dealt by size, all groups would end up in one task.
+    The rows are read back from a file, since Spark leaves out a repartition that repeats how a join dealt them.
+    """
+    return stored(embedded, "class-points").repartition(embedded.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def assign_clusters(embedded: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., class_id, cluster_id) for rows (keys..., class_id, n, embedding, num_clusters,
     clustered): classes with ``clustered`` false, and all classes of a group whose
@@ -146,7 +155,7 @@ def assign_clusters(embedded: DataFrame, keys: list[str]) -> DataFrame:
         return out
 
     cols = keys + ["class_id", "n", "embedding", "num_clusters", "clustered"]
-    return materialize(embedded.select(*cols).groupBy(*keys).applyInPandas(fit, schema))
+    return materialize(spread(embedded.select(*cols), keys).groupBy(*keys).applyInPandas(fit, schema))
 
 
 def partitions_by_count(embedded: DataFrame, keys: list[str]) -> DataFrame:
@@ -171,7 +180,7 @@ def partitions_by_count(embedded: DataFrame, keys: list[str]) -> DataFrame:
         out = pd.concat(parts) if parts else pdf[keys + ["class_id"]].iloc[:0].assign(num_clusters=0, cluster_id=0)
         return out[[*keys, "num_clusters", "class_id", "cluster_id"]]
 
-    return materialize(embedded.select(*keys, "class_id", "n", "embedding").groupBy(*keys).applyInPandas(fit, schema))
+    return materialize(spread(embedded.select(*keys, "class_id", "n", "embedding"), keys).groupBy(*keys).applyInPandas(fit, schema))
 
 
 def silhouette_scores(embedded: DataFrame, keys: list[str]) -> DataFrame:
@@ -190,7 +199,7 @@ def silhouette_scores(embedded: DataFrame, keys: list[str]) -> DataFrame:
             rows.append([pdf[c].iloc[0] for c in keys] + [k, silhouette(pts, labels)])
         return pd.DataFrame(rows, columns=keys + ["k", "silhouette"]).astype({"k": "int32"})
 
-    return embedded.select(*keys, "class_id", "embedding").groupBy(*keys).applyInPandas(sweep, schema)
+    return spread(embedded.select(*keys, "class_id", "embedding"), keys).groupBy(*keys).applyInPandas(sweep, schema)
 
 
 def cluster_members(assignments: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 A run calibrates on a random sample and is judged on all other rows.  Rows are put in a random order per
 seed by a keyed draw, and a sample is what lies below a cut-off in that order, so one draw per row and seed
 serves every sample size.  Samples are small whatever the table's size.  All runs are then judged in one
-pass: each task compares a row's scores with the thresholds of all runs at once and keeps only counts.
+pass: each task scores its rows in batches, compares them with the thresholds of all runs at once and keeps
+only counts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverset.functions.random import keyed_uniform
+from coverset.functions.score_batches import batch_scores, class_uniforms, uniforms
 from coverset.functions.scores import score_array, score_inputs
 from coverset.operators.metrics import SIZE_COLUMNS, SIZE_LEVELS, coverage_from_classes, discrete_quantiles
 from coverset.session import materialize, stored
@@ -26,7 +28,7 @@ from coverset.sources.tables import dimension
 # The method whose thresholds are mixed by one coin for the whole row.
 ONE_COIN_METHOD = "exact_coverage_standard"
 # Rows of one model that a task compares with all runs at a time.
-ROWS_AT_ONCE = 4096
+ROWS_AT_ONCE = 8192
 # Models whose counts a task holds before it passes them on.
 MODELS_AT_ONCE = 64
 
@@ -93,25 +95,42 @@ class ModelRuns:
     def counts(self, y: np.ndarray, draw: np.ndarray, coins: np.ndarray, scores: list[np.ndarray]) -> np.ndarray:
         """How many rows each run has by class, size of the set, and whether the set holds the class.
 
-        Arrays have a row for each class here, so that a class's threshold meets all its scores at once.  A
-        row's place among the counts is its class's first one, plus 2 for each class in the set, plus 1 if
-        its own is; rows of the sample come after all places.
+        ``draw`` has a row for each seed, ``coins`` one for each class and a last one for the whole row, and a
+        score one for each class.  All runs on a score meet a class's scores at once.  Rows are taken in the order
+        of their classes, so that those of a class lie next to each other.
         """
         k = self.cuts.shape[1]
-        n = 2 * k * (k + 1)
-        out = np.zeros((len(self.runs), n), dtype=np.int64)
-        first = [np.where(draw[:, s] > cut[y], 2 * y * (k + 1), n) for s, cut in zip(self.seeds, self.cuts)]
-        steps = (2 + (np.arange(k)[:, None] == y)).astype(np.uint8 if k < 127 else np.uint32)
-        coins, scores = np.ascontiguousarray(coins.T), [np.ascontiguousarray(s.T) for s in scores]
-        for i, (sample, score) in enumerate(self.runs):
-            within = scores[score] <= self.low[i][:, None]
-            if not (self.mix[i] == 1).all():
-                coin = coins[-1:] if self.one_coin[i] else coins[:-1]
-                low = coin < self.mix[i][:, None]
-                within = low & within | ~low & (scores[score] <= self.high[i][:, None])
-            place = first[sample] + (within.view(np.uint8) * steps).sum(0, dtype=steps.dtype)
-            out[i] = np.bincount(place, minlength=n)[:n]
-        return out
+        order = np.argsort(y, kind="stable")
+        y, draw, coins = y[order], draw[:, order], coins[:, order]
+        of_class = [slice(*np.searchsorted(y, (c, c + 1))) for c in range(k)]
+        sampled = np.array([~(draw[s] > cut[y]) for s, cut in zip(self.seeds, self.cuts)])
+        out = np.zeros((len(self.runs), k, 2 * (k + 1)), dtype=np.int64)
+        sample, score = np.array(self.runs).T
+        mixed, one_coin = (self.mix != 1).any(axis=1), np.array(self.one_coin)
+        for s in np.unique(score):
+            # Runs with fixed thresholds, those with a coin for each class, and those with one for the row.
+            kinds = [np.flatnonzero((score == s) & kind) for kind in (~mixed, mixed & ~one_coin, mixed & one_coin)]
+            runs, fixed, own = np.concatenate(kinds), len(kinds[0]), len(kinds[0]) + len(kinds[1])
+            size = np.zeros((len(runs), len(y)), dtype=np.uint8 if k < 126 else np.uint32)
+            hit = np.zeros((len(runs), len(y)), dtype=bool)
+            for c in range(k):
+                values = scores[s][c][order]
+                within = values <= self.low[runs, c, None]
+                for part, coin in ((slice(fixed, own), coins[c]), (slice(own, None), coins[k])):
+                    low = coin < self.mix[runs[part], c, None]
+                    within[part] = low & within[part] | ~low & (values <= self.high[runs[part], c, None])
+                size += within.view(np.uint8)
+                hit[:, of_class[c]] = within[:, of_class[c]]
+            place = 2 * size + hit
+            # Rows of a run's own sample go to a last place, which is dropped.
+            places = 2 * (k + 1) + 1
+            some = np.flatnonzero(sampled.any(axis=0))
+            place[:, some] = np.where(sampled[:, some][sample[runs]], places - 1, place[:, some])
+            first = np.arange(len(runs))[:, None] * places
+            for c in range(k):
+                found = np.bincount((place[:, of_class[c]] + first).ravel(), minlength=len(runs) * places)
+                out[runs, c] = found.reshape(len(runs), places)[:, :-1]
+        return out.reshape(len(self.runs), -1)
 
 
 def models_runs(thresholds: pd.DataFrame, cuts: pd.DataFrame, seeds: list[int], scores: list[str]) -> tuple[dict, pd.DataFrame]:
@@ -139,10 +158,16 @@ def judged(rows: DataFrame, runs: dict[int, ModelRuns], seeds: list[int], scores
     ``runs`` is broadcast; it has a few numbers for each model, run and class.
     """
     shared = rows.sparkSession.sparkContext.broadcast(runs)
-    coins = F.concat(F.transform("probs", lambda p, k: keyed_uniform("coin", 0, F.col("row_id"), k)),
-                     F.array(keyed_uniform("coin", 0, F.col("row_id"))))
-    columns = with_score_arrays(rows, scores).select(
-        "model_id", F.col("label").cast("long"), draws(F.col("row_id"), seeds).alias("draws"), coins.alias("coins"), *scores)
+    weighed = ["counts"] if "counts" in rows.columns else []
+    columns = rows.where(F.col("row_id").isNotNull()).select("model_id", F.col("label").cast("long"), "row_id", "probs", *weighed)
+
+    def draws_and_scores(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        ids = some.column(2).to_pylist()
+        probs = np.ascontiguousarray(some.column(3).flatten().to_numpy().reshape(len(some), -1).T)
+        counts = np.array(some.column(4)[0].as_py()) if weighed else None
+        draw = np.array([uniforms([f"split:{s}:{r}" for r in ids]) for s in seeds])
+        coins = np.vstack([class_uniforms("coin", 0, ids, len(probs)), uniforms([f"coin:0:{r}" for r in ids])])
+        return draw, coins, batch_scores(scores, probs, ids, counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -166,8 +191,7 @@ def judged(rows: DataFrame, runs: dict[int, ModelRuns], seeds: list[int], scores
                 part = batch.filter(pa.array(model == m))
                 for start in range(0, len(part), ROWS_AT_ONCE):
                     some = part.slice(start, ROWS_AT_ONCE)
-                    draw, coin, *score = (c.flatten().to_numpy().reshape(len(some), -1) for c in some.columns[2:])
-                    total[m] = total.get(m, 0) + own.counts(some.column(1).to_numpy(), draw, coin, score)
+                    total[m] = total.get(m, 0) + own.counts(some.column(1).to_numpy(), *draws_and_scores(some))
         yield from found()
 
     kind = "model_id long, run long, class_id long, size long, hit long, n long"
