@@ -95,11 +95,12 @@ class ModelRuns:
     def counts(self, y: np.ndarray, draw: np.ndarray, coins: np.ndarray, scores: list[np.ndarray]) -> np.ndarray:
         """How many rows each run has by class, size of the set, and whether the set holds the class.
 
-        ``draw`` has a row for each seed, ``coins`` one for each class and a last one for the whole row, and a
+        ``draw`` has a column for each seed, ``coins`` one for each class and a last one for the whole row, and a
         score one for each class.  All runs on a score meet a class's scores at once.  Rows are taken in the order
         of their classes, so that those of a class lie next to each other.
         """
         k = self.cuts.shape[1]
+        draw, coins, scores = draw.T, coins.T, [s.T for s in scores]
         order = np.argsort(y, kind="stable")
         y, draw, coins = y[order], draw[:, order], coins[:, order]
         of_class = [slice(*np.searchsorted(y, (c, c + 1))) for c in range(k)]
@@ -167,7 +168,7 @@ def judged(rows: DataFrame, runs: dict[int, ModelRuns], seeds: list[int], scores
         counts = np.array(some.column(4)[0].as_py()) if weighed else None
         draw = np.array([uniforms([f"split:{s}:{r}" for r in ids]) for s in seeds])
         coins = np.vstack([class_uniforms("coin", 0, ids, len(probs)), uniforms([f"coin:0:{r}" for r in ids])])
-        return draw, coins, batch_scores(scores, probs, ids, counts)
+        return draw.T, coins.T, [s.T for s in batch_scores(scores, probs, ids, counts)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
